@@ -22,6 +22,7 @@ from vellum.functions.time import ts_literal
 from vellum.operators import audit, bronze as br, export, marts, merge, quality, reconcile, scd2
 from vellum.operators import sketches
 from vellum.operators.parse import order_headers, parse_customers, parse_order_lines, quarantine
+from vellum.plans import deliveries
 from vellum.plans.nightly import WarehouseState, nightly_run
 from vellum.session import new_run_dir
 from vellum.sources import stage
@@ -432,6 +433,24 @@ def rerun_without_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return second.state.daily_sales
 
 
+# ---------------------------------------------------------------- replaying deliveries
+
+def rebuild_dimension_from_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension rebuilt from nothing by applying every customer delivery
+    in date order with the clean type 2 rules."""
+    t = Tables(spark, tables_dir)
+    docs = deliveries.delivered_customers(t.stage_files, t.stage_lines, FIRST_DELIVERY)
+    return scd2.rebuild_from_batches(docs)
+
+
+def daily_sales_changes_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sales days each order delivery changed, with their new totals."""
+    t = Tables(spark, tables_dir)
+    lines = deliveries.delivered_order_lines(t.stage_files, t.stage_lines, FIRST_DELIVERY)
+    inserted = deliveries.inserted_lines(t.order_facts, lines)
+    return deliveries.daily_sales_changes(t.order_facts, inserted)
+
+
 # ---------------------------------------------------------------- exports
 
 def _written_documents(spark: SparkSession, docs: DataFrame, label: str, key: str) -> DataFrame:

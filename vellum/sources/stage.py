@@ -55,7 +55,8 @@ def scan_lines(stage_lines: DataFrame) -> DataFrame:
     Columns: ``file_id, line_no, text, value`` (the parsed variant, NULL unless
     good) and ``status`` ('good', 'bad' or 'blank').
     """
-    texts = stage_lines.select("file_id", "line_no", line_text(F.col("body")).alias("text"))
+    keep = [c for c in stage_lines.columns if c != "body"]
+    texts = stage_lines.select(*keep, line_text(F.col("body")).alias("text"))
     parsed = texts.withColumn("_parsed", F.try_parse_json("text")).withColumn(
         "value", F.when(is_single_value(F.col("text"), F.col("_parsed")), F.col("_parsed"))
     ).drop("_parsed")
@@ -110,6 +111,22 @@ def entity_documents(files: DataFrame, stage_lines: DataFrame) -> DataFrame:
         "entity", "file_id", "path", "modified_at", "line_no", "raw_data", "doc")
 
 
+def line_documents(lines: DataFrame) -> DataFrame:
+    """Good documents of lines that carry their file's ``path`` and
+    ``modified_at``, once per entity the path routes to (no join needed)."""
+    routed = lines.select(
+        "file_id", "path", "modified_at", "line_no", "body",
+        matches_whole(F.col("path"), CUSTOMER_PATTERN).alias("to_customers"),
+        matches_whole(F.col("path"), ORDER_PATTERN).alias("to_orders"),
+    ).where(F.col("to_customers") | F.col("to_orders"))
+    entity = F.explode(F.array_compact(F.array(
+        F.when(F.col("to_customers"), F.lit(CUSTOMERS)),
+        F.when(F.col("to_orders"), F.lit(ORDERS)))))
+    scanned = scan_lines(routed).where(F.col("status") == "good")
+    return scanned.select(entity.alias("entity"), "file_id", "path", "modified_at", "line_no",
+                          F.col("text").alias("raw_data"), F.col("value").alias("doc"))
+
+
 def routed_documents(stage_files: DataFrame, stage_lines: DataFrame) -> DataFrame:
     """Good documents of every routed file, loaded before or not."""
     return entity_documents(route_files(stage_files), stage_lines)
