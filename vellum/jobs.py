@@ -326,11 +326,15 @@ def scd2_insert_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_customers_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dimension after the batch under the literal rules, written."""
+    """The dimension after the batch under the literal rules, written.
+
+    The batch is written first: both statements read the same rows, parsed once.
+    """
     t = Tables(spark, tables_dir)
-    dim = scd2.apply_literal(t.customer_versions, _customer_batch(t),
-                             ts_literal(NIGHTLY_BATCH_TS))
-    return storage.write(dim, f"{new_run_dir(spark, 'silver_customers')}/dimension")
+    run = new_run_dir(spark, "silver_customers")
+    customers = storage.write(_customer_batch(t), f"{run}/customer_batch")
+    dim = scd2.apply_literal(t.customer_versions, customers, ts_literal(NIGHTLY_BATCH_TS))
+    return storage.write(dim, f"{run}/dimension")
 
 
 def scd2_apply_clean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,14 +93,23 @@ def apply_literal(dimension: DataFrame, batch: DataFrame, batch_ts: Column) -> D
     return insert_versions(close_changed(dimension, batch, batch_ts), batch, batch_ts)
 
 
-def latest_per_customer(batch: DataFrame) -> DataFrame:
-    """One document per non-NULL customer: latest ``updated_at`` (NULL oldest),
-    then greatest path, then greatest line number."""
+def _one_document_per_key(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Per non-NULL customer (and ``keys``): the latest document (``updated_at``,
+    NULL oldest, then greatest path, line number, file). Documents with a NULL
+    customer id each stay a row of their own. One aggregation serves both, so
+    the batch is read once."""
     document = F.struct("name", "email", "city", "country")
     recency = F.struct("updated_at", "path", "line_no", "file_id")
-    return (batch.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+    own_row = F.when(F.col("customer_id").isNull(), F.struct("file_id", "path", "line_no"))
+    return (batch.groupBy("customer_id", *keys, own_row.alias("_own"))
             .agg(F.max_by(document, recency).alias("d"))
-            .select("customer_id", "d.*"))
+            .select("customer_id", *keys, "d.*"))
+
+
+def latest_per_customer(batch: DataFrame) -> DataFrame:
+    """One document per non-NULL customer: latest ``updated_at`` (NULL oldest),
+    then greatest path, then greatest line number."""
+    return _one_document_per_key(batch, []).where(F.col("customer_id").isNotNull())
 
 
 def apply_clean(dimension: DataFrame, batch: DataFrame, batch_ts: Column) -> DataFrame:
@@ -113,7 +122,8 @@ def apply_clean(dimension: DataFrame, batch: DataFrame, batch_ts: Column) -> Dat
     closed and the document opens a new version. NULL-key documents are added
     as they are.
     """
-    chosen = latest_per_customer(batch)
+    per_key = _one_document_per_key(batch, [])
+    chosen = per_key.where(F.col("customer_id").isNotNull())
     current = current_customers(dimension).where(F.col("customer_id").isNotNull()) \
         .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"),
                                     F.any_value("city").alias("_cur_city"),
@@ -138,7 +148,7 @@ def apply_clean(dimension: DataFrame, batch: DataFrame, batch_ts: Column) -> Dat
         F.when(close, batch_ts).otherwise(F.col("end_date")).alias("end_date"),
     )
     opened = new_versions(decided.where(~F.col("_same")), batch_ts)
-    anonymous = new_versions(batch.where(F.col("customer_id").isNull()), batch_ts)
+    anonymous = new_versions(per_key.where(F.col("customer_id").isNull()), batch_ts)
     return kept.unionByName(opened).unionByName(anonymous)
 
 
@@ -154,12 +164,8 @@ def rebuild_from_batches(batches: DataFrame) -> DataFrame:
     (city, email) in batch order: gaps and islands over at most one document
     per customer and batch.
     """
-    document = F.struct("name", "email", "city", "country")
-    recency = F.struct("updated_at", "path", "line_no", "file_id")
-    per_batch = (batches.where(F.col("customer_id").isNotNull())
-                 .groupBy("customer_id", "batch_ts")
-                 .agg(F.max_by(document, recency).alias("d"))
-                 .select("customer_id", "batch_ts", "d.*"))
+    grouped = _one_document_per_key(batches, ["batch_ts"])
+    per_batch = grouped.where(F.col("customer_id").isNotNull())
     order = Window.partitionBy("customer_id").orderBy("batch_ts")
     opens = (F.lag("batch_ts").over(order).isNull()
              | ~F.lag("city").over(order).eqNullSafe(F.col("city"))
@@ -178,7 +184,7 @@ def rebuild_from_batches(batches: DataFrame) -> DataFrame:
     keyed = dated.select("customer_id", "name", "email", "city", "country",
                          F.col("end_date").isNull().alias("is_current"), "start_date",
                          "end_date")
-    anonymous = new_versions(batches.where(F.col("customer_id").isNull()), F.col("batch_ts"))
+    anonymous = new_versions(grouped.where(F.col("customer_id").isNull()), F.col("batch_ts"))
     return keyed.unionByName(anonymous)
 
 

@@ -41,9 +41,8 @@ def delivered_documents(stage_files: DataFrame, stage_lines: DataFrame,
                         first_day: date) -> DataFrame:
     """Object documents of routed files with ``delivery_date`` and ``batch_ts``."""
     files = assign_deliveries(route_files(stage_files), first_day)
-    docs = object_documents(entity_documents(files, stage_lines))
-    days = files.select("file_id", "delivery_date")
-    return docs.join(days, "file_id").withColumn("batch_ts", batch_time("delivery_date"))
+    docs = object_documents(entity_documents(files, stage_lines, ["delivery_date"]))
+    return docs.withColumn("batch_ts", batch_time("delivery_date"))
 
 
 def delivered_customers(stage_files: DataFrame, stage_lines: DataFrame,
@@ -61,16 +60,21 @@ def delivered_order_lines(stage_files: DataFrame, stage_lines: DataFrame,
 
 
 def inserted_lines(base_facts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines the insert-only merge adds when deliveries apply in date order."""
+    """Lines the insert-only merge adds when deliveries apply in date order.
+
+    One pass over the lines: the first delivery of each key comes from a
+    window over the key (lines with a NULL key each form their own group, so
+    they never pile up in one partition), then base facts are anti-joined.
+    """
     key = ["order_id", "item_name"]
-    keyed = lines.where(F.col("order_id").isNotNull() & F.col("item_name").isNotNull())
-    first = keyed.groupBy(*key).agg(F.min("delivery_date").alias("_first"))
+    unkeyed = F.col("order_id").isNull() | F.col("item_name").isNull()
+    own_group = F.when(unkeyed, F.struct("file_id", "line_no", "item_index"))
+    first = F.min("delivery_date").over(Window.partitionBy(*key, own_group))
+    winners = lines.withColumn("_first", first).where(
+        unkeyed | (F.col("delivery_date") == F.col("_first"))).drop("_first")
     existing = base_facts.select(*key).where(
         F.col("order_id").isNotNull() & F.col("item_name").isNotNull()).distinct()
-    winners = (keyed.join(first, key).where(F.col("delivery_date") == F.col("_first"))
-               .drop("_first").join(existing, key, "left_anti"))
-    unkeyed = lines.where(F.col("order_id").isNull() | F.col("item_name").isNull())
-    return winners.unionByName(unkeyed)
+    return winners.join(existing, key, "left_anti")
 
 
 def facts_after_deliveries(base_facts: DataFrame, lines: DataFrame) -> DataFrame:

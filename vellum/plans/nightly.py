@@ -6,7 +6,9 @@ Steps, in order, each written to its own folder below the run folder:
 2. ``bronze``: raw customer and order rows; ``load_log``: the new load log;
    ``skipped``: malformed and blank lines per file; ``feeds``: which feeds
    had data;
-3. ``dimension``: the customer dimension after the batch (literal type 2
+3. ``customer_batch``: the typed customer documents (read by both type 2
+   statements, so parsed once); ``dimension``: the customer dimension after
+   the batch (literal type 2
    rules by default, or the clean ones); ``facts_added``: fact lines the
    insert-only merge adds (the fact table is the old one plus these);
 4. ``daily_sales`` and ``customer_summary``: both summaries upserted from
@@ -102,7 +104,7 @@ def nightly_run(stage_files: DataFrame, stage_lines: DataFrame, state: Warehouse
         F.coalesce(F.max(F.col("entity") == "customers"), F.lit(False)).alias("customers_ready"),
         F.coalesce(F.max(F.col("entity") == "orders"), F.lit(False)).alias("orders_ready")))
 
-    customers = customer_batch(bronze)
+    customers = step("customer_batch", customer_batch(bronze))
     apply = scd2.apply_clean if clean_dimension else scd2.apply_literal
     dimension = step("dimension", apply(state.dimension.select(*scd2.DIMENSION_COLUMNS),
                                         customers, ts))

@@ -52,18 +52,25 @@ def files_to_load(stage_files: DataFrame, load_history: DataFrame) -> DataFrame:
 def scan_lines(stage_lines: DataFrame) -> DataFrame:
     """Classify every staged line as a good document, a malformed line or blank.
 
-    Columns: ``file_id, line_no, text, value`` (the parsed variant, NULL unless
-    good) and ``status`` ('good', 'bad' or 'blank').
+    Columns: the input's columns except ``body``, then ``text`` (the trimmed
+    line), ``value`` (the parsed variant, NULL unless good) and ``status``
+    ('good', 'bad' or 'blank').
+
+    Parsing is the costly step, so it happens once per line: the parse comes
+    out of a one-row generator, and filters on ``status`` or ``value`` cannot
+    be pushed below a generator (pushing them through a plain projection
+    would copy the parse into the filter).
     """
     keep = [c for c in stage_lines.columns if c != "body"]
-    texts = stage_lines.select(*keep, line_text(F.col("body")).alias("text"))
-    parsed = texts.withColumn("_parsed", F.try_parse_json("text")).withColumn(
-        "value", F.when(is_single_value(F.col("text"), F.col("_parsed")), F.col("_parsed"))
-    ).drop("_parsed")
-    status = (F.when(F.col("text") == "", "blank")
-              .when(F.col("value").isNotNull(), "good")
-              .otherwise("bad"))
-    return parsed.withColumn("status", status)
+    text = line_text(F.col("body"))
+    parsed = stage_lines.select(*keep, F.inline(F.array(F.struct(
+        text.alias("text"), F.try_parse_json(text).alias("_parsed")))))
+    single = is_single_value(F.col("text"), F.col("_parsed"))
+    status = (F.when(F.col("text") == "", "blank").when(single, "good").otherwise("bad"))
+    classified = parsed.select(*keep, "text", "_parsed", status.alias("status"))
+    return classified.select(*keep, "text",
+                             F.when(F.col("status") == "good", F.col("_parsed")).alias("value"),
+                             "status")
 
 
 def json_document_scan(stage_lines: DataFrame) -> DataFrame:
@@ -90,25 +97,27 @@ def malformed_line_report(stage_files: DataFrame, stage_lines: DataFrame) -> Dat
     )
 
 
-def entity_files(files: DataFrame) -> DataFrame:
+def entity_files(files: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per (file, entity) the file routes to; a file can route to both."""
     entity = F.explode(F.array_compact(F.array(
         F.when(F.col("to_customers"), F.lit(CUSTOMERS)),
         F.when(F.col("to_orders"), F.lit(ORDERS)))))
-    return files.select(entity.alias("entity"), "file_id", "path", "size_bytes", "modified_at")
+    return files.select(entity.alias("entity"), "file_id", "path", "size_bytes", "modified_at",
+                        *(extra or []))
 
 
-def entity_documents(files: DataFrame, stage_lines: DataFrame) -> DataFrame:
+def entity_documents(files: DataFrame, stage_lines: DataFrame,
+                     extra: list[str] | None = None) -> DataFrame:
     """Good documents of the given routed files, once per entity they route to.
 
     ``files`` carries routing flags (see ``route_files``). Columns: ``entity,
-    file_id, path, modified_at, line_no, raw_data`` (the trimmed text) and
-    ``doc`` (its variant).
+    file_id, path, modified_at, line_no, raw_data`` (the trimmed text), ``doc``
+    (its variant) and any ``extra`` file columns.
     """
     good = scan_lines(stage_lines).where(F.col("status") == "good").select(
         "file_id", "line_no", F.col("text").alias("raw_data"), F.col("value").alias("doc"))
-    return entity_files(files).join(good, "file_id").select(
-        "entity", "file_id", "path", "modified_at", "line_no", "raw_data", "doc")
+    return entity_files(files, extra).join(good, "file_id").select(
+        "entity", "file_id", "path", "modified_at", "line_no", "raw_data", "doc", *(extra or []))
 
 
 def line_documents(lines: DataFrame) -> DataFrame:
