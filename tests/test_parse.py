@@ -85,7 +85,7 @@ def test_order_lines_match_python(spark, data_root, folder):
         pytest.skip(f"no {folder} tables")
     expected = [(f, n, *row) for f, n, doc in _routed_docs(tables, 1)
                 for row in brute.order_rows(doc)]
-    actual = [tuple(r) for r in jobs.parse_order_lines_job(spark, tables).collect()]
+    actual = [tuple(r) for r in jobs.parse_order_lines(spark, tables).collect()]
     assert rows_match(actual, expected) is None
 
 

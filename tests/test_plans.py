@@ -6,7 +6,7 @@ from vellum import jobs
 
 PLANNED = ["daily_sales", "customer_summary", "facts_with_current_customer",
            "sales_by_city_as_of_order", "daily_sales_by_city", "json_document_scan",
-           "parse_order_lines_job", "changed_current_customers", "scd2_apply_clean",
+           "parse_order_lines", "changed_current_customers", "scd2_apply_clean",
            "new_order_lines", "daily_sales_changes_by_delivery",
            "rebuild_dimension_from_deliveries", "repeated_fact_keys"]
 

@@ -55,3 +55,18 @@ def test_malformed_report_counts_sum_to_lines(spark, medium):
 def test_routing_matches_python(spark, medium):
     for r in jobs.file_pattern_routing(spark, medium).collect():
         assert (r.to_customers, r.to_orders) == brute.routes(r.path)
+
+
+def test_load_reject_report_matches_python(spark, medium):
+    to_load = {r.file_id for r in jobs.files_to_load(spark, medium).collect()}
+    lines = duckdb.sql(f"select file_id, body from '{medium}/stage_lines.parquet'").fetchall()
+    expected: dict[int, list[int]] = {}
+    for file_id, body in lines:
+        if file_id in to_load:
+            status = brute.classify(body)[0]
+            counts = expected.setdefault(file_id, [0, 0])
+            counts[0] += status == "bad"
+            counts[1] += status == "blank"
+    got = {r.file_id: [r.malformed_lines, r.blank_lines]
+           for r in jobs.load_reject_report(spark, medium).collect()}
+    assert got == expected

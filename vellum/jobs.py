@@ -21,7 +21,7 @@ from vellum import storage
 from vellum.functions.time import ts_literal
 from vellum.operators import audit, bronze as br, export, marts, merge, quality, reconcile, scd2
 from vellum.operators import sketches
-from vellum.operators.parse import order_headers, parse_customers, parse_order_lines, quarantine
+from vellum.operators import parse
 from vellum.plans import deliveries
 from vellum.plans.nightly import WarehouseState, nightly_run
 from vellum.session import new_run_dir
@@ -184,7 +184,7 @@ def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     docs = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines))
     orders = docs.where(F.col("entity") == stage.ORDERS)
-    return audit.late_order_arrivals(order_headers(orders, ["modified_at"]))
+    return audit.late_order_arrivals(parse.order_headers(orders, ["modified_at"]))
 
 
 # ---------------------------------------------------------------- checks and audits
@@ -234,20 +234,22 @@ def parse_customer_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     docs = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines))
     customers = docs.where(F.col("entity") == stage.CUSTOMERS)
-    return parse_customers(customers, ["file_id", "line_no"])
+    return parse.parse_customers(customers, ["file_id", "line_no"])
 
 
-def parse_order_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     docs = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines))
-    return parse_order_lines(docs.where(F.col("entity") == stage.ORDERS), ["file_id", "line_no"])
+    return parse.parse_order_lines(docs.where(F.col("entity") == stage.ORDERS),
+                                   ["file_id", "line_no"])
 
 
 def quarantine_unconvertible_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with unconvertible values; written to a side table."""
     t = Tables(spark, tables_dir)
     docs = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines))
-    held = storage.write(quarantine(docs), f"{new_run_dir(spark, 'quarantine')}/documents")
+    held = storage.write(parse.quarantine(docs),
+                         f"{new_run_dir(spark, 'quarantine')}/documents")
     return held.select("entity", "file_id", "line_no", "field")
 
 
@@ -262,13 +264,14 @@ def _customer_batch(t: Tables) -> DataFrame:
     files = stage.files_to_load(t.stage_files, t.load_history).where("to_customers")
     docs = stage.object_documents(stage.entity_documents(files, t.stage_lines))
     docs = docs.where(F.col("entity") == stage.CUSTOMERS)
-    return parse_customers(docs, ["file_id", "path", "line_no"])
+    return parse.parse_customers(docs, ["file_id", "path", "line_no"])
 
 
 def _order_batch(t: Tables) -> DataFrame:
     files = stage.files_to_load(t.stage_files, t.load_history).where("to_orders")
     docs = stage.object_documents(stage.entity_documents(files, t.stage_lines))
-    return parse_order_lines(docs.where(F.col("entity") == stage.ORDERS), ["file_id", "line_no"])
+    return parse.parse_order_lines(docs.where(F.col("entity") == stage.ORDERS),
+                                   ["file_id", "line_no"])
 
 
 def _bronze_load(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
@@ -338,9 +341,13 @@ def silver_customers_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scd2_apply_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dimension after the batch under the clean rules, written."""
+    """The dimension after the batch under the clean rules, written.
+
+    The parsed batch feeds several branches, so it is checkpointed (written to
+    the checkpoint folder) and parsed once.
+    """
     t = Tables(spark, tables_dir)
-    dim = scd2.apply_clean(t.customer_versions, _customer_batch(t),
+    dim = scd2.apply_clean(t.customer_versions, _customer_batch(t).checkpoint(),
                            ts_literal(NIGHTLY_BATCH_TS))
     return storage.write(dim, f"{new_run_dir(spark, 'scd2_clean')}/dimension")
 
@@ -373,6 +380,27 @@ def gold_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.write(gold, f"{new_run_dir(spark, 'gold_daily_sales')}/daily_sales")
 
 
+def customer_summary_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored summary rows whose customer two or more recomputed rows match.
+
+    The detail behind a failed customer summary merge: per stored row, how
+    many recomputed (customer, current name) rows and distinct names meet it.
+    """
+    t = Tables(spark, tables_dir)
+    source = marts.customer_summary(t.order_facts, t.customer_versions)
+    per_customer = source.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("source_rows"),
+        F.count_distinct("name").alias("source_names")).where(F.col("source_rows") > 1)
+    return t.customer_summary_prior.select("customer_id", "name").join(
+        per_customer, "customer_id")
+
+
+def load_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file the next load reads: the malformed and blank lines it will skip."""
+    t = Tables(spark, tables_dir)
+    return br.skipped_lines(stage.files_to_load(t.stage_files, t.load_history), t.stage_lines)
+
+
 def gold_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raises ``MergeConflictError`` (writing nothing) when a stored customer
     meets several recomputed rows."""
@@ -444,14 +472,14 @@ def rebuild_dimension_from_deliveries(spark: SparkSession, tables_dir: str) -> D
     in date order with the clean type 2 rules."""
     t = Tables(spark, tables_dir)
     docs = deliveries.delivered_customers(t.stage_files, t.stage_lines, FIRST_DELIVERY)
-    return scd2.rebuild_from_batches(docs)
+    return scd2.rebuild_from_batches(docs.checkpoint())
 
 
 def daily_sales_changes_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which sales days each order delivery changed, with their new totals."""
     t = Tables(spark, tables_dir)
     lines = deliveries.delivered_order_lines(t.stage_files, t.stage_lines, FIRST_DELIVERY)
-    inserted = deliveries.inserted_lines(t.order_facts, lines)
+    inserted = deliveries.inserted_lines(t.order_facts, lines).checkpoint()
     return deliveries.daily_sales_changes(t.order_facts, inserted)
 
 

@@ -22,6 +22,22 @@ ALL_TABLES = (STAGE_FILES, STAGE_LINES, LOAD_HISTORY, CUSTOMER_VERSIONS, ORDER_F
               DAILY_SALES_PRIOR, CUSTOMER_SUMMARY_PRIOR)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a plain table scan over the session's cores for CPU-heavy work.
+
+    A small table stored as one Parquet row group is read by one task; the
+    JSON scan of the stage would then use one core. When a scan has fewer
+    partitions than the default parallelism it is round-robin repartitioned
+    (cheap, it is small); large inputs already have enough splits and pass
+    through untouched. Only call this on plain scans: counting partitions
+    plans the input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, path).order_facts``."""
 
@@ -38,7 +54,8 @@ class Tables:
 
     @property
     def stage_lines(self) -> DataFrame:
-        return self.read(STAGE_LINES)
+        """Staged lines, spread over the cores (parsing them is CPU-bound)."""
+        return spread(self.read(STAGE_LINES))
 
     @property
     def load_history(self) -> DataFrame:

@@ -36,6 +36,7 @@ from vellum.functions.time import ts_literal
 from vellum.operators import marts, merge, quality, scd2
 from vellum.operators.parse import parse_customers, parse_order_lines
 from vellum.plans.nightly import WarehouseState
+from vellum.sources.tables import spread
 from vellum.sources.stage import (CUSTOMERS, ORDERS, line_documents, object_documents,
                                   scan_lines)
 
@@ -152,7 +153,7 @@ class StreamingWarehouse:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` body: apply one micro-batch of landed lines."""
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             day = batch.agg(F.max("delivery_date")).first()[0]
             if day is None:
