@@ -354,19 +354,19 @@ def scd2_apply_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return merge.new_order_lines(_order_batch(t), t.order_facts)
+    return merge.new_order_lines(_order_batch(t).checkpoint(), t.order_facts)
 
 
 def ignored_order_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return merge.ignored_corrections(_order_batch(t), t.order_facts)
+    return merge.ignored_corrections(_order_batch(t).checkpoint(), t.order_facts)
 
 
 def silver_orders_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after the insert-only merge; only the new lines are written."""
     t = Tables(spark, tables_dir)
     ts = ts_literal(NIGHTLY_BATCH_TS)
-    added = merge.new_order_lines(_order_batch(t), t.order_facts).select(
+    added = merge.new_order_lines(_order_batch(t).checkpoint(), t.order_facts).select(
         "order_id", "customer_id", "item_name", "price", "qty", "total_item_cost",
         "order_date", ts.alias("loaded_at"))
     written = storage.write(added, f"{new_run_dir(spark, 'silver_orders')}/facts_added")
@@ -479,7 +479,7 @@ def daily_sales_changes_by_delivery(spark: SparkSession, tables_dir: str) -> Dat
     """Which sales days each order delivery changed, with their new totals."""
     t = Tables(spark, tables_dir)
     lines = deliveries.delivered_order_lines(t.stage_files, t.stage_lines, FIRST_DELIVERY)
-    inserted = deliveries.inserted_lines(t.order_facts, lines).checkpoint()
+    inserted = deliveries.inserted_lines(t.order_facts, lines.checkpoint()).checkpoint()
     return deliveries.daily_sales_changes(t.order_facts, inserted)
 
 

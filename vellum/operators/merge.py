@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.operators.joins import broadcast_if_small
+
 ORDER_KEY = ["order_id", "item_name"]
 
 
@@ -21,11 +23,24 @@ class MergeConflictError(ValueError):
     """Raised when a target row would be matched by several source rows."""
 
 
+def existing_keys_for(batch: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts' (order_id, item_name) keys for orders the batch mentions.
+
+    The batch is small next to the facts, so the facts are first semi-joined
+    with the batch's distinct order ids, broadcast when counting shows they
+    are few: then only the matching keys are shuffled instead of every fact
+    key. ``batch`` should be materialised, since it is counted.
+    """
+    batch_orders = broadcast_if_small(
+        batch.select("order_id").where(F.col("order_id").isNotNull()).distinct())
+    keyed = facts.select(*ORDER_KEY).where(
+        F.col("order_id").isNotNull() & F.col("item_name").isNotNull())
+    return keyed.join(batch_orders, "order_id", "left_semi")
+
+
 def new_order_lines(batch: DataFrame, facts: DataFrame) -> DataFrame:
     """Batch lines whose (order_id, item_name) no fact row has."""
-    existing = facts.select(*ORDER_KEY).where(
-        F.col("order_id").isNotNull() & F.col("item_name").isNotNull()).distinct()
-    return batch.join(existing, ORDER_KEY, "left_anti")
+    return batch.join(existing_keys_for(batch, facts), ORDER_KEY, "left_anti")
 
 
 def insert_only(facts: DataFrame, batch: DataFrame, batch_ts: Column) -> DataFrame:
@@ -108,7 +123,10 @@ def ignored_corrections(batch: DataFrame, facts: DataFrame) -> DataFrame:
         return df.withColumn("price", F.round("price", 2)).withColumn(
             "total_item_cost", F.round("total_item_cost", 2))
 
-    keyed_facts = facts.where(F.col("order_id").isNotNull() & F.col("item_name").isNotNull())
+    batch_orders = broadcast_if_small(
+        batch.select("order_id").where(F.col("order_id").isNotNull()).distinct())
+    keyed_facts = facts.where(F.col("order_id").isNotNull() & F.col("item_name").isNotNull()) \
+        .join(batch_orders, "order_id", "left_semi")
     counts = keyed_facts.groupBy(*ORDER_KEY).agg(F.count(F.lit(1)).alias("fact_lines"))
     versions = normalised(keyed_facts.select(*ORDER_KEY, *compared)).distinct()
     lines = normalised(batch).join(counts, ORDER_KEY)

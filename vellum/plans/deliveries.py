@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.money import from_micros, to_micros
+from vellum.operators.merge import existing_keys_for
 from vellum.operators.parse import parse_customers, parse_order_lines
 from vellum.sources.stage import (CUSTOMERS, ORDERS, assign_deliveries, entity_documents,
                                   object_documents, route_files)
@@ -72,9 +73,7 @@ def inserted_lines(base_facts: DataFrame, lines: DataFrame) -> DataFrame:
     first = F.min("delivery_date").over(Window.partitionBy(*key, own_group))
     winners = lines.withColumn("_first", first).where(
         unkeyed | (F.col("delivery_date") == F.col("_first"))).drop("_first")
-    existing = base_facts.select(*key).where(
-        F.col("order_id").isNotNull() & F.col("item_name").isNotNull()).distinct()
-    return winners.join(existing, key, "left_anti")
+    return winners.join(existing_keys_for(lines, base_facts), key, "left_anti")
 
 
 def facts_after_deliveries(base_facts: DataFrame, lines: DataFrame) -> DataFrame:

@@ -108,7 +108,8 @@ def nightly_run(stage_files: DataFrame, stage_lines: DataFrame, state: Warehouse
     apply = scd2.apply_clean if clean_dimension else scd2.apply_literal
     dimension = step("dimension", apply(state.dimension.select(*scd2.DIMENSION_COLUMNS),
                                         customers, ts))
-    added = step("facts_added", merge.new_order_lines(order_batch(bronze), state.facts).select(
+    orders = step("order_batch", order_batch(bronze))
+    added = step("facts_added", merge.new_order_lines(orders, state.facts).select(
         "order_id", "customer_id", "item_name", "price", "qty", "total_item_cost",
         "order_date", ts.alias("loaded_at")))
     facts = state.facts.select(*marts.FACT_COLUMNS).unionByName(added)

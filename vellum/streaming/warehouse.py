@@ -12,7 +12,8 @@ operators as the nightly batch run:
   then insert every document: the literal type 2 rules);
 * order lines merged insert-only into the facts;
 * both summaries upserted from all facts as they stand after the batch
-  (no watermark: a late order corrects its own past day);
+  (no watermark: a late order corrects its own past day); after the first
+  batch, daily sales recompute only the days the batch added lines to;
 * the three data-quality checks reported.
 
 Every output of micro-batch ``n`` goes to ``<state>/<table>/batch=<n>``,
@@ -34,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vellum import storage
 from vellum.functions.time import ts_literal
 from vellum.operators import marts, merge, quality, scd2
+from vellum.operators.joins import broadcast_if_small
 from vellum.operators.parse import parse_customers, parse_order_lines
 from vellum.plans.nightly import WarehouseState
 from vellum.sources.tables import spread
@@ -149,6 +151,22 @@ class StreamingWarehouse:
                                T.StructField("note", T.StringType())])
         return self._appended(BATCH_REPORT, self.spark.createDataFrame([], schema), None)
 
+    def _changed_days(self, facts: DataFrame, added: DataFrame, batch_id: int) -> DataFrame:
+        """The facts whose day's totals a batch can change.
+
+        The first batch recomputes every day (the stored table may be stale).
+        Afterwards a day's totals change only when the batch adds lines to
+        it, so only those days are recomputed, plus the NULL-date group, whose
+        row never matches and is added again with each batch's totals.
+        """
+        if not self._batches(DAILY_SALES, batch_id):
+            return facts
+        days = broadcast_if_small(added.where(F.col("order_date").isNotNull())
+                                  .select(F.to_date("order_date").alias("_day")).distinct())
+        dated = facts.where(F.col("order_date").isNotNull())
+        touched = dated.join(days, F.to_date(dated.order_date) == days._day, "left_semi")
+        return touched.unionByName(facts.where(F.col("order_date").isNull()))
+
     # ------------------------------------------------------------ one micro-batch
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -188,8 +206,9 @@ class StreamingWarehouse:
             written = storage.write(added, self._folder(FACTS_ADDED, batch_id))
             facts = previous_facts.unionByName(written)
         if DAILY_SALES in self.outputs:
-            storage.write(merge.upsert(self.daily_sales(before=batch_id),
-                                       marts.daily_sales(facts), ["sales_date"]),
+            source = marts.daily_sales(self._changed_days(facts, written, batch_id))
+            storage.write(merge.upsert(self.daily_sales(before=batch_id), source,
+                                       ["sales_date"]),
                           self._folder(DAILY_SALES, batch_id))
         if CUSTOMER_SUMMARY in self.outputs:
             try:
