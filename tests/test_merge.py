@@ -87,3 +87,12 @@ def test_customer_summary_counts_duplicate_current_rows(spark):
     got = {(r.customer_id, r.name): (r.total_spent, r.total_items_bought)
            for r in marts.customer_summary(facts, dim).collect()}
     assert got == {(5, "Ann"): (16.0, 6), (9, "Bo"): (1.0, 1), (9, "Bob"): (1.0, 1)}
+
+
+def test_upsert_skipping_conflicts_merges_the_rest(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "customer_id bigint, name string")
+    source = spark.createDataFrame([(1, "x"), (1, "y"), (2, "c"), (3, "d")],
+                                   "customer_id bigint, name string")
+    merged, conflicts = merge.upsert_skipping_conflicts(target, source, "customer_id")
+    assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2, "c"), (3, "d")]
+    assert [r[0] for r in conflicts.collect()] == [1]

@@ -96,6 +96,18 @@ def checked_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return upsert(target, source, [key])
 
 
+def upsert_skipping_conflicts(target: DataFrame, source: DataFrame, key: str):
+    """``upsert`` for every key but those where a target row meets several
+    source rows; those target rows stay as they are.
+
+    Returns the merged rows and the skipped keys, for a refresh that must not
+    stop (a stream) yet has to report what it could not merge.
+    """
+    conflicts = conflicting_keys(target, source, key)
+    merged = upsert(target, source.join(conflicts, key, "left_anti"), [key])
+    return merged, conflicts
+
+
 def merge_classes(target: DataFrame, source: DataFrame, key: str,
                   values: list[str]) -> DataFrame:
     """Each row of the upsert labelled 'matched', 'source_only' or 'target_only'."""

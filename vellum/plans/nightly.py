@@ -119,14 +119,15 @@ def nightly_run(stage_files: DataFrame, stage_lines: DataFrame, state: Warehouse
         ["sales_date"]))
     failures: list[str] = []
     summary_target = state.customer_summary.select(*marts.SUMMARY_COLUMNS)
+    source = marts.customer_summary(facts, dimension).persist()
     try:
-        summary_rows = merge.checked_upsert(summary_target,
-                                            marts.customer_summary(facts, dimension),
-                                            "customer_id")
-        summary = step("customer_summary", summary_rows)
+        summary = step("customer_summary",
+                       merge.checked_upsert(summary_target, source, "customer_id"))
     except merge.MergeConflictError as error:
         failures.append(f"customer summary not written: {error}")
         summary = summary_target
+    finally:
+        source.unpersist()
     checks = step("checks", quality.check_report(dimension, facts))
     failed = quality.failed_checks(checks)
     if failed:

@@ -11,9 +11,11 @@ operators as the nightly batch run:
 * customer documents applied to the dimension (close changed current rows,
   then insert every document: the literal type 2 rules);
 * order lines merged insert-only into the facts;
-* both summaries upserted from all facts as they stand after the batch
-  (no watermark: a late order corrects its own past day); after the first
-  batch, daily sales recompute only the days the batch added lines to;
+* both summaries upserted from all facts as they stand after the batch (no
+  watermark: a late order corrects its own past day); after the first batch,
+  daily sales recompute only the days the batch added lines to, and a stored
+  customer that two recomputed rows match keeps its row (the batch report
+  names it);
 * the three data-quality checks reported.
 
 Every output of micro-batch ``n`` goes to ``<state>/<table>/batch=<n>``,
@@ -211,13 +213,14 @@ class StreamingWarehouse:
                                        ["sales_date"]),
                           self._folder(DAILY_SALES, batch_id))
         if CUSTOMER_SUMMARY in self.outputs:
-            try:
-                summary = merge.checked_upsert(self.customer_summary(before=batch_id),
-                                               marts.customer_summary(facts, dimension),
-                                               "customer_id")
-                storage.write(summary, self._folder(CUSTOMER_SUMMARY, batch_id))
-            except merge.MergeConflictError as error:
-                notes.append(f"customer summary kept: {error}")
+            source = marts.customer_summary(facts, dimension).persist()
+            summary, conflicts = merge.upsert_skipping_conflicts(
+                self.customer_summary(before=batch_id), source, "customer_id")
+            storage.write(summary, self._folder(CUSTOMER_SUMMARY, batch_id))
+            skipped = [r[0] for r in conflicts.limit(10).collect()]
+            source.unpersist()
+            if skipped:
+                notes.append(f"customer summary kept for customers matched twice: {skipped}")
         if CHECKS in self.outputs:
             report = storage.write(quality.check_report(dimension, facts),
                                    self._folder(CHECKS, batch_id))
