@@ -9,8 +9,9 @@ Two maintenance modes are offered:
 
 * ``apply_literal``: close current rows that some incoming document changes
   (plain SQL comparison, so NULL never differs), then insert every document
-  as a new current version. Re-sent unchanged customers end with two current
-  rows; this is how the warehouse's original SQL behaves.
+  as a new current version: an UPDATE followed by an INSERT, both reading
+  the same batch. Re-sent unchanged customers end with two current rows,
+  which the uniqueness check then reports.
 * ``apply_clean``: one document per customer and batch, a new version only
   for new or changed customers, untracked columns updated in place, exactly
   one current row per customer afterwards.
