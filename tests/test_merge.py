@@ -96,3 +96,20 @@ def test_upsert_skipping_conflicts_merges_the_rest(spark):
     merged, conflicts = merge.upsert_skipping_conflicts(target, source, "customer_id")
     assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2, "c"), (3, "d")]
     assert [r[0] for r in conflicts.collect()] == [1]
+
+
+def test_ignored_corrections(spark):
+    facts = spark.createDataFrame(
+        [(10, 1, "pen", 2.5, 2, 5.0, None, None), (10, 1, "pen", 2.5, 1, 2.5, None, None),
+         (11, None, "pad", 4.0, 1, 4.0, None, None)], FACTS_SCHEMA)
+    batch = spark.createDataFrame(
+        [(1, 0, 0, 10, 1, "pen", 2.5, 1, 2.5, None),      # equals the second fact line
+         (1, 0, 1, 10, 1, "pen", 9.99, 5, 49.95, None),   # a correction
+         (1, 1, 0, 11, None, "pad", 4.004, 1, 4.0, None),  # equal at two decimals
+         (1, 2, 0, 12, 1, "cap", 3.0, 1, 3.0, None)],     # new, not a correction
+        "file_id bigint, line_no bigint, item_index bigint, order_id bigint,"
+        " customer_id bigint, item_name string, price double, qty bigint,"
+        " total_item_cost double, order_date timestamp_ntz")
+    got = [(r.line_no, r.item_index, r.fact_lines)
+           for r in merge.ignored_corrections(batch, facts).collect()]
+    assert got == [(0, 1, 2)]

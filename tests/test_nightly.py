@@ -74,3 +74,17 @@ def test_failures_are_collected_after_writes(spark, small, uninterrupted):
     names = {r.check_name for r in uninterrupted.checks.collect() if not r.passed}
     for name in names:
         assert any(name in f for f in uninterrupted.failures)
+
+
+def test_nightly_daily_sales_is_the_upsert_over_new_facts(spark, small):
+    import duckdb
+
+    from vellum import sql
+    facts = jobs.silver_orders_flatten(spark, small).toPandas()
+    con = duckdb.connect()
+    con.register("order_facts", facts)
+    con.execute(f"create view daily_sales_prior as select * from "
+                f"'{small}/daily_sales_prior.parquet'")
+    expected = con.sql(sql.load("gold_daily_sales")).fetchall()
+    got = rows(jobs.daily_medallion_run(spark, small))
+    assert rows_match(got, expected) is None

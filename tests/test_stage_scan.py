@@ -70,3 +70,18 @@ def test_load_reject_report_matches_python(spark, medium):
     got = {r.file_id: [r.malformed_lines, r.blank_lines]
            for r in jobs.load_reject_report(spark, medium).collect()}
     assert got == expected
+
+
+def test_unknown_fields_match_python(spark, medium):
+    from tests.test_parse import _routed_docs
+    known = {0: {"customer_id", "name", "email", "location", "updated_at"},
+             1: {"order_id", "customer_id", "items", "order_date"}}
+    expected: dict[tuple, int] = {}
+    for flag, entity in [(0, "customers"), (1, "orders")]:
+        for _, _, doc in _routed_docs(medium, flag):
+            for key in doc:
+                if key not in known[flag]:
+                    expected[(entity, key)] = expected.get((entity, key), 0) + 1
+    got = {(r.entity, r.field): r.documents
+           for r in jobs.unknown_document_fields(spark, medium).collect()}
+    assert got == expected
