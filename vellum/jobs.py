@@ -347,26 +347,26 @@ def scd2_apply_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     the checkpoint folder) and parsed once.
     """
     t = Tables(spark, tables_dir)
-    dim = scd2.apply_clean(t.customer_versions, _customer_batch(t).checkpoint(),
+    dim = scd2.apply_clean(t.customer_versions, storage.checkpoint(_customer_batch(t)),
                            ts_literal(NIGHTLY_BATCH_TS))
     return storage.write(dim, f"{new_run_dir(spark, 'scd2_clean')}/dimension")
 
 
 def new_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return merge.new_order_lines(_order_batch(t).checkpoint(), t.order_facts)
+    return merge.new_order_lines(storage.checkpoint(_order_batch(t)), t.order_facts)
 
 
 def ignored_order_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return merge.ignored_corrections(_order_batch(t).checkpoint(), t.order_facts)
+    return merge.ignored_corrections(storage.checkpoint(_order_batch(t)), t.order_facts)
 
 
 def silver_orders_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after the insert-only merge; only the new lines are written."""
     t = Tables(spark, tables_dir)
     ts = ts_literal(NIGHTLY_BATCH_TS)
-    added = merge.new_order_lines(_order_batch(t).checkpoint(), t.order_facts).select(
+    added = merge.new_order_lines(storage.checkpoint(_order_batch(t)), t.order_facts).select(
         "order_id", "customer_id", "item_name", "price", "qty", "total_item_cost",
         "order_date", ts.alias("loaded_at"))
     written = storage.write(added, f"{new_run_dir(spark, 'silver_orders')}/facts_added")
@@ -472,14 +472,15 @@ def rebuild_dimension_from_deliveries(spark: SparkSession, tables_dir: str) -> D
     in date order with the clean type 2 rules."""
     t = Tables(spark, tables_dir)
     docs = deliveries.delivered_customers(t.stage_files, t.stage_lines, FIRST_DELIVERY)
-    return scd2.rebuild_from_batches(docs.checkpoint())
+    return scd2.rebuild_from_batches(storage.checkpoint(docs))
 
 
 def daily_sales_changes_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which sales days each order delivery changed, with their new totals."""
     t = Tables(spark, tables_dir)
     lines = deliveries.delivered_order_lines(t.stage_files, t.stage_lines, FIRST_DELIVERY)
-    inserted = deliveries.inserted_lines(t.order_facts, lines.checkpoint()).checkpoint()
+    inserted = storage.checkpoint(deliveries.inserted_lines(t.order_facts,
+                                                              storage.checkpoint(lines)))
     return deliveries.daily_sales_changes(t.order_facts, inserted)
 
 

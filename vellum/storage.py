@@ -53,6 +53,17 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     return write(df, path)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the checkpoint folder, lineage cut.
+
+    For a DataFrame that several branches of a job read (each would otherwise
+    recompute it). The checkpoint folder is ``spark.checkpoint.dir``.
+    """
+    from vellum.session import scratch_root
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty if it is missing)."""
     fs, hpath = _fs_path(spark, path)
