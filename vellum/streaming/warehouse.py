@@ -193,19 +193,21 @@ class StreamingWarehouse:
         dimension = None
         if DIMENSION in self.outputs:
             customers = parse_customers(objects.where(F.col("entity") == CUSTOMERS),
-                                        ["file_id", "path", "line_no"])
+                                        ["file_id", "path", "line_no"]).persist()
             dimension = storage.write(
                 scd2.apply_literal(self.dimension(before=batch_id), customers, ts),
                 self._folder(DIMENSION, batch_id))
+            customers.unpersist()
         facts = None
         if FACTS_ADDED in self.outputs:
             previous_facts = self.facts(before=batch_id)
             lines = parse_order_lines(objects.where(F.col("entity") == ORDERS),
-                                      ["file_id", "line_no"])
+                                      ["file_id", "line_no"]).persist()
             added = merge.new_order_lines(lines, previous_facts).select(
                 "order_id", "customer_id", "item_name", "price", "qty", "total_item_cost",
                 "order_date", ts.alias("loaded_at"))
             written = storage.write(added, self._folder(FACTS_ADDED, batch_id))
+            lines.unpersist()
             facts = previous_facts.unionByName(written)
         if DAILY_SALES in self.outputs:
             source = marts.daily_sales(self._changed_days(facts, written, batch_id))
