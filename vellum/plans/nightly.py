@@ -8,8 +8,8 @@ Steps, in order, each written to its own folder below the run folder:
    had data;
 3. ``customer_batch``: the typed customer documents (read by both type 2
    statements, so parsed once); ``dimension``: the customer dimension after
-   the batch (literal type 2
-   rules by default, or the clean ones); ``facts_added``: fact lines the
+   the batch (literal type 2 rules by default, or the clean ones);
+   ``order_batch``: the typed order lines; ``facts_added``: the lines the
    insert-only merge adds (the fact table is the old one plus these);
 4. ``daily_sales`` and ``customer_summary``: both summaries upserted from
    all facts and the new dimension;
