@@ -43,7 +43,10 @@ def customer_documents(dimension: DataFrame) -> DataFrame:
     email and city (NULLs first); ``updated_at`` is its start.
     """
     row = F.struct("name", "email", "city", "country", "start_date")
-    preference = F.struct(-epoch_micros(F.col("start_date")), "name", "email", "city")
+    # Latest start, then smallest name, email, city (NULLs first); country and
+    # end date only make the choice total, so a retried task picks the same row.
+    preference = F.struct(-epoch_micros(F.col("start_date")), "name", "email", "city",
+                          "country", "end_date")
     chosen = (current_customers(dimension).where(F.col("customer_id").isNotNull())
               .groupBy("customer_id").agg(F.min_by(row, preference).alias("r")))
     doc = F.to_json(F.struct(
