@@ -6,5 +6,3 @@ summarised into daily sales and customer lifetime tables (gold), and guarded
 by data-quality checks. Every step is a DataFrame function, usable in batch
 jobs and inside Structured Streaming micro-batches.
 """
-
-__all__ = ["session", "storage"]

@@ -47,9 +47,11 @@ def scratch_root(spark: SparkSession) -> str:
     created and registered as the checkpoint folder. On a cluster an unset
     folder is an error, since executors cannot share a local path.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    registered = spark.sparkContext.getCheckpointDir()
+    if configured and not registered:
+        spark.sparkContext.setCheckpointDir(configured)
+    root = configured or registered
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
