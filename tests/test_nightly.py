@@ -8,7 +8,6 @@ from vellum.plans.nightly import nightly_run
 from vellum.session import new_run_dir
 from vellum.sources.tables import Tables
 
-STEPS = ["files", "bronze", "load_log", "dimension", "facts_added", "daily_sales", "checks"]
 
 
 def rows(df):

@@ -3,7 +3,8 @@
 Steps, in order, each written to its own folder below the run folder:
 
 1. ``files``: the staged files to load (fixed before the load log changes);
-2. ``bronze``: raw customer and order rows; ``load_log``: the new load log;
+2. ``bronze``: raw customer and order rows; ``load_log_added``: one load-log
+   row per file read (the load log is the old one plus these);
    ``skipped``: malformed and blank lines per file; ``feeds``: which feeds
    had data;
 3. ``customer_batch``: the typed customer documents (read by both type 2
@@ -97,8 +98,8 @@ def nightly_run(stage_files: DataFrame, stage_lines: DataFrame, state: Warehouse
 
     files = step("files", files_to_load(stage_files, state.load_history))
     bronze = step("bronze", br.bronze_rows(files, stage_lines, ts))
-    load_log = step("load_log", state.load_history.select(*br.LOAD_LOG_COLUMNS)
-                    .unionByName(br.load_log_rows(files, ts)))
+    logged = step("load_log_added", br.load_log_rows(files, ts))
+    load_log = state.load_history.select(*br.LOAD_LOG_COLUMNS).unionByName(logged)
     skipped = step("skipped", br.skipped_lines(files, stage_lines))
     feeds = step("feeds", bronze.agg(
         F.coalesce(F.max(F.col("entity") == "customers"), F.lit(False)).alias("customers_ready"),
