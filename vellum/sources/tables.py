@@ -32,10 +32,13 @@ def spread(df: DataFrame) -> DataFrame:
     through untouched. Only call this on plain scans: counting partitions
     plans the input.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 class Tables:
