@@ -3,13 +3,16 @@
 A folder holds one ``<name>.parquet`` per table: the landing stage
 (``stage_files``, ``stage_lines``), the load log (``load_history``) and the
 state earlier runs left (``customer_versions``, ``order_facts``,
-``daily_sales_prior``, ``customer_summary_prior``).
+``daily_sales_prior``, ``customer_summary_prior``). A table not there yet
+reads as empty, so a first run needs only the stage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vellum import schemas, storage
+
 STAGE_FILES = "stage_files"
 STAGE_LINES = "stage_lines"
 LOAD_HISTORY = "load_history"
@@ -49,7 +52,11 @@ class Tables:
         self.folder = folder.rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        """The table, or an empty one with its schema when it does not exist yet."""
+        path = f"{self.folder}/{name}.parquet"
+        if name in schemas.TABLES and not storage.exists(self.spark, path):
+            return schemas.empty(self.spark, schemas.TABLES[name])
+        return self.spark.read.parquet(path)
 
     @property
     def stage_files(self) -> DataFrame:
