@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vellum import storage
+from vellum import schemas, storage
 from vellum.functions.time import ts_literal
 from vellum.operators import marts, merge, quality, scd2
 from vellum.operators.joins import broadcast_if_small
@@ -128,7 +128,7 @@ class StreamingWarehouse:
                             self.base.customer_summary.select(*marts.SUMMARY_COLUMNS), before)
 
     def bronze(self) -> DataFrame:
-        empty = self.spark.createDataFrame([], _bronze_schema())
+        empty = schemas.empty(self.spark, schemas.BRONZE)
         return self._appended(BRONZE, empty, None)
 
     def checks(self) -> DataFrame:
@@ -240,14 +240,6 @@ class StreamingWarehouse:
                           self._folder(BATCH_REPORT, batch_id))
 
 
-def _bronze_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("entity", T.StringType()), T.StructField("file_id", T.LongType()),
-        T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
-        T.StructField("raw_data", T.StringType()),
-        T.StructField("loaded_at", T.TimestampNTZType())])
-
-
 def _checks_schema() -> T.StructType:
     return T.StructType([T.StructField("check_name", T.StringType()),
                          T.StructField("violations", T.LongType()),
