@@ -85,3 +85,16 @@ def test_late_order_arrivals(spark, medium, stage):
                          max(dated) if dated else None))
     got = [tuple(r) for r in jobs.late_order_arrivals(spark, medium).collect()]
     assert rows_match(got, expected) is None
+
+
+def test_skipped_lines_after_load_equal_a_fresh_scan(spark, medium):
+    from vellum.functions.time import ts_literal
+    from vellum.operators import bronze as br
+    from vellum.sources import stage as st
+    from vellum.sources.tables import Tables
+    t = Tables(spark, medium)
+    files = st.files_to_load(t.stage_files, t.load_history)
+    raw = br.bronze_rows(files, t.stage_lines, ts_literal("2026-01-01 06:00:00"))
+    after = [tuple(r) for r in br.skipped_lines_after_load(files, t.stage_lines, raw).collect()]
+    fresh = [tuple(r) for r in br.skipped_lines(files, t.stage_lines).collect()]
+    assert rows_match(after, fresh) is None

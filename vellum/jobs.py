@@ -285,7 +285,7 @@ def _bronze_load(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame
     rows = br.entity_rows(br.bronze_rows(files, t.stage_lines, ts), entity)
     raw = storage.write(rows, f"{run}/{entity}_raw")
     storage.write(br.load_log_rows(files, ts), f"{run}/load_log_added")
-    storage.write(br.skipped_lines(files, t.stage_lines), f"{run}/skipped")
+    storage.write(br.skipped_lines_after_load(files, t.stage_lines, raw), f"{run}/skipped")
     return raw
 
 
@@ -305,7 +305,7 @@ def ingest_stage_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = storage.write(stage.files_to_load(t.stage_files, t.load_history), f"{run}/files")
     raw = storage.write(br.bronze_rows(files, t.stage_lines, ts), f"{run}/bronze")
     storage.write(br.load_log_rows(files, ts), f"{run}/load_log_added")
-    storage.write(br.skipped_lines(files, t.stage_lines), f"{run}/skipped")
+    storage.write(br.skipped_lines_after_load(files, t.stage_lines, raw), f"{run}/skipped")
     return raw
 
 

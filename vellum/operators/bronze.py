@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.functions.json_text import line_text
 from vellum.sources.stage import CUSTOMERS, ORDERS, entity_documents, scan_lines
 
 BRONZE_COLUMNS = ["entity", "file_id", "file_name", "line_no", "raw_data", "loaded_at"]
@@ -50,6 +51,26 @@ def skipped_lines(files: DataFrame, stage_lines: DataFrame) -> DataFrame:
     )
 
 
+def skipped_lines_after_load(files: DataFrame, stage_lines: DataFrame,
+                             bronze: DataFrame) -> DataFrame:
+    """``skipped_lines`` without parsing again, once the load's raw rows exist.
+
+    Blank lines need no parse (empty after trimming), good lines are the raw
+    rows already written (counted once even when a file feeds both tables),
+    and every other line was malformed.
+    """
+    lines = stage_lines.join(files.select("file_id", "path"), "file_id")
+    per_file = lines.groupBy("file_id", "path").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(line_text(F.col("body")) == "").alias("blank_lines"))
+    good = bronze.groupBy("file_id").agg(F.count_distinct("line_no").alias("_good"))
+    return per_file.join(good, "file_id", "left").select(
+        "file_id", "path",
+        (F.col("_lines") - F.col("blank_lines") - F.coalesce("_good", F.lit(0)))
+        .alias("malformed_lines"),
+        "blank_lines")
+
+
 def documents_of(bronze_entity_rows: DataFrame) -> DataFrame:
     """Raw rows with their parsed ``doc`` variant, objects only."""
     objects = bronze_entity_rows.where(F.col("raw_data").startswith("{"))

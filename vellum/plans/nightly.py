@@ -100,7 +100,7 @@ def nightly_run(stage_files: DataFrame, stage_lines: DataFrame, state: Warehouse
     bronze = step("bronze", br.bronze_rows(files, stage_lines, ts))
     logged = step("load_log_added", br.load_log_rows(files, ts))
     load_log = state.load_history.select(*br.LOAD_LOG_COLUMNS).unionByName(logged)
-    skipped = step("skipped", br.skipped_lines(files, stage_lines))
+    skipped = step("skipped", br.skipped_lines_after_load(files, stage_lines, bronze))
     feeds = step("feeds", bronze.agg(
         F.coalesce(F.max(F.col("entity") == "customers"), F.lit(False)).alias("customers_ready"),
         F.coalesce(F.max(F.col("entity") == "orders"), F.lit(False)).alias("orders_ready")))
