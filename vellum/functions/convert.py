@@ -108,10 +108,13 @@ def to_timestamp(f: Field) -> Column:
 
 
 def to_decimal(f: Field) -> Column:
-    """A JSON number or numeric string as an exact decimal (18 places)."""
-    k = kind_of(f.type_name, f.value)
-    numeric = (k == "number") | ((k == "string") & f.text.rlike(_DECIMAL_NUMBER))
-    return F.when(numeric, f.text.try_cast("decimal(38,18)"))
+    """A JSON number or numeric string as an exact decimal (18 places).
+
+    The field's text decides alone: numbers and numeric strings match the
+    numeric pattern, while booleans, objects and arrays never do, so the
+    variant's type is not needed (and not computed).
+    """
+    return F.when(f.text.rlike(_DECIMAL_NUMBER), f.text.try_cast("decimal(38,18)"))
 
 
 def to_money(f: Field) -> Column:
