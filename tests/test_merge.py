@@ -113,3 +113,11 @@ def test_ignored_corrections(spark):
     got = [(r.line_no, r.item_index, r.fact_lines)
            for r in merge.ignored_corrections(batch, facts).collect()]
     assert got == [(0, 1, 2)]
+
+
+def test_null_safe_upsert_updates_the_null_key(spark):
+    target = spark.createDataFrame([(None, 5.0), (1, 10.0)], "k bigint, v double")
+    source = spark.createDataFrame([(None, 7.0)], "k bigint, v double")
+    got = sorted(map(tuple, merge.upsert(target, source, ["k"], null_safe=True).collect()),
+                 key=str)
+    assert got == sorted([(None, 7.0), (1, 10.0)], key=str)

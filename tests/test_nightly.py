@@ -87,3 +87,12 @@ def test_nightly_daily_sales_is_the_upsert_over_new_facts(spark, small):
     expected = con.sql(sql.load("gold_daily_sales")).fetchall()
     got = rows(jobs.daily_medallion_run(spark, small))
     assert rows_match(got, expected) is None
+
+
+def test_null_safe_gold_keeps_one_null_date_row(spark, small, uninterrupted):
+    t = Tables(spark, small)
+    second = nightly_run(t.stage_files, t.stage_lines, uninterrupted.state,
+                         jobs.NEXT_NIGHT_BATCH_TS, new_run_dir(spark, "test-night-nullsafe"),
+                         null_safe_gold=True)
+    before = uninterrupted.state.daily_sales.where("sales_date is null").count()
+    assert second.state.daily_sales.where("sales_date is null").count() == before

@@ -53,24 +53,28 @@ def insert_only(facts: DataFrame, batch: DataFrame, batch_ts: Column) -> DataFra
     return facts.select(*columns).unionByName(added)
 
 
-def _matched(target: DataFrame, source: DataFrame, keys: list[str]):
+def _matched(target: DataFrame, source: DataFrame, keys: list[str], null_safe: bool = False):
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns],
                       F.lit(True).alias("_in_target"))
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in source.columns],
                       F.lit(True).alias("_in_source"))
     condition = None
     for key in keys:
-        part = F.col(f"t_{key}") == F.col(f"s_{key}")
+        left, right = F.col(f"t_{key}"), F.col(f"s_{key}")
+        part = left.eqNullSafe(right) if null_safe else left == right
         condition = part if condition is None else condition & part
     return t.join(s, condition, "full_outer")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: list[str],
+           null_safe: bool = False) -> DataFrame:
     """Matched target rows take all source columns; unmatched rows of both are kept.
 
     Presence is taken from a marker on each side, never from a nullable key.
+    Keys match with SQL equality, so a NULL key never matches and its source
+    row is added again on every upsert; ``null_safe`` matches NULL with NULL.
     """
-    joined = _matched(target, source, keys)
+    joined = _matched(target, source, keys, null_safe)
     from_source = F.col("_in_source").isNotNull()
     return joined.select(*[
         F.when(from_source, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c)

@@ -82,11 +82,15 @@ def order_batch(bronze: DataFrame) -> DataFrame:
 
 def nightly_run(stage_files: DataFrame, stage_lines: DataFrame, state: WarehouseState,
                 batch_ts: str, run_dir: str, clean_dimension: bool = False,
-                after_step: Callable[[str], None] | None = None) -> RunResult:
+                after_step: Callable[[str], None] | None = None,
+                null_safe_gold: bool = False) -> RunResult:
     """Run the nightly load into ``run_dir`` and return the new tables.
 
-    ``after_step`` is called with each step's name once its output is
-    written (used to stop a run part way in recovery tests).
+    ``clean_dimension`` applies the clean type 2 rules instead of the literal
+    ones; ``null_safe_gold`` lets the NULL-date daily sales row be updated
+    instead of added again on every run. ``after_step`` is called with each
+    step's name once its output is written (used to stop a run part way in
+    recovery tests).
     """
     ts = ts_literal(batch_ts)
     done = after_step or (lambda _name: None)
@@ -117,7 +121,7 @@ def nightly_run(stage_files: DataFrame, stage_lines: DataFrame, state: Warehouse
 
     daily = step("daily_sales", merge.upsert(
         state.daily_sales.select(*marts.DAILY_SALES_COLUMNS), marts.daily_sales(facts),
-        ["sales_date"]))
+        ["sales_date"], null_safe=null_safe_gold))
     failures: list[str] = []
     summary_target = state.customer_summary.select(*marts.SUMMARY_COLUMNS)
     source = marts.customer_summary(facts, dimension).persist()
