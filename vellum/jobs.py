@@ -84,103 +84,124 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_sales_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per day and current city of the customer."""
     t = Tables(spark, tables_dir)
     return marts.daily_sales_by_city(t.order_facts, t.customer_versions)
 
 
 def sales_by_city_as_of_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per city of the customer version valid when each order was placed."""
     t = Tables(spark, tables_dir)
     return marts.sales_by_city_as_of_order(t.order_facts, t.customer_versions)
 
 
 def daily_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days where the stored daily sales disagree with totals recomputed from the facts."""
     t = Tables(spark, tables_dir)
     return reconcile.daily_revenue(t.daily_sales_prior, marts.daily_sales(t.order_facts))
 
 
 def item_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, orders, units and revenue per day and exact item name."""
     return marts.item_daily_sales(Tables(spark, tables_dir).order_facts)
 
 
 def customers_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension as it stood at ``DIMENSION_AS_OF``."""
     return scd2.as_of(Tables(spark, tables_dir).customer_versions, ts_literal(DIMENSION_AS_OF))
 
 
 def customer_summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose stored summary disagrees with totals recomputed from the facts."""
     t = Tables(spark, tables_dir)
     source = marts.customer_summary(t.order_facts, t.customer_versions)
     return reconcile.customer_summary(t.customer_summary_prior, source)
 
 
 def orders_of_unknown_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact lines whose customer has no current row: in daily sales, not in the summary."""
     t = Tables(spark, tables_dir)
     return marts.orders_of_unknown_customers(t.order_facts, t.customer_versions)
 
 
 def customers_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current customers with no fact line, who are absent from the summary."""
     t = Tables(spark, tables_dir)
     return marts.customers_without_orders(t.order_facts, t.customer_versions)
 
 
 def approx_daily_distinct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily order counts estimated with a sketch, with exact revenue."""
     return sketches.approx_daily_distinct_orders(Tables(spark, tables_dir).order_facts)
 
 
 def approx_daily_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily distinct ordering customers estimated with a sketch."""
     return sketches.approx_daily_active_customers(Tables(spark, tables_dir).order_facts)
 
 
 # ---------------------------------------------------------------- load log and stage
 
 def rewritten_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged files loaded before under the same path but another size or time."""
     t = Tables(spark, tables_dir)
     return audit.rewritten_files(t.stage_files, t.load_history)
 
 
 def repeated_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File versions the load log shows loaded more than once (duplicated raw rows)."""
     return audit.repeated_loads(Tables(spark, tables_dir).load_history)
 
 
 def file_pattern_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which load (customers, orders, both, neither) takes each staged file."""
     return audit.routing_report(Tables(spark, tables_dir).stage_files)
 
 
 def files_to_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routed staged files the next load must read."""
     t = Tables(spark, tables_dir)
     return stage.files_to_load(t.stage_files, t.load_history)
 
 
 def json_document_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-blank staged line: whether it is one well-formed JSON document."""
     return stage.json_document_scan(Tables(spark, tables_dir).stage_lines)
 
 
 def malformed_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good, malformed and blank line counts for every staged file."""
     t = Tables(spark, tables_dir)
     return stage.malformed_line_report(t.stage_files, t.stage_lines)
 
 
 def unknown_document_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level fields the typed projections do not read, for schema drift review."""
     t = Tables(spark, tables_dir)
     docs = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines))
     return audit.unknown_fields(docs)
 
 
 def repeated_bronze_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document texts delivered more than once per entity."""
     t = Tables(spark, tables_dir)
     return audit.repeated_documents(stage.routed_documents(t.stage_files, t.stage_lines))
 
 
 def feed_has_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each feed has documents not yet loaded (the nightly run's probe)."""
     t = Tables(spark, tables_dir)
     return stage.feed_has_data(t.stage_files, t.stage_lines, t.load_history)
 
 
 def pending_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows that arrived after the change-feed consumer's last offset."""
     t = Tables(spark, tables_dir)
     return stage.pending_feed_rows(t.stage_files, t.stage_lines, ts_literal(FEED_OFFSET))
 
 
 def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery day: order documents that arrived late or dated in the future."""
     t = Tables(spark, tables_dir)
     docs = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines))
     orders = docs.where(F.col("entity") == stage.ORDERS)
@@ -190,14 +211,17 @@ def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks and audits
 
 def dq_no_null_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness check on the dimension's customer ids."""
     return quality.no_null_customer_ids(Tables(spark, tables_dir).customer_versions)
 
 
 def dq_no_duplicate_active(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uniqueness check: at most one current row per customer."""
     return quality.no_duplicate_active(Tables(spark, tables_dir).customer_versions)
 
 
 def dq_no_negative_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity check: no fact line with a negative cost."""
     return quality.no_negative_revenue(Tables(spark, tables_dir).order_facts)
 
 
@@ -209,28 +233,34 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids holding several current rows, the detail behind the uniqueness check."""
     return audit.duplicate_current_customers(Tables(spark, tables_dir).customer_versions)
 
 
 def repeated_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(order_id, item_name) pairs on several fact lines."""
     return audit.repeated_fact_keys(Tables(spark, tables_dir).order_facts)
 
 
 def scd2_interval_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose history has wrong current counts, overlaps, gaps or contradictions."""
     return scd2.interval_audit(Tables(spark, tables_dir).customer_versions)
 
 
 def customer_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which attributes change between consecutive versions of each customer."""
     return scd2.attribute_changes(Tables(spark, tables_dir).customer_versions)
 
 
 def current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every customer."""
     return scd2.current_customers(Tables(spark, tables_dir).customer_versions)
 
 
 # ---------------------------------------------------------------- parsing
 
 def parse_customer_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed customer columns of every customer document in the stage."""
     t = Tables(spark, tables_dir)
     docs = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines))
     customers = docs.where(F.col("entity") == stage.CUSTOMERS)
@@ -238,6 +268,7 @@ def parse_customer_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed order lines of every order document in the stage."""
     t = Tables(spark, tables_dir)
     docs = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines))
     return parse.parse_order_lines(docs.where(F.col("entity") == stage.ORDERS),
@@ -290,10 +321,12 @@ def _bronze_load(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame
 
 
 def bronze_load_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load new customer files into the raw customer table; returns the rows written."""
     return _bronze_load(spark, tables_dir, stage.CUSTOMERS)
 
 
 def bronze_load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load new order files into the raw order table; returns the rows written."""
     return _bronze_load(spark, tables_dir, stage.ORDERS)
 
 
@@ -310,17 +343,20 @@ def ingest_stage_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def changed_current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rows the night's customer documents change in city or email."""
     t = Tables(spark, tables_dir)
     return scd2.changed_current(t.customer_versions, _customer_batch(t))
 
 
 def scd2_close_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension with the changed current rows closed at the batch time."""
     t = Tables(spark, tables_dir)
     return scd2.close_changed(t.customer_versions, _customer_batch(t),
                               ts_literal(NIGHTLY_BATCH_TS))
 
 
 def scd2_insert_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension plus every new customer document as an open version."""
     t = Tables(spark, tables_dir)
     return scd2.insert_versions(t.customer_versions, _customer_batch(t),
                                 ts_literal(NIGHTLY_BATCH_TS))
@@ -351,11 +387,13 @@ def scd2_apply_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The night's order lines whose (order_id, item_name) no fact has."""
     t = Tables(spark, tables_dir)
     return merge.new_order_lines(storage.checkpoint(_order_batch(t)), t.order_facts)
 
 
 def ignored_order_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-sent order lines that differ from the facts but which the insert-only merge ignores."""
     t = Tables(spark, tables_dir)
     return merge.ignored_corrections(storage.checkpoint(_order_batch(t)), t.order_facts)
 
@@ -372,6 +410,7 @@ def silver_orders_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily sales upserted with totals of all facts, written."""
     t = Tables(spark, tables_dir)
     gold = merge.upsert(t.daily_sales_prior.select(*marts.DAILY_SALES_COLUMNS),
                         marts.daily_sales(t.order_facts), ["sales_date"])
@@ -412,6 +451,7 @@ def gold_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the nightly run
 
 def initial_state(t: Tables) -> WarehouseState:
+    """The tables a run starts from, as given in the folder."""
     return WarehouseState(load_history=t.load_history, dimension=t.customer_versions,
                           facts=t.order_facts, daily_sales=t.daily_sales_prior,
                           customer_summary=t.customer_summary_prior)
@@ -494,10 +534,12 @@ def _written_documents(spark: SparkSession, docs: DataFrame, label: str, key: st
 
 
 def export_order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts assembled into one order document per order, written as JSON Lines."""
     docs = export.order_documents(Tables(spark, tables_dir).order_facts)
     return _written_documents(spark, docs, "export_orders", "order_id")
 
 
 def export_customer_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's current version as a document, written as JSON Lines."""
     docs = export.customer_documents(Tables(spark, tables_dir).customer_versions)
     return _written_documents(spark, docs, "export_customers", "customer_id")
