@@ -20,6 +20,7 @@ def to_micros(amount: Column) -> Column:
 
 
 def from_micros(micros: Column) -> Column:
+    """Micro-units back to a money amount as double."""
     return (micros.cast("decimal(38,0)") / MICROS_PER_UNIT).cast("double")
 
 

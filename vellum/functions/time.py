@@ -15,6 +15,7 @@ def ts_literal(value: datetime | str) -> Column:
 
 
 def date_literal(value: date | str) -> Column:
+    """A DATE literal. Strings are 'yyyy-MM-dd'."""
     text = value.isoformat() if isinstance(value, date) else value
     return F.lit(text).cast("date")
 

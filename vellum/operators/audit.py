@@ -96,4 +96,5 @@ def repeated_fact_keys(facts: DataFrame) -> DataFrame:
 
 
 def routing_report(stage_files: DataFrame) -> DataFrame:
+    """Every staged file with the loads its path routes it to."""
     return route_files(stage_files).select("file_id", "path", "to_customers", "to_orders")

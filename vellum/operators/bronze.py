@@ -26,6 +26,7 @@ def bronze_rows(files: DataFrame, stage_lines: DataFrame, batch_ts: Column) -> D
 
 
 def entity_rows(bronze: DataFrame, entity: str) -> DataFrame:
+    """The raw rows of one entity, without the entity column."""
     return bronze.where(F.col("entity") == entity).drop("entity")
 
 

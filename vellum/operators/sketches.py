@@ -18,6 +18,7 @@ LG_NOMINAL_ENTRIES = 14
 
 
 def approx_distinct(column: Column) -> Column:
+    """Estimated distinct count of ``column`` from a theta sketch."""
     return F.theta_sketch_estimate(F.theta_sketch_agg(column, LG_NOMINAL_ENTRIES))
 
 

@@ -48,6 +48,7 @@ def delivered_documents(stage_files: DataFrame, stage_lines: DataFrame,
 
 def delivered_customers(stage_files: DataFrame, stage_lines: DataFrame,
                         first_day: date) -> DataFrame:
+    """Typed customer documents with their delivery day and batch time."""
     docs = delivered_documents(stage_files, stage_lines, first_day)
     return parse_customers(docs.where(F.col("entity") == CUSTOMERS),
                            ["file_id", "path", "line_no", "delivery_date", "batch_ts"])
@@ -55,6 +56,7 @@ def delivered_customers(stage_files: DataFrame, stage_lines: DataFrame,
 
 def delivered_order_lines(stage_files: DataFrame, stage_lines: DataFrame,
                           first_day: date) -> DataFrame:
+    """Typed order lines with their delivery day and batch time."""
     docs = delivered_documents(stage_files, stage_lines, first_day)
     return parse_order_lines(docs.where(F.col("entity") == ORDERS),
                              ["file_id", "line_no", "delivery_date", "batch_ts"])
@@ -77,6 +79,7 @@ def inserted_lines(base_facts: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def facts_after_deliveries(base_facts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The fact table after every delivery's insert-only merge."""
     columns = ["order_id", "customer_id", "item_name", "price", "qty", "total_item_cost",
                "order_date"]
     added = inserted_lines(base_facts, lines).select(*columns,

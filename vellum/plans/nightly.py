@@ -56,6 +56,8 @@ class WarehouseState:
 
 @dataclass
 class RunResult:
+    """What a nightly run wrote, and the failures it collected."""
+
     state: WarehouseState
     bronze: DataFrame
     feeds: DataFrame
@@ -64,6 +66,7 @@ class RunResult:
     failures: list[str] = field(default_factory=list)
 
     def raise_for_failures(self) -> None:
+        """Raise ``RunFailed`` naming every failure, if any."""
         if self.failures:
             raise RunFailed("; ".join(self.failures))
 

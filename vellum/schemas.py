@@ -68,4 +68,5 @@ def conform(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -
 
 
 def empty(spark, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame with ``schema``."""
     return spark.createDataFrame([], schema)

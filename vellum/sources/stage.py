@@ -29,6 +29,7 @@ FILE_KEY = ["path", "size_bytes", "modified_at"]
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
+    """Whether the whole of ``text`` matches ``pattern`` (not just a part)."""
     return text.rlike(r"\A(?:" + pattern + r")\z")
 
 

@@ -21,6 +21,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system it names."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 

@@ -113,21 +113,26 @@ class StreamingWarehouse:
         return base.unionByName(self.spark.read.schema(base.schema).parquet(*paths))
 
     def dimension(self, before: int | None = None) -> DataFrame:
+        """The dimension after the last finished batch (before ``before``)."""
         return self._latest(DIMENSION, self.base.dimension.select(*scd2.DIMENSION_COLUMNS),
                             before)
 
     def facts(self, before: int | None = None) -> DataFrame:
+        """The fact table after the last finished batch (before ``before``)."""
         return self._appended(FACTS_ADDED, self.base.facts.select(*marts.FACT_COLUMNS), before)
 
     def daily_sales(self, before: int | None = None) -> DataFrame:
+        """Daily sales after the last finished batch (before ``before``)."""
         return self._latest(DAILY_SALES,
                             self.base.daily_sales.select(*marts.DAILY_SALES_COLUMNS), before)
 
     def customer_summary(self, before: int | None = None) -> DataFrame:
+        """The customer summary after the last finished batch (before ``before``)."""
         return self._latest(CUSTOMER_SUMMARY,
                             self.base.customer_summary.select(*marts.SUMMARY_COLUMNS), before)
 
     def bronze(self) -> DataFrame:
+        """Every raw row the stream has written."""
         empty = schemas.empty(self.spark, schemas.BRONZE)
         return self._appended(BRONZE, empty, None)
 
