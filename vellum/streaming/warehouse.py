@@ -13,9 +13,9 @@ operators as the nightly batch run:
 * order lines merged insert-only into the facts;
 * both summaries upserted from all facts as they stand after the batch (no
   watermark: a late order corrects its own past day); after the first batch,
-  daily sales recompute only the days the batch added lines to, and a stored
-  customer that two recomputed rows match keeps its row (the batch report
-  names it);
+  daily sales recompute only the days the batch added lines to and the
+  customer summary only the customers it touched; a stored customer that two
+  recomputed rows match keeps its row (the batch report names it);
 * the three data-quality checks reported.
 
 Every output of micro-batch ``n`` goes to ``<state>/<table>/batch=<n>``,
@@ -174,6 +174,23 @@ class StreamingWarehouse:
         touched = dated.join(days, F.to_date(dated.order_date) == days._day, "left_semi")
         return touched.unionByName(facts.where(F.col("order_date").isNull()))
 
+    def _changed_customers(self, facts: DataFrame, dimension: DataFrame, added: DataFrame,
+                           customers: DataFrame, batch_id: int):
+        """Facts and dimension rows of the customers whose summary a batch can change.
+
+        The first batch recomputes every customer. Afterwards a customer's
+        recomputed row changes only when the batch adds fact lines for it or
+        brings a document for it (only those keys change in the dimension),
+        so only those customers are recomputed and upserted.
+        """
+        if not self._batches(CUSTOMER_SUMMARY, batch_id):
+            return facts, dimension
+        touched = broadcast_if_small(
+            added.select("customer_id").unionByName(customers.select("customer_id"))
+            .where(F.col("customer_id").isNotNull()).distinct())
+        return (facts.join(touched, "customer_id", "left_semi"),
+                dimension.join(touched, "customer_id", "left_semi"))
+
     # ------------------------------------------------------------ one micro-batch
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -195,14 +212,13 @@ class StreamingWarehouse:
                                       "line_no", "raw_data", ts.alias("loaded_at")),
                           self._folder(BRONZE, batch_id))
         objects = object_documents(docs)
-        dimension = None
+        dimension = customers = None
         if DIMENSION in self.outputs:
             customers = parse_customers(objects.where(F.col("entity") == CUSTOMERS),
                                         ["file_id", "path", "line_no"]).persist()
             dimension = storage.write(
                 scd2.apply_literal(self.dimension(before=batch_id), customers, ts),
                 self._folder(DIMENSION, batch_id))
-            customers.unpersist()
         facts = None
         if FACTS_ADDED in self.outputs:
             previous_facts = self.facts(before=batch_id)
@@ -220,7 +236,9 @@ class StreamingWarehouse:
                                        ["sales_date"]),
                           self._folder(DAILY_SALES, batch_id))
         if CUSTOMER_SUMMARY in self.outputs:
-            source = marts.customer_summary(facts, dimension).persist()
+            source = marts.customer_summary(
+                *self._changed_customers(facts, dimension, written, customers, batch_id)
+            ).persist()
             summary, conflicts = merge.upsert_skipping_conflicts(
                 self.customer_summary(before=batch_id), source, "customer_id")
             storage.write(summary, self._folder(CUSTOMER_SUMMARY, batch_id))
@@ -234,6 +252,8 @@ class StreamingWarehouse:
             failed = quality.failed_checks(report)
             if failed:
                 notes.append("checks failed: " + ", ".join(failed))
+        if customers is not None:
+            customers.unpersist()
         if BRONZE in self.outputs or notes:
             counts = scan_lines(batch.select("file_id", "line_no", "body")).agg(
                 F.count_if(F.col("status") == "bad").alias("malformed_lines"),
