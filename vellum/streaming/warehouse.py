@@ -191,6 +191,32 @@ class StreamingWarehouse:
         return (facts.join(touched, "customer_id", "left_semi"),
                 dimension.join(touched, "customer_id", "left_semi"))
 
+    def _check_report(self, dimension: DataFrame, facts: DataFrame, added: DataFrame,
+                      customers: DataFrame, batch_id: int) -> DataFrame:
+        """The three checks after a batch, without rescanning the facts.
+
+        The first batch evaluates every check. Afterwards two counts only
+        grow: the dimension gains exactly one row per NULL-id document, and
+        facts are append-only, so NULL ids and negative costs are the previous
+        report's counts plus the batch's. Duplicated current rows can appear
+        or disappear, so that check is evaluated on the new dimension.
+        """
+        previous = self._batches(CHECKS, batch_id)
+        if not previous:
+            return quality.check_report(dimension, facts)
+        before = {r.check_name: r.violations for r in storage.read(
+            self.spark, self._folder(CHECKS, previous[-1]), _checks_schema()).collect()}
+        nulls = before[quality.NO_NULL_CUSTOMER_IDS] + customers.where(
+            F.col("customer_id").isNull()).count()
+        negative = before[quality.NO_NEGATIVE_REVENUE] + added.where(
+            F.col("total_item_cost") < 0).count()
+        counted = self.spark.createDataFrame(
+            [(quality.NO_NULL_CUSTOMER_IDS, nulls, nulls == 0),
+             (quality.NO_NEGATIVE_REVENUE, negative, negative == 0)], _checks_schema())
+        duplicates = quality.no_duplicate_active(dimension).select(
+            F.lit(quality.NO_DUPLICATE_ACTIVE).alias("check_name"), "violations", "passed")
+        return counted.unionByName(duplicates)
+
     # ------------------------------------------------------------ one micro-batch
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -247,8 +273,9 @@ class StreamingWarehouse:
             if skipped:
                 notes.append(f"customer summary kept for customers matched twice: {skipped}")
         if CHECKS in self.outputs:
-            report = storage.write(quality.check_report(dimension, facts),
-                                   self._folder(CHECKS, batch_id))
+            report = storage.write(
+                self._check_report(dimension, facts, written, customers, batch_id),
+                self._folder(CHECKS, batch_id))
             failed = quality.failed_checks(report)
             if failed:
                 notes.append("checks failed: " + ", ".join(failed))
