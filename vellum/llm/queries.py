@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import mixing, packing, secrets, simhash, substring_dedup, token_counts
+from vellum.llm import (mixing, nearest, packing, quality, secrets, simhash, substring_dedup, token_counts,
+                        url_filter)
 from vellum.llm.text import word_count
 
+SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
+              "net/es/": "block", "net/fr/": "block"}
+
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
@@ -56,3 +60,30 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
     return simhash.near_duplicates(read(spark, tables_dir, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host, path and verdict, by site rules and else by its host's reputation.
+
+    A page's path ends in the number of the document extracted from it, whose
+    quality label tells how the page turned out.
+    """
+    pages = read(spark, tables_dir, "pages").select("page_id", "url")
+    number = F.regexp_extract(url_filter.url_parts(F.col("url"))[1], r"/(\d{1,18})(?:\.html)?/?$", 1)
+    labels = read(spark, tables_dir, "labels").where("doc_id is not null").groupBy("doc_id").agg(
+        (1 - F.min("quality")).alias("outcome"))
+    pages = (pages.withColumn("document", number.try_cast("long"))
+             .join(labels.withColumnRenamed("doc_id", "document"), "document", "left"))
+    return url_filter.judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = read(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest.search(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts and whether the quality rules keep it."""
+    return quality.apply_rules(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")).select(
+        "doc_id", *quality.COUNTS, "base_failed", "kept", "quality_score")

@@ -82,3 +82,24 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
 
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
+
+
+def add_columns(df: DataFrame, function: Callable[[list[bytes | None]], dict], schema: str) -> DataFrame:
+    """All rows and columns of ``df``, and columns worked out from ``text``.
+
+    ``function`` takes the texts of a slice as UTF-8 and returns one value per
+    text for each column of ``schema``. Columns of the same name are replaced.
+    """
+    added = StructType.fromDDL(schema)
+    kept = df.drop(*added.names)
+    arrow = to_arrow_schema(added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch) if batch.num_rows else ():
+                new = function(part["text"].cast(pa.binary()).to_pylist())
+                columns = [pa.array(new[field.name], field.type) for field in arrow]
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *arrow.names])
+
+    ship_package(df.sparkSession)
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, *added.fields]))
