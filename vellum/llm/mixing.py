@@ -26,7 +26,7 @@ def capped_targets(sizes: list[int], weights: list[float], max_repeats: float) -
 
     What a capped source cannot take is shared again among the others.
     """
-    caps = [max_repeats * size for size in sizes]
+    caps = [float(max_repeats * size) for size in sizes]
     targets, open_, left = [0.0] * len(sizes), set(range(len(sizes))), float(sum(sizes))
     while open_:
         unit = left / sum(weights[i] for i in open_)

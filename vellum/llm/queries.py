@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import (mixing, nearest, packing, quality, secrets, simhash, substring_dedup, token_counts,
-                        url_filter)
+from vellum.llm import (language_model, mixing, nearest, packing, quality, secrets, simhash, substring_dedup,
+                        token_counts, url_filter)
 from vellum.llm.text import word_count
 
 SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -87,3 +87,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's counts and whether the quality rules keep it."""
     return quality.apply_rules(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")).select(
         "doc_id", *quality.COUNTS, "base_failed", "kept", "quality_score")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability, learning from six sevenths of the documents."""
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text", "lang", (part == 2).alias("held_out"))
+    return language_model.score_texts(documents)

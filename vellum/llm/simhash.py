@@ -111,14 +111,15 @@ def spanning_links(prints: np.ndarray, distance: int) -> tuple[list, list]:
 
 
 def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (as a signed long) of every document."""
+    """``doc_id``, ``text_key`` (a hash of the text) and ``fingerprint`` (as a signed long) of every document."""
 
     def compute(batch):
         prints = np.array([fingerprint(text.as_py(), shingle) for text in batch["text"]], np.uint64)
-        return {"doc_id": batch["doc_id"], "fingerprint": prints.view(np.int64)}
+        return {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "fingerprint": prints.view(np.int64)}
 
-    return map_batches(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")),
-                       compute, "doc_id long, fingerprint long")
+    return map_batches(documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
+                                        F.col("text").cast("binary").alias("text")),
+                       compute, "doc_id long, text_key long, fingerprint long")
 
 
 def links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -154,19 +155,31 @@ def links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
+    """``doc_id``, ``fingerprint``, ``component_id``, ``text_key`` and ``first`` of every document.
 
     Documents link if their fingerprints differ in at most ``distance`` bits;
     ``component_id`` is the smallest id that links lead to. Texts shorter than
     a shingle are hashed whole; null and empty texts have fingerprint 0 and
     link like any other. Rows with null ids get the smallest other id of their
-    component, or null. Repeated rows are kept. Other columns are not read.
+    component, or null. Repeated rows are kept. ``first`` marks the document
+    with the smallest id of each component (of equal ids the one with the
+    smallest ``text_key``, and all its copies). Other columns are not read.
     """
     prints = checkpoint(fingerprints(documents, shingle))
     roots = connected_components(links(prints, distance))
-    values = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    values = prints.groupBy("fingerprint").agg(F.min(order).alias("lowest"))
     rooted = (values.join(roots, values["fingerprint"] == roots["node"], "left")
               .select("fingerprint", "lowest", F.coalesce("component", "fingerprint").alias("root")))
-    named = rooted.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    return (prints.join(rooted.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    named = rooted.groupBy("root").agg(F.min("lowest").alias("lowest"))
+    return (prints.join(rooted.drop("lowest").join(named, "root").select("fingerprint", "lowest"), "fingerprint")
+            .select("doc_id", "fingerprint", F.col("lowest.doc_id").alias("component_id"), "text_key",
+                    (order == F.col("lowest")).alias("first")))
+
+
+def without_near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = MAX_DISTANCE) -> DataFrame:
+    """The rows of ``documents`` that are first in their component, each once."""
+    first = (near_duplicates(documents, shingle, distance).where("first")
+             .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    return documents.join(first, same).dropDuplicates(["_id", "_key"]).select(documents.columns)

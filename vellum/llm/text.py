@@ -54,8 +54,8 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context.applicationId)
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text each."""
+def slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``slice_bytes`` of text each."""
     if "text" not in batch.schema.names:
         yield batch
         return
@@ -63,21 +63,22 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     start = 0
     while start < batch.num_rows:
         before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+        end = max(start + 1, int(np.searchsorted(sizes, before + slice_bytes, "right")))
         yield batch.slice(start, end - start)
         start = end
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str,
+                slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Apply ``function`` to the rows in slices; it returns the output columns by name.
 
-    A slice holds about ``SLICE_BYTES`` of the column ``text``, or one longer text.
+    A slice holds about ``slice_bytes`` of the column ``text``, or one longer text.
     """
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch) if batch.num_rows else ():
+            for part in slices(batch, slice_bytes) if batch.num_rows else ():
                 yield pa.RecordBatch.from_pydict(function(part), arrow)
 
     ship_package(df.sparkSession)
