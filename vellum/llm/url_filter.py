@@ -15,6 +15,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.storage import checkpoint
+
 LEVELS = ("suffix", "domain", "host")
 
 
@@ -51,9 +53,9 @@ def host_reputation(pages: DataFrame, bound_errors: float = 2.0) -> DataFrame:
     host before anything is joined.
     """
     name = F.regexp_replace(F.regexp_replace("host", r"^.*@", ""), r":\d*$", "")
-    hosts = (pages.where("outcome is not null").groupBy("host")
-             .agg(F.count("*").alias("n"), F.sum("outcome").alias("bad"))
-             .withColumns({"domain": F.substring_index(name, ".", -2), "suffix": F.substring_index(name, ".", -1)}))
+    hosts = checkpoint(pages.where("outcome is not null").groupBy("host")
+                       .agg(F.count("*").alias("n"), F.sum("outcome").alias("bad"))
+                       .withColumns({"domain": F.substring_index(name, ".", -2), "suffix": F.substring_index(name, ".", -1)}))
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     known = hosts.withColumn("share", F.lit(((total.bad or 0) + 1) / ((total.n or 0) + 2)))
     for level in LEVELS:
