@@ -3,8 +3,8 @@
 Vectors are put into lists around centroids, and a query scans the lists
 nearest to it. Within a list, vectors are rotated at random, so that any block
 of columns is a fair sample of the whole distance. Column by column block, a
-test on the partial distance decides whether a candidate can still beat the
-query's worst result so far; if not, it is abandoned.
+test on the partial distance decides whether a candidate can still be among the
+results; if not, it is abandoned. The distance to beat comes from a sample.
 
 Inner products become distances by one more dimension that brings every vector
 to the length of the longest.
@@ -21,8 +21,8 @@ from vellum.llm.text import map_batches, ship_package
 from vellum.storage import checkpoint
 
 SAMPLE_ROWS = 20_000
-MOST_LISTS = 4096
-BLOCK_ROWS = 1000
+MOST_LISTS = 256
+BLOCK_ROWS = 2000
 BLOCK_QUERIES = 1000
 COLUMNS = 16
 
@@ -32,7 +32,7 @@ def k_means(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     sample = np.unique(sample, axis=0)
     random = np.random.default_rng(7)
     centers = sample[random.permutation(len(sample))[:count]]
-    for _ in range(rounds):
+    for _ in range(rounds if len(sample) else 0):
         nearest = (sample @ centers.T - (centers ** 2).sum(1) / 2).argmax(1)
         sums = np.zeros_like(centers)
         np.add.at(sums, nearest, sample)
@@ -47,28 +47,32 @@ def lengthen(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.concatenate([vectors, rest[:, None]], 1)
 
 
-def scan(query: np.ndarray, rotated: np.ndarray, k: int, doubt: float) -> np.ndarray:
-    """Positions of rows that may be among the ``k`` nearest to ``query``.
+def distance_to_beat(queries: np.ndarray, sample: np.ndarray, longest: float, k: int) -> np.ndarray:
+    """Squared distance of each query's ``k``-th nearest row of the sample, which its results can only improve."""
+    if len(sample) < k:
+        return np.full(len(queries), np.inf)
+    found = [np.partition(-(rows @ sample.T), k - 1, axis=1)[:, k - 1]
+             for rows in np.array_split(queries, len(queries) // 256 + 1)]
+    return (queries ** 2).sum(1) + longest ** 2 + 2 * np.concatenate(found)
 
-    The first rows set the distance to beat. Of the others, a row is abandoned
-    once its partial distance, scaled up to all columns, exceeds that by a
-    factor of ``1 + doubt / sqrt(columns seen)``.
+
+def scan(query: np.ndarray, rotated: np.ndarray, limit: float, doubt: float) -> np.ndarray:
+    """Positions of the rows within squared distance ``limit`` of ``query``.
+
+    A row is abandoned once its partial distance, scaled up to all columns,
+    exceeds the limit by a factor of ``(1 + doubt / sqrt(columns seen)) ** 2``.
     """
-    first = ((rotated[:4 * k] - query) ** 2).sum(1)
-    if len(rotated) <= 4 * k:
-        return np.arange(len(rotated))
-    worst = np.partition(first, k - 1)[k - 1]
-    left, partial, size = np.arange(4 * k, len(rotated)), np.zeros(len(rotated) - 4 * k), len(query)
+    left, partial, size = np.arange(len(rotated)), np.zeros(len(rotated)), len(query)
     for start in range(0, size, COLUMNS):
         end = min(start + COLUMNS, size)
         partial = partial + ((rotated[left, start:end] - query[start:end]) ** 2).sum(1)
-        limit = worst * (1 + doubt / np.sqrt(end)) ** 2 if end < size else worst * (1 + 1e-9)
-        passed = partial * size / end <= limit + 1e-12
+        margin = (1 + doubt / np.sqrt(end)) ** 2 if end < size else 1 + 1e-9
+        passed = partial * size / end <= limit * margin + 1e-9
         left, partial = left[passed], partial[passed]
-    return np.concatenate((np.flatnonzero(first <= worst * (1 + 1e-9) + 1e-12), left))
+    return left
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 24, doubt: float = 2.1,
+def search(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.65, doubt: float = 2.1,
            id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
 
@@ -76,8 +80,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 24
     nor are rows with its id; ties go to the smaller id. Null and zero vectors,
     vectors with null or non-finite components and vectors of another than the
     most common number of components take no part, nor do rows without an id.
-    A query scans at least ``probes`` lists, and more until they hold enough
-    vectors, so it finds ``k`` whenever there are as many. Centroids are fitted
+    A query scans the nearest ``share`` of all lists, and more until they hold
+    enough vectors, so it finds ``k`` whenever there are as many. The default
+    suits vectors without clear clusters; clustered ones need far less. Centroids are fitted
     to at most ``SAMPLE_ROWS`` vectors chosen by a hash; every vector is in a
     list. Lists and their queries are split into blocks, so no task grows with
     a crowded list. Scores are exact, in double precision.
@@ -97,8 +102,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 24
     stats = usable.agg(F.count("*").alias("rows"), F.max(norm).alias("longest")).first()
     longest = stats.longest or 1.0
     sample = [row.vector for row in usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()]
-    lists = max(1, min(MOST_LISTS, int(stats.rows ** 0.5)))
-    centers = k_means(lengthen(np.array(sample, float).reshape(-1, dims), longest), lists)
+    lists = max(1, min(MOST_LISTS, int(stats.rows ** 0.5 / 2)))
+    sample = np.array(sample, float).reshape(-1, dims)
+    centers = k_means(lengthen(sample, longest), lists)
     rotation = np.linalg.qr(np.random.default_rng(11).normal(size=(dims + 1, dims + 1)))[0]
 
     def matrix(column) -> np.ndarray:
@@ -120,12 +126,15 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 24
         rows = matrix(batch["vector"])
         order = np.argsort(-nearness(np.concatenate([rows, np.zeros((len(rows), 1))], 1)), axis=1)
         before = np.cumsum(sizes[order], axis=1) - sizes[order]
-        wanted = (np.arange(order.shape[1]) < probes) | (before <= k)
+        wanted = (np.arange(order.shape[1]) < share * order.shape[1]) | (before <= k)
         row, place = np.nonzero(wanted & (sizes[order] > 0))
-        return {"list": order[row, place], "vec_id": batch["vec_id"].take(row), "vector": batch["vector"].take(row)}
+        limit = distance_to_beat(rows, sample, longest, 2 * k + 1)[row]
+        limit[before[row, place] <= k] = np.inf  # the nearest lists alone give k results
+        return {"list": order[row, place], "vec_id": batch["vec_id"].take(row), "vector": batch["vector"].take(row),
+                "limit": limit}
 
     asked = asked.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    probing = checkpoint(map_batches(asked, choose, "list int, vec_id long, vector array<double>"))
+    probing = checkpoint(map_batches(asked, choose, "list int, vec_id long, vector array<double>, limit double"))
     blocks = listed.groupBy("list").agg((F.floor(F.count("*") / BLOCK_ROWS) + 1).alias("row_blocks")).join(
         probing.groupBy("list").agg((F.floor(F.count("*") / BLOCK_QUERIES) + 1).alias("query_blocks")), "list")
     blocks = F.broadcast(checkpoint(blocks))  # at most MOST_LISTS rows
@@ -141,9 +150,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 24
         if len(rows) and len(wanted):
             ids, originals = rows["vec_id"].to_numpy(), np.stack(rows["vector"])
             rotated = lengthen(originals, longest) @ rotation
-            for query_id, query in zip(wanted["vec_id"], wanted["vector"]):
-                # One more than k, since the query itself may be among them.
-                near = scan(np.append(query, 0.0) @ rotation, rotated, k + 1, doubt)
+            turned = np.stack(wanted["vector"]) @ rotation[:dims]
+            for query_id, query, row, limit in zip(wanted["vec_id"], wanted["vector"], turned, wanted["limit"]):
+                near = scan(row, rotated, limit, doubt)
                 near = near[ids[near] != query_id]
                 scores = (originals[near] * query).sum(1)
                 best = np.lexsort((ids[near], -scores))[:k]
