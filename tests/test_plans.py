@@ -3,6 +3,10 @@
 import pytest
 
 from vellum import jobs
+from vellum.functions.time import ts_literal
+from vellum.operators.bronze import bronze_rows
+from vellum.sources.stage import files_to_load
+from vellum.sources.tables import Tables
 
 PLANNED = ["daily_sales", "customer_summary", "facts_with_current_customer",
            "sales_by_city_as_of_order", "daily_sales_by_city", "json_document_scan",
@@ -32,3 +36,15 @@ def test_daily_sales_reads_only_needed_columns(spark, small):
 def test_as_of_filter_is_pushed_to_the_scan(spark, small):
     plan = plan_of(jobs.customers_as_of(spark, small))
     assert "PushedFilters: [IsNotNull(start_date), LessThanOrEqual(start_date" in plan
+
+
+@pytest.mark.parametrize("name", ["bronze_batch", "changed_current_customers", "parse_customer_documents"])
+def test_lines_of_other_files_are_dropped_before_parsing(spark, small, name):
+    if name == "bronze_batch":
+        t = Tables(spark, small)
+        df = bronze_rows(files_to_load(t.stage_files, t.load_history), t.stage_lines, ts_literal("2026-01-01 06:00:00"))
+    else:
+        df = getattr(jobs, name)(spark, small)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    _, parse, below = plan.rpartition("parseJson")
+    assert parse and "Join" in below

@@ -3,13 +3,14 @@
     python -m vellum list
     python -m vellum run daily_sales /data/warehouse [--output /data/out/daily_sales]
     python -m vellum nightly /data/warehouse --batch-ts "2026-01-01 06:00:00" \\
-        --run-dir /shared/runs/2026-01-01
+        --runs-dir /shared/runs
 
-``run`` shows the first rows or writes the whole result as Parquet.
-``nightly`` runs the resumable nightly load into ``--run-dir`` (run it again
-with the same folder to resume) and exits with status 1 when a merge or a
-data-quality check failed, after every table and the check report are
-written.
+``run`` shows the first rows or writes the whole result as Parquet; for
+``quality_gate`` it then exits with status 1 if a check failed. ``nightly`` runs
+the resumable nightly load into a folder of its own below ``--runs-dir`` and
+starts from the tables that earlier finished runs left there. Run it again with
+the same batch time to resume. It exits with status 1 when a merge or a
+data-quality check failed, after every table and the check report are written.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import inspect
 import sys
 
 from vellum import jobs
+from vellum.operators import quality
 
 
 def _job_names() -> list[str]:
@@ -41,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     nightly = commands.add_parser("nightly", help="run the nightly load")
     nightly.add_argument("tables_dir")
     nightly.add_argument("--batch-ts", required=True, help="'yyyy-MM-dd HH:mm:ss'")
-    nightly.add_argument("--run-dir", required=True, help="folder for this run's tables")
+    nightly.add_argument("--runs-dir", required=True, help="folder of all nights' runs")
     nightly.add_argument("--clean-dimension", action="store_true",
                          help="keep one current row per customer")
     args = parser.parse_args(argv)
@@ -58,13 +60,21 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("overwrite").parquet(args.output)
         else:
             result.show(20, truncate=False)
+        if args.job == "quality_gate":
+            try:
+                quality.enforce(result)
+            except quality.QualityGateError as error:
+                print(f"FAILED: {error}", file=sys.stderr)
+                return 1
         return 0
 
-    from vellum.plans.nightly import nightly_run
+    from vellum.plans.nightly import continued_state, nightly_run, run_name
     from vellum.sources.tables import Tables
     t = Tables(spark, args.tables_dir)
-    outcome = nightly_run(t.stage_files, t.stage_lines, jobs.initial_state(t), args.batch_ts,
-                          args.run_dir, clean_dimension=args.clean_dimension)
+    runs_dir = args.runs_dir.rstrip("/")
+    state = continued_state(spark, jobs.initial_state(t), runs_dir, args.batch_ts)
+    outcome = nightly_run(t.stage_files, t.stage_lines, state, args.batch_ts,
+                          f"{runs_dir}/{run_name(args.batch_ts)}", clean_dimension=args.clean_dimension)
     outcome.feeds.show()
     outcome.checks.show()
     for failure in outcome.failures:

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 # 'yyyy-MM-dd HH:mm:ss', or 'yyyy-MM-ddTHH:mm:ss' with an optional trailing 'Z'.
 _TIMESTAMP_SHAPE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                    r"(?: [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?)$")
+                    r"(?: [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?)\z")
 
 
 class Field:
@@ -107,24 +107,24 @@ def to_timestamp(f: Field) -> Column:
     return F.when(text.rlike(_TIMESTAMP_SHAPE) & (part(6) < 60), made)
 
 
-def to_decimal(f: Field) -> Column:
-    """A JSON number or numeric string as an exact decimal (18 places).
+def to_decimal(f: Field, places: int) -> Column:
+    """A JSON number or numeric string, its exact decimal text rounded half away from zero.
 
-    The field's text decides alone: numbers and numeric strings match the
+    Holds 38 digits in all. The field's text decides alone: numbers and numeric strings match the
     numeric pattern, while booleans, objects and arrays never do, so the
     variant's type is not needed (and not computed).
     """
-    return F.when(f.text.rlike(_DECIMAL_NUMBER), f.text.try_cast("decimal(38,18)"))
+    return F.when(f.text.rlike(_DECIMAL_NUMBER), f.text.try_cast(f"decimal(38,{places})"))
 
 
 def to_money(f: Field) -> Column:
     """Rounded half away from zero to cents: 1.005 gives 1.01."""
-    return F.round(to_decimal(f), 2).try_cast("decimal(18,2)")
+    return to_decimal(f, 2)
 
 
 def to_quantity(f: Field) -> Column:
     """Rounded half away from zero to a whole number: 2.5 gives 3."""
-    return F.round(to_decimal(f), 0).try_cast("bigint")
+    return to_decimal(f, 0).try_cast("bigint")
 
 
 def unconvertible(f: Field, converted: Column) -> Column:

@@ -4,10 +4,9 @@ A staged line is a document when, after one leading byte order mark is
 dropped and JSON white space is trimmed, it holds exactly one JSON value (RFC
 8259) in which no object repeats a key. Spark's ``try_parse_json`` rejects
 repeated keys, ``NaN``, leading zeros and raw control characters, but it
-stops after the first value and ignores what follows. Trailing content is
-caught by comparing the bracket count of the whole text with that of the
-parsed value re-serialised; string literals are blanked first so brackets
-inside strings do not count.
+stops after the first value and ignores what follows. Each line is therefore parsed as the first element of an array whose second
+element is a hash of the line: that hash stands second and last only if the line
+was one value.
 """
 
 from __future__ import annotations
@@ -19,12 +18,6 @@ from pyspark.sql import functions as F
 JSON_SPACE = " \t\r\n"
 BYTE_ORDER_MARK = "\ufeff"
 
-# A JSON string literal, written so Java's regex engine does not recurse per
-# character (long free-text fields would overflow its stack otherwise).
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NOT_BRACKET = r"[^\[\]{}]"
-_SCALAR_TOKEN = r'^(?:""|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)$'
-
 
 def line_text(body: Column) -> Column:
     """The line without one leading byte order mark and outer JSON white space."""
@@ -32,38 +25,17 @@ def line_text(body: Column) -> Column:
     return F.btrim(without_bom, F.lit(JSON_SPACE))
 
 
-def _blanked_bracket_count(text: Column) -> Column:
-    blanked = F.regexp_replace(text, _STRING_LITERAL, '""')
-    return F.length(F.regexp_replace(blanked, _NOT_BRACKET, ""))
-
-
-def _raw_bracket_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.translate(text, "{}[]", ""))
-
+def parse_marked(text: Column) -> Column:
+    """A variant of the array [``text``, its hash]; NULL when the text starts with no JSON value."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
-def is_single_value(text: Column, parsed: Column) -> Column:
-    """Whether ``text``, of which ``parsed = try_parse_json(text)``, holds one
-    JSON value and nothing after it.
 
-    For an object or array, the text must end with a closing bracket and hold
-    as many brackets as the parsed value re-serialised: content after the
-    first value either adds brackets or ends with something else. Brackets
-    inside strings appear in both unless the text writes them as ``\\u``
-    escapes; only lines containing ``\\u`` take the slower path that blanks
-    string literals first.
-    """
-    compound = text.startswith("{") | text.startswith("[")
-    ends_closed = text.endswith("}") | text.endswith("]")
-    serialised = F.to_json(parsed)
-    same_brackets = (F.when(text.contains("\\u"),
-                            _blanked_bracket_count(text) == _blanked_bracket_count(serialised))
-                     .otherwise(_raw_bracket_count(text) == _raw_bracket_count(serialised)))
-    whole_scalar = F.regexp_replace(text, _STRING_LITERAL, '""').rlike(_SCALAR_TOKEN)
-    return parsed.isNotNull() & F.when(compound, ends_closed & same_brackets) \
-        .otherwise(whole_scalar)
+def is_single_value(text: Column, marked: Column) -> Column:
+    """Whether ``text``, of which ``marked = parse_marked(text)``, holds one JSON value and nothing after it."""
+    second = F.try_variant_get(marked, "$[1]", "bigint")
+    return F.coalesce(second == F.xxhash64(text), F.lit(False)) & F.try_variant_get(marked, "$[2]", "variant").isNull()
 
 
-def parse_document(text: Column) -> Column:
-    """A variant of ``text`` when it is exactly one JSON value, else NULL."""
-    parsed = F.try_parse_json(text)
-    return F.when(is_single_value(text, parsed), parsed)
+def first_value(marked: Column) -> Column:
+    """The value of the text that ``marked`` was parsed from."""
+    return F.try_variant_get(marked, "$[0]", "variant")

@@ -2,8 +2,8 @@
 
 Costs are stored as doubles. Summing doubles gives results that depend on
 the order rows meet, which differs between runs and partitionings. Sums here
-run over whole micro-units in 64-bit integers, which is exact, independent of
-partitioning, and as fast as a double sum (a 38-digit decimal sum is not).
+run over exact decimals with six places and room for 32 digits before them; a
+total beyond that raises an error instead of losing revenue.
 """
 
 from __future__ import annotations
@@ -11,24 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_UNIT = 1_000_000
 
+def exact(amount: Column) -> Column:
+    """A money amount as an exact decimal (NULL stays NULL)."""
+    return amount.cast("decimal(38,6)")
 
-def to_micros(amount: Column) -> Column:
-    """A money amount as whole micro-units (NULL stays NULL)."""
-    return F.round(amount.cast("double") * MICROS_PER_UNIT).cast("bigint")
 
-
-def from_micros(micros: Column) -> Column:
-    """Micro-units back to a money amount as double."""
-    return (micros.cast("decimal(38,0)") / MICROS_PER_UNIT).cast("double")
+def exact_sum(amount: Column) -> Column:
+    """Sum of the non-NULL amounts as a decimal (for further summing)."""
+    return F.sum(exact(amount))
 
 
 def money_sum(amount: Column) -> Column:
     """Sum of the non-NULL amounts as a double; NULL when there are none."""
-    return from_micros(F.sum(to_micros(amount)))
-
-
-def money_sum_micros(amount: Column) -> Column:
-    """Sum of the non-NULL amounts in micro-units (for further summing)."""
-    return F.sum(to_micros(amount))
+    return exact_sum(amount).cast("double")

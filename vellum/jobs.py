@@ -203,8 +203,7 @@ def pending_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery day: order documents that arrived late or dated in the future."""
     t = Tables(spark, tables_dir)
-    docs = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines))
-    orders = docs.where(F.col("entity") == stage.ORDERS)
+    orders = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines, stage.ORDERS))
     return audit.late_order_arrivals(parse.order_headers(orders, ["modified_at"]))
 
 
@@ -262,17 +261,15 @@ def current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_customer_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed customer columns of every customer document in the stage."""
     t = Tables(spark, tables_dir)
-    docs = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines))
-    customers = docs.where(F.col("entity") == stage.CUSTOMERS)
+    customers = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines, stage.CUSTOMERS))
     return parse.parse_customers(customers, ["file_id", "line_no"])
 
 
 def parse_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed order lines of every order document in the stage."""
     t = Tables(spark, tables_dir)
-    docs = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines))
-    return parse.parse_order_lines(docs.where(F.col("entity") == stage.ORDERS),
-                                   ["file_id", "line_no"])
+    docs = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines, stage.ORDERS))
+    return parse.parse_order_lines(docs, ["file_id", "line_no"])
 
 
 def quarantine_unconvertible_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,17 +289,15 @@ def _load_batch(t: Tables):
 
 
 def _customer_batch(t: Tables) -> DataFrame:
-    files = stage.files_to_load(t.stage_files, t.load_history).where("to_customers")
-    docs = stage.object_documents(stage.entity_documents(files, t.stage_lines))
-    docs = docs.where(F.col("entity") == stage.CUSTOMERS)
+    files = stage.files_to_load(t.stage_files, t.load_history)
+    docs = stage.object_documents(stage.entity_documents(files, t.stage_lines, entity=stage.CUSTOMERS))
     return parse.parse_customers(docs, ["file_id", "path", "line_no"])
 
 
 def _order_batch(t: Tables) -> DataFrame:
-    files = stage.files_to_load(t.stage_files, t.load_history).where("to_orders")
-    docs = stage.object_documents(stage.entity_documents(files, t.stage_lines))
-    return parse.parse_order_lines(docs.where(F.col("entity") == stage.ORDERS),
-                                   ["file_id", "line_no"])
+    files = stage.files_to_load(t.stage_files, t.load_history)
+    docs = stage.object_documents(stage.entity_documents(files, t.stage_lines, entity=stage.ORDERS))
+    return parse.parse_order_lines(docs, ["file_id", "line_no"])
 
 
 def _bronze_load(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:

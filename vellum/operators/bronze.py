@@ -44,12 +44,16 @@ def load_log_rows(files: DataFrame, batch_ts: Column) -> DataFrame:
 
 
 def skipped_lines(files: DataFrame, stage_lines: DataFrame) -> DataFrame:
-    """Malformed and blank line counts per file read (the load's reject report)."""
-    lines = scan_lines(stage_lines).join(files.select("file_id", "path"), "file_id")
-    return lines.groupBy("file_id", "path").agg(
+    """Malformed and blank line counts per file read (the load's reject report).
+
+    A file without lines has zeros.
+    """
+    names = files.select("file_id", "path")
+    counts = scan_lines(stage_lines.join(names, "file_id", "left_semi")).groupBy("file_id").agg(
         F.count_if(F.col("status") == "bad").alias("malformed_lines"),
         F.count_if(F.col("status") == "blank").alias("blank_lines"),
     )
+    return names.join(counts, "file_id", "left").fillna(0, ["malformed_lines", "blank_lines"])
 
 
 def skipped_lines_after_load(files: DataFrame, stage_lines: DataFrame,
@@ -60,12 +64,14 @@ def skipped_lines_after_load(files: DataFrame, stage_lines: DataFrame,
     rows already written (counted once even when a file feeds both tables),
     and every other line was malformed.
     """
-    lines = stage_lines.join(files.select("file_id", "path"), "file_id")
-    per_file = lines.groupBy("file_id", "path").agg(
+    names = files.select("file_id", "path")
+    lines = stage_lines.join(names, "file_id", "left_semi")
+    per_file = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.count_if(line_text(F.col("body")) == "").alias("blank_lines"))
     good = bronze.groupBy("file_id").agg(F.count_distinct("line_no").alias("_good"))
-    return per_file.join(good, "file_id", "left").select(
+    return names.join(per_file, "file_id", "left").join(good, "file_id", "left").fillna(
+        0, ["_lines", "blank_lines"]).select(
         "file_id", "path",
         (F.col("_lines") - F.col("blank_lines") - F.coalesce("_good", F.lit(0)))
         .alias("malformed_lines"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vellum.functions.money import from_micros, money_sum, money_sum_micros
+from vellum.functions.money import exact_sum, money_sum
 from vellum.functions.time import epoch_micros
 from vellum.operators.scd2 import current_customers
 
@@ -52,7 +52,7 @@ def customer_summary(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     so the join is customer-sized whatever the skew of the facts.
     """
     per_customer = facts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        money_sum_micros(F.col("total_item_cost")).alias("spent_micros"),
+        exact_sum(F.col("total_item_cost")).alias("spent"),
         F.sum("qty").alias("items"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
@@ -60,7 +60,7 @@ def customer_summary(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     current = current_customers(dimension).select("customer_id", "name")
     paired = per_customer.join(current, "customer_id")
     return paired.groupBy("customer_id", "name").agg(
-        from_micros(F.sum("spent_micros")).alias("total_spent"),
+        F.sum("spent").cast("double").alias("total_spent"),
         F.sum("items").alias("total_items_bought"),
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
@@ -98,7 +98,7 @@ def sales_by_city_as_of_order(facts: DataFrame, dimension: DataFrame) -> DataFra
     """
     orders = (facts.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
               .groupBy("customer_id", "order_date", "order_id")
-              .agg(money_sum_micros(F.col("total_item_cost")).alias("micros")))
+              .agg(exact_sum(F.col("total_item_cost")).alias("spent")))
     versions = dimension.select(F.col("customer_id").alias("v_customer_id"), "start_date",
                                 "end_date", "city")
     valid = ((orders.customer_id == versions.v_customer_id)
@@ -106,25 +106,26 @@ def sales_by_city_as_of_order(facts: DataFrame, dimension: DataFrame) -> DataFra
              & (versions.end_date.isNull() | (orders.order_date < versions.end_date)))
     preference = F.struct(-epoch_micros(F.col("start_date")), F.col("city").isNull(),
                           F.col("city"))
+    # Dealt out by order: left on the join's partitioning, one customer's orders would stay in one task.
     chosen = (orders.join(versions, valid, "left")
-              .groupBy("customer_id", "order_date", "order_id", "micros")
+              .repartition("customer_id", "order_date", "order_id")
+              .groupBy("customer_id", "order_date", "order_id", "spent")
               .agg(F.min_by("city", preference).alias("city")))
     return chosen.groupBy("city").agg(
         F.count_distinct("order_id").alias("total_orders"),
-        from_micros(F.sum("micros")).alias("total_revenue"),
+        F.sum("spent").cast("double").alias("total_revenue"),
     )
 
 
 def orders_of_unknown_customers(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per customer id without a current row (NULL included): lines, orders, revenue."""
-    per_customer = facts.groupBy("customer_id").agg(
+    known = current_customers(dimension).select("customer_id").where(
+        F.col("customer_id").isNotNull()).distinct()
+    return facts.join(known, "customer_id", "left_anti").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("orders"),
         money_sum(F.col("total_item_cost")).alias("revenue"),
     )
-    known = current_customers(dimension).select("customer_id").where(
-        F.col("customer_id").isNotNull()).distinct()
-    return per_customer.join(known, "customer_id", "left_anti")
 
 
 def customers_without_orders(facts: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -90,13 +90,14 @@ def conflicting_keys(target: DataFrame, source: DataFrame, key: str) -> DataFram
 def checked_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """``upsert`` that refuses a target row matched by several source rows.
 
-    Raises ``MergeConflictError`` naming up to ten such keys before anything
-    is written.
+    Raises ``MergeConflictError`` before anything is written, with the number
+    of such keys and up to ten of them.
     """
-    conflicts = [row[0] for row in conflicting_keys(target, source, key).limit(10).collect()]
-    if conflicts:
-        raise MergeConflictError(
-            f"several source rows match one target row for {key} in {conflicts}")
+    conflicts = conflicting_keys(target, source, key)
+    examples = [row[0] for row in conflicts.limit(10).collect()]
+    if examples:
+        raise MergeConflictError(f"several source rows match one target row for {conflicts.count()}"
+                                 f" values of {key}, such as {examples}")
     return upsert(target, source, [key])
 
 

@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vellum import schemas
+
 DIMENSION_COLUMNS = ["customer_id", "name", "email", "city", "country", "is_current",
                      "start_date", "end_date"]
 TRACKED = ("city", "email")
@@ -78,10 +80,8 @@ def close_changed(dimension: DataFrame, batch: DataFrame, batch_ts: Column) -> D
 
 def new_versions(batch: DataFrame, batch_ts: Column) -> DataFrame:
     """Each batch document as an open, current version starting at ``batch_ts``."""
-    return batch.select(
-        "customer_id", "name", "email", "city", "country",
-        F.lit(True).alias("is_current"), batch_ts.alias("start_date"),
-        F.lit(None).cast("timestamp_ntz").alias("end_date"))
+    started = batch.select("customer_id", "name", "email", "city", "country", batch_ts.alias("start_date"))
+    return schemas.conform(started, schemas.CUSTOMER_VERSIONS, schemas.DIMENSION_DEFAULTS)
 
 
 def insert_versions(dimension: DataFrame, batch: DataFrame, batch_ts: Column) -> DataFrame:

@@ -23,7 +23,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vellum.functions.money import from_micros, to_micros
+from vellum.functions.money import exact_sum
 from vellum.operators.merge import existing_keys_for
 from vellum.operators.parse import parse_customers, parse_order_lines
 from vellum.sources.stage import (CUSTOMERS, ORDERS, assign_deliveries, entity_documents,
@@ -38,27 +38,25 @@ def batch_time(delivery_date):
         F.lit(0), F.lit(BATCH_HOUR))
 
 
-def delivered_documents(stage_files: DataFrame, stage_lines: DataFrame,
-                        first_day: date) -> DataFrame:
-    """Object documents of routed files with ``delivery_date`` and ``batch_ts``."""
+def delivered_documents(stage_files: DataFrame, stage_lines: DataFrame, first_day: date,
+                        entity: str | None = None) -> DataFrame:
+    """Object documents of routed files (of one entity, if given) with ``delivery_date`` and ``batch_ts``."""
     files = assign_deliveries(route_files(stage_files), first_day)
-    docs = object_documents(entity_documents(files, stage_lines, ["delivery_date"]))
+    docs = object_documents(entity_documents(files, stage_lines, ["delivery_date"], entity))
     return docs.withColumn("batch_ts", batch_time("delivery_date"))
 
 
 def delivered_customers(stage_files: DataFrame, stage_lines: DataFrame,
                         first_day: date) -> DataFrame:
     """Typed customer documents with their delivery day and batch time."""
-    docs = delivered_documents(stage_files, stage_lines, first_day)
-    return parse_customers(docs.where(F.col("entity") == CUSTOMERS),
+    return parse_customers(delivered_documents(stage_files, stage_lines, first_day, CUSTOMERS),
                            ["file_id", "path", "line_no", "delivery_date", "batch_ts"])
 
 
 def delivered_order_lines(stage_files: DataFrame, stage_lines: DataFrame,
                           first_day: date) -> DataFrame:
     """Typed order lines with their delivery day and batch time."""
-    docs = delivered_documents(stage_files, stage_lines, first_day)
-    return parse_order_lines(docs.where(F.col("entity") == ORDERS),
+    return parse_order_lines(delivered_documents(stage_files, stage_lines, first_day, ORDERS),
                              ["file_id", "line_no", "delivery_date", "batch_ts"])
 
 
@@ -106,7 +104,7 @@ def daily_sales_changes(base_facts: DataFrame, inserted: DataFrame) -> DataFrame
                        .alias("as_of"))
                   .groupBy("sales_date", "as_of").agg(F.count(F.lit(1)).alias("new_orders")))
     step = events.groupBy("sales_date", "as_of").agg(
-        F.sum(to_micros(F.col("total_item_cost"))).alias("micros"),
+        exact_sum(F.col("total_item_cost")).alias("revenue"),
         F.count("total_item_cost").alias("costed"))
     seen = first_seen.select(F.col("sales_date").alias("_d"), F.col("as_of").alias("_a"),
                              "new_orders")
@@ -117,7 +115,7 @@ def daily_sales_changes(base_facts: DataFrame, inserted: DataFrame) -> DataFrame
     running = steps.select(
         "sales_date", "as_of",
         F.sum("new_orders").over(upto).alias("orders_after"),
-        F.sum("micros").over(upto).alias("micros_after"),
+        F.sum("revenue").over(upto).alias("revenue_after"),
         F.sum("costed").over(upto).alias("costed_after"),
         F.lag("as_of").over(order).isNotNull().alias("_later_step"),
         F.row_number().over(order).alias("_step"),
@@ -126,14 +124,14 @@ def daily_sales_changes(base_facts: DataFrame, inserted: DataFrame) -> DataFrame
     compared = running.select(
         "*",
         F.lag("orders_after").over(previous).alias("orders_before"),
-        F.lag("micros_after").over(previous).alias("micros_before"),
+        F.lag("revenue_after").over(previous).alias("revenue_before"),
         F.lag("costed_after").over(previous).alias("costed_before"),
     )
-    revenue_after = F.when(F.col("costed_after") > 0, F.col("micros_after"))
-    revenue_before = F.when(F.col("costed_before") > 0, F.col("micros_before"))
+    revenue_after = F.when(F.col("costed_after") > 0, F.col("revenue_after"))
+    revenue_before = F.when(F.col("costed_before") > 0, F.col("revenue_before"))
     existed = F.col("_step") > 1
     changed = (~existed | (F.col("orders_after") != F.col("orders_before"))
                | ~revenue_after.eqNullSafe(revenue_before))
     return compared.where(F.col("as_of").isNotNull() & changed).select(
         "as_of", "sales_date", F.col("orders_after").cast("bigint").alias("total_orders"),
-        from_micros(revenue_after).alias("total_revenue"))
+        revenue_after.cast("double").alias("total_revenue"))

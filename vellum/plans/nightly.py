@@ -28,7 +28,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum import storage
@@ -71,6 +71,38 @@ class RunResult:
             raise RunFailed("; ".join(self.failures))
 
 
+def run_name(batch_ts: str) -> str:
+    """The folder name of a batch time; names sort by time."""
+    return batch_ts.replace(" ", "T").replace(":", "-")
+
+
+def continued_state(spark: SparkSession, base: WarehouseState, runs_dir: str, batch_ts: str) -> WarehouseState:
+    """The tables as the finished runs below ``runs_dir`` before ``batch_ts`` left them.
+
+    ``base`` is what the first run started from. A run counts once its check
+    report, its last step, is written, whether or not the checks passed; until
+    then the tables of the run before stay in force.
+    """
+    finished = [name for name in storage.list_children(spark, runs_dir)
+                if name < run_name(batch_ts) and storage.is_complete(spark, f"{runs_dir}/{name}/checks")]
+
+    def appended(step: str, table: DataFrame) -> DataFrame:
+        folders = [f"{runs_dir}/{name}/{step}" for name in finished]
+        return table.unionByName(spark.read.schema(table.schema).parquet(*folders)) if folders else table
+
+    def latest(step: str, table: DataFrame) -> DataFrame:
+        folders = [f"{runs_dir}/{name}/{step}" for name in finished
+                   if storage.is_complete(spark, f"{runs_dir}/{name}/{step}")]
+        return storage.read(spark, folders[-1], table.schema) if folders else table
+
+    return WarehouseState(
+        load_history=appended("load_log_added", base.load_history.select(*br.LOAD_LOG_COLUMNS)),
+        dimension=latest("dimension", base.dimension.select(*scd2.DIMENSION_COLUMNS)),
+        facts=appended("facts_added", base.facts.select(*marts.FACT_COLUMNS)),
+        daily_sales=latest("daily_sales", base.daily_sales.select(*marts.DAILY_SALES_COLUMNS)),
+        customer_summary=latest("customer_summary", base.customer_summary.select(*marts.SUMMARY_COLUMNS)))
+
+
 def customer_batch(bronze: DataFrame) -> DataFrame:
     """Typed customer documents of the run's raw customer rows."""
     docs = br.documents_of(br.customer_rows(bronze)).withColumnRenamed("file_name", "path")

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vellum.functions.json_text import is_single_value, line_text
+from vellum.functions.json_text import first_value, is_single_value, line_text, parse_marked
 
 # Path patterns of the two loads. They must match the whole relative path and
 # are case-sensitive, so 'ORDERS.JSON' and '.txt' files are not loaded.
@@ -65,12 +65,12 @@ def scan_lines(stage_lines: DataFrame) -> DataFrame:
     keep = [c for c in stage_lines.columns if c != "body"]
     text = line_text(F.col("body"))
     parsed = stage_lines.select(*keep, F.inline(F.array(F.struct(
-        text.alias("text"), F.try_parse_json(text).alias("_parsed")))))
+        text.alias("text"), parse_marked(text).alias("_parsed")))))
     single = is_single_value(F.col("text"), F.col("_parsed"))
     status = (F.when(F.col("text") == "", "blank").when(single, "good").otherwise("bad"))
     classified = parsed.select(*keep, "text", "_parsed", status.alias("status"))
     return classified.select(*keep, "text",
-                             F.when(F.col("status") == "good", F.col("_parsed")).alias("value"),
+                             F.when(F.col("status") == "good", first_value(F.col("_parsed"))).alias("value"),
                              "status")
 
 
@@ -98,48 +98,44 @@ def malformed_line_report(stage_files: DataFrame, stage_lines: DataFrame) -> Dat
     )
 
 
-def entity_files(files: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One row per (file, entity) the file routes to; a file can route to both."""
+def good_documents(scanned: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Good documents of scanned lines with their file's routing flags, once per entity it routes to.
+
+    Columns: ``entity, file_id, path, modified_at, line_no, raw_data`` (the
+    trimmed text), ``doc`` (its variant) and any ``extra`` columns.
+    """
     entity = F.explode(F.array_compact(F.array(
         F.when(F.col("to_customers"), F.lit(CUSTOMERS)),
         F.when(F.col("to_orders"), F.lit(ORDERS)))))
-    return files.select(entity.alias("entity"), "file_id", "path", "size_bytes", "modified_at",
-                        *(extra or []))
+    return scanned.where(F.col("status") == "good").select(
+        entity.alias("entity"), "file_id", "path", "modified_at", "line_no",
+        F.col("text").alias("raw_data"), F.col("value").alias("doc"), *(extra or []))
 
 
-def entity_documents(files: DataFrame, stage_lines: DataFrame,
-                     extra: list[str] | None = None) -> DataFrame:
-    """Good documents of the given routed files, once per entity they route to.
+def entity_documents(files: DataFrame, stage_lines: DataFrame, extra: list[str] | None = None,
+                     entity: str | None = None) -> DataFrame:
+    """Good documents of the given routed files; of one entity, if given.
 
-    ``files`` carries routing flags (see ``route_files``). Columns: ``entity,
-    file_id, path, modified_at, line_no, raw_data`` (the trimmed text), ``doc``
-    (its variant) and any ``extra`` file columns.
+    ``files`` carries routing flags (see ``route_files``). Lines of other files
+    are dropped before parsing, so the cost follows the files asked for and
+    not the age of the stage. A file that feeds both entities is parsed once.
     """
-    good = scan_lines(stage_lines).where(F.col("status") == "good").select(
-        "file_id", "line_no", F.col("text").alias("raw_data"), F.col("value").alias("doc"))
-    return entity_files(files, extra).join(good, "file_id").select(
-        "entity", "file_id", "path", "modified_at", "line_no", "raw_data", "doc", *(extra or []))
+    flags = {CUSTOMERS: F.col("to_customers"), ORDERS: F.col("to_orders")}
+    wanted = files.where(flags[entity] if entity else flags[CUSTOMERS] | flags[ORDERS]).select(
+        "file_id", "path", "modified_at", "to_customers", "to_orders", *(extra or []))
+    docs = good_documents(scan_lines(stage_lines.join(wanted, "file_id")), extra)
+    return docs.where(F.col("entity") == entity) if entity else docs
 
 
-def line_documents(lines: DataFrame) -> DataFrame:
-    """Good documents of lines that carry their file's ``path`` and
-    ``modified_at``, once per entity the path routes to (no join needed)."""
-    routed = lines.select(
-        "file_id", "path", "modified_at", "line_no", "body",
-        matches_whole(F.col("path"), CUSTOMER_PATTERN).alias("to_customers"),
-        matches_whole(F.col("path"), ORDER_PATTERN).alias("to_orders"),
-    ).where(F.col("to_customers") | F.col("to_orders"))
-    entity = F.explode(F.array_compact(F.array(
-        F.when(F.col("to_customers"), F.lit(CUSTOMERS)),
-        F.when(F.col("to_orders"), F.lit(ORDERS)))))
-    scanned = scan_lines(routed).where(F.col("status") == "good")
-    return scanned.select(entity.alias("entity"), "file_id", "path", "modified_at", "line_no",
-                          F.col("text").alias("raw_data"), F.col("value").alias("doc"))
+def routed_lines(lines: DataFrame) -> DataFrame:
+    """Lines that carry their file's ``path``, with routing flags (no join needed)."""
+    return lines.withColumns({"to_customers": matches_whole(F.col("path"), CUSTOMER_PATTERN),
+                              "to_orders": matches_whole(F.col("path"), ORDER_PATTERN)})
 
 
-def routed_documents(stage_files: DataFrame, stage_lines: DataFrame) -> DataFrame:
-    """Good documents of every routed file, loaded before or not."""
-    return entity_documents(route_files(stage_files), stage_lines)
+def routed_documents(stage_files: DataFrame, stage_lines: DataFrame, entity: str | None = None) -> DataFrame:
+    """Good documents of every routed file (of one entity, if given), loaded before or not."""
+    return entity_documents(route_files(stage_files), stage_lines, entity=entity)
 
 
 def object_documents(docs: DataFrame) -> DataFrame:

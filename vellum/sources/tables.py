@@ -26,22 +26,15 @@ ALL_TABLES = (STAGE_FILES, STAGE_LINES, LOAD_HISTORY, CUSTOMER_VERSIONS, ORDER_F
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a plain table scan over the session's cores for CPU-heavy work.
-
-    A small table stored as one Parquet row group is read by one task; the
-    JSON scan of the stage would then use one core. When a scan has fewer
-    partitions than the default parallelism it is round-robin repartitioned
-    (cheap, it is small); large inputs already have enough splits and pass
-    through untouched. Only call this on plain scans: counting partitions
-    plans the input.
+    """Deal a table of at most one scan partition's size out over the session's cores.
+
+    Such a table is often stored as one Parquet row group, which one task would
+    read and parse alone. Larger tables have more splits and are never moved.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(cores) if partitions < cores else df
+    spark = df.sparkSession
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    limit = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    return df.repartition(spark.sparkContext.defaultParallelism) if size <= limit else df
 
 
 class Tables:

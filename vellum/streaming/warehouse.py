@@ -15,11 +15,11 @@ operators as the nightly batch run:
   watermark: a late order corrects its own past day); after the first batch,
   daily sales recompute only the days the batch added lines to and the
   customer summary only the customers it touched; a stored customer that two
-  recomputed rows match keeps its row (the batch report names it);
+  recomputed rows match keeps its row (``unmerged_customers`` lists it);
 * the three data-quality checks reported.
 
-Every output of micro-batch ``n`` goes to ``<state>/<table>/batch=<n>``,
-written by overwrite, and inputs are read only from finished folders of
+A micro-batch is applied delivery by delivery. Every output of delivery ``i`` of
+micro-batch ``n`` goes to ``<state>/<table>/batch=<n * 10000 + i>``, written by overwrite, and inputs are read only from finished folders of
 earlier batches. A batch retried after a failure therefore rewrites exactly
 its own output, which makes ``foreachBatch``'s at-least-once delivery
 effectively exactly-once.
@@ -40,8 +40,7 @@ from vellum.operators import marts, merge, quality, scd2
 from vellum.operators.joins import broadcast_if_small
 from vellum.operators.parse import parse_customers, parse_order_lines
 from vellum.plans.nightly import WarehouseState
-from vellum.sources.tables import spread
-from vellum.sources.stage import (CUSTOMERS, ORDERS, line_documents, object_documents,
+from vellum.sources.stage import (CUSTOMERS, ORDERS, good_documents, object_documents, routed_lines,
                                   scan_lines)
 
 LANDED_SCHEMA = T.StructType([
@@ -61,6 +60,8 @@ DAILY_SALES = "daily_sales"
 CUSTOMER_SUMMARY = "customer_summary"
 CHECKS = "checks"
 BATCH_REPORT = "batch_report"
+UNMERGED_CUSTOMERS = "unmerged_customers"
+DELIVERIES_PER_BATCH = 10_000
 
 ALL_OUTPUTS = frozenset({BRONZE, DIMENSION, FACTS_ADDED, DAILY_SALES, CUSTOMER_SUMMARY, CHECKS})
 _NEEDS = {DAILY_SALES: {FACTS_ADDED}, CUSTOMER_SUMMARY: {DIMENSION, FACTS_ADDED},
@@ -149,8 +150,13 @@ class StreamingWarehouse:
                 DAILY_SALES: self.daily_sales, CUSTOMER_SUMMARY: self.customer_summary,
                 BRONZE: self.bronze, CHECKS: self.checks}[name]()
 
+    def unmerged_customers(self) -> DataFrame:
+        """Every customer whose stored summary row a batch kept because two recomputed rows matched it."""
+        return self._appended(UNMERGED_CUSTOMERS, self.customer_summary().select("customer_id").limit(0),
+                              None).distinct()
+
     def batch_reports(self) -> DataFrame:
-        """Per batch: its time, malformed and blank line counts, and failures."""
+        """Per delivery: its micro-batch, time, malformed and blank line counts, and failures."""
         schema = T.StructType([T.StructField("batch_id", T.LongType()),
                                T.StructField("batch_ts", T.TimestampNTZType()),
                                T.StructField("malformed_lines", T.LongType()),
@@ -220,18 +226,30 @@ class StreamingWarehouse:
     # ------------------------------------------------------------ one micro-batch
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` body: apply one micro-batch of landed lines."""
-        batch = spread(batch).persist()
+        """``foreachBatch`` body: apply one micro-batch of landed lines.
+
+        Deliveries that piled up are applied one at a time in date order, each
+        under its own batch time, as if each had come alone. A retried batch
+        holds the same deliveries and rewrites the same folders. Lines without
+        a delivery date raise an error before anything is written.
+        """
+        batch = batch.persist()
         try:
-            day = batch.agg(F.max("delivery_date")).first()[0]
-            if day is None:
-                return
-            self._apply(batch, batch_id, ts_literal(f"{day.isoformat()} 06:00:00"))
+            days = [row[0] for row in batch.select("delivery_date").distinct().collect()]
+            if None in days:
+                raise ValueError("landed lines without a delivery date")
+            if len(days) > DELIVERIES_PER_BATCH:
+                raise ValueError(f"more than {DELIVERIES_PER_BATCH} deliveries in one micro-batch")
+            for number, day in enumerate(sorted(days)):
+                self._apply(batch.where(F.col("delivery_date") == F.lit(day)), batch_id,
+                            batch_id * DELIVERIES_PER_BATCH + number, ts_literal(f"{day.isoformat()} 06:00:00"))
         finally:
             batch.unpersist()
 
-    def _apply(self, batch: DataFrame, batch_id: int, ts) -> None:
-        docs = line_documents(batch.select("file_id", "path", "modified_at", "line_no", "body"))
+    def _apply(self, delivery: DataFrame, micro_batch: int, batch_id: int, ts) -> None:
+        scanned = scan_lines(routed_lines(delivery.select(
+            "file_id", "path", "modified_at", "line_no", "body"))).persist()
+        docs = good_documents(scanned)
         notes: list[str] = []
         if BRONZE in self.outputs:
             storage.write(docs.select("entity", "file_id", F.col("path").alias("file_name"),
@@ -268,10 +286,10 @@ class StreamingWarehouse:
             summary, conflicts = merge.upsert_skipping_conflicts(
                 self.customer_summary(before=batch_id), source, "customer_id")
             storage.write(summary, self._folder(CUSTOMER_SUMMARY, batch_id))
-            skipped = [r[0] for r in conflicts.limit(10).collect()]
+            kept = storage.write(conflicts, self._folder(UNMERGED_CUSTOMERS, batch_id)).count()
             source.unpersist()
-            if skipped:
-                notes.append(f"customer summary kept for customers matched twice: {skipped}")
+            if kept:
+                notes.append(f"customer summary kept for {kept} customers matched twice")
         if CHECKS in self.outputs:
             report = storage.write(
                 self._check_report(dimension, facts, written, customers, batch_id),
@@ -282,14 +300,15 @@ class StreamingWarehouse:
         if customers is not None:
             customers.unpersist()
         if BRONZE in self.outputs or notes:
-            counts = scan_lines(batch.select("file_id", "line_no", "body")).agg(
+            counts = scanned.agg(
                 F.count_if(F.col("status") == "bad").alias("malformed_lines"),
                 F.count_if(F.col("status") == "blank").alias("blank_lines"))
             note = F.lit("; ".join(notes) if notes else "ok")
-            storage.write(counts.select(F.lit(batch_id).cast("bigint").alias("batch_id"),
+            storage.write(counts.select(F.lit(micro_batch).cast("bigint").alias("batch_id"),
                                         ts.alias("batch_ts"), "malformed_lines",
                                         "blank_lines", note.alias("note")),
                           self._folder(BATCH_REPORT, batch_id))
+        scanned.unpersist()
 
 
 def _checks_schema() -> T.StructType:
