@@ -26,7 +26,7 @@ PERIOD = 31
 COVER = np.array([1, 5, 11, 24, 25, 27])
 FACTOR = 0x9E3779B97F4A7C15
 LAST_ID = (1 << 63) - 1
-RUNS = ("key long, check long, order_id long, text_key long, start int,"
+RUNS = ("key long, check long, order_id long, text_key int, start int,"
         " settled boolean, rival_id long")
 
 
@@ -120,14 +120,15 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     anchor = window - PERIOD + 1
     texts = documents.select(
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("order_id"),
-        F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+        F.hash("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    # Texts are joined twice with all their columns, so that Spark shuffles them once.
     document = ["order_id", "text_key"]
 
     def hash_anchors(batch):
         return hash_runs(batch, anchor, lambda row, count: anchor_starts(count, anchor), earliest_only=False)
 
     same = Window.partitionBy("key", "check")
-    shared = (map_batches(texts.drop("doc_id"), hash_anchors, RUNS)
+    shared = (map_batches(texts, hash_anchors, RUNS)
               .withColumn("several", F.max("settled").over(same)
                           | (F.min("rival_id").over(same) != F.max("rival_id").over(same)))
               .where("settled or several")
@@ -142,7 +143,7 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
 
         return hash_runs(batch, window, starts_of, earliest_only=True)
 
-    repeated = (map_batches(texts.join(shared, document).drop("doc_id"), hash_windows, RUNS)
+    repeated = (map_batches(texts.join(shared, document), hash_windows, RUNS)
                 .withColumn("earliest", F.min("rival_id").over(same))
                 .where("settled or earliest < order_id")
                 .groupBy(document).agg(F.collect_set("start").alias("places")))
