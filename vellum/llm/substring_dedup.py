@@ -8,7 +8,8 @@ that both fall on the cover. Two equal windows therefore share an aligned
 anchor. Only windows that hold an anchor seen in several documents are then
 extended to full length and compared.
 
-No pairs of documents are made. Each slice of documents settles repeats within
+An exact copy of an earlier text repeats every window of it and is settled by
+its hash alone. No pairs of documents are made. Each slice of documents settles repeats within
 itself and passes on the rows of one document per hash, so a passage shared by
 a third of the corpus meets in a group of one document per slice.
 """
@@ -16,7 +17,7 @@ a third of the corpus meets in a group of one document per slice.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.llm.text import map_batches, word_hashes, words
@@ -26,8 +27,8 @@ PERIOD = 31
 COVER = np.array([1, 5, 11, 24, 25, 27])
 FACTOR = 0x9E3779B97F4A7C15
 LAST_ID = (1 << 63) - 1
-RUNS = ("key long, check long, order_id long, text_key int, start int,"
-        " settled boolean, rival_id long")
+# A place holds the document's text key, the run's start, and in its last bit whether the run is settled.
+RUNS = "key long, check int, order_id long, place long"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -62,7 +63,7 @@ def hash_runs(batch, length: int, starts_of, earliest_only: bool) -> dict:
     """One row for each run of ``length`` words of a slice of documents.
 
     ``starts_of(row, words)`` gives the starts. Rows settled within the slice
-    get a key of their own and no ``rival_id``, so that they join no group.
+    get a key of their own, so that they join no group.
     With ``earliest_only`` a row is settled if a smaller id has its run; else
     if any other id has it, and one row still stands for the run.
     """
@@ -72,7 +73,9 @@ def hash_runs(batch, length: int, starts_of, earliest_only: bool) -> dict:
         starts = starts_of(row, len(tokens)) if len(tokens) >= length else ()
         if len(starts):
             hashes = mixed(word_hashes(tokens))
-            check = hasher(mixed(hashes + np.uint64(1)), length, starts) >> np.uint64(40)
+            # Anchors shared by mistake cost time only; windows are compared by a second hash too.
+            check = (hasher(mixed(hashes + np.uint64(1)), length, starts) >> np.uint64(40) if earliest_only
+                     else np.zeros(len(starts)))
             parts.append((hasher(hashes, length, starts), check, starts, np.full(len(starts), row)))
     if not parts:
         return {name.split()[0]: [] for name in RUNS.split(", ")}
@@ -90,9 +93,15 @@ def hash_runs(batch, length: int, starts_of, earliest_only: bool) -> dict:
         settled = (ids[first] != ids[last])[group]
         rival = new | ~settled
     own = mixed(keys + np.arange(len(keys), dtype=np.uint64))
-    return {"key": np.where(rival, keys, own).view(np.int64), "check": checks.astype(np.int64), "order_id": ids,
-            "text_key": batch["text_key"].to_numpy(zero_copy_only=False)[rows], "start": starts.astype(np.int32),
-            "settled": settled, "rival_id": [i if r else None for i, r in zip(ids.tolist(), rival.tolist())]}
+    text_keys = batch["text_key"].to_numpy(zero_copy_only=False)[rows].astype(np.int64)
+    return {"key": np.where(rival, keys, own).view(np.int64), "check": checks.astype(np.int32), "order_id": ids,
+            "place": text_keys << 32 | starts << 1 | settled}
+
+
+def places_by_document(runs: DataFrame) -> DataFrame:
+    """The starts of all ``runs`` of each document."""
+    return runs.groupBy("order_id", F.shiftright("place", 32).cast("int").alias("text_key")).agg(
+        F.collect_set(F.shiftright(F.col("place").bitwiseAND(0xFFFFFFFF), 1).cast("int")).alias("places"))
 
 
 def anchor_starts(count: int, length: int) -> np.ndarray:
@@ -109,6 +118,11 @@ def covered(places: np.ndarray, before: int, after: int, count: int) -> np.ndarr
     return np.cumsum(edges[:-1]) > 0
 
 
+def order_of(documents: DataFrame) -> Column:
+    """The id that decides which document comes first; null counts as the largest."""
+    return F.coalesce(documents["doc_id"].cast("long"), F.lit(LAST_ID))
+
+
 def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     """``doc_id``, kept ``text``, ``n_words`` and ``n_removed`` of every document.
 
@@ -119,20 +133,26 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     """
     anchor = window - PERIOD + 1
     texts = documents.select(
-        "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("order_id"),
+        "doc_id", order_of(documents).alias("order_id"),
         F.hash("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
-    # Texts are joined twice with all their columns, so that Spark shuffles them once.
+    # Texts are joined three times with all their columns, so that Spark shuffles them once.
     document = ["order_id", "text_key"]
+    same_text = ["text_key", "text_hash"]
+    named = documents.select(order_of(documents).alias("order_id"), F.hash("text").alias("text_key"),
+                             F.xxhash64("text").alias("text_hash"))
+    copies = (named.join(named.groupBy(*same_text).agg(F.min("order_id").alias("first")), same_text)
+              .where("order_id > first").select(*document).distinct().withColumn("copied", F.lit(True)))
 
     def hash_anchors(batch):
         return hash_runs(batch, anchor, lambda row, count: anchor_starts(count, anchor), earliest_only=False)
 
     same = Window.partitionBy("key", "check")
-    shared = (map_batches(texts, hash_anchors, RUNS)
-              .withColumn("several", F.max("settled").over(same)
-                          | (F.min("rival_id").over(same) != F.max("rival_id").over(same)))
-              .where("settled or several")
-              .groupBy(document).agg(F.collect_set("start").alias("places")))
+    settled = F.col("place").bitwiseAND(1) == 1
+    shared = places_by_document(
+        map_batches(texts.join(copies, document, "left_anti"), hash_anchors, RUNS)
+        .withColumns({"marks": F.bit_or("place").over(same), "first": F.min("order_id").over(same),
+                      "last": F.max("order_id").over(same)})
+        .where((F.col("marks").bitwiseAND(1) == 1) | (F.col("first") != F.col("last"))))
 
     def hash_windows(batch):
         places = batch["places"]
@@ -143,22 +163,24 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
 
         return hash_runs(batch, window, starts_of, earliest_only=True)
 
-    repeated = (map_batches(texts.join(shared, document), hash_windows, RUNS)
-                .withColumn("earliest", F.min("rival_id").over(same))
-                .where("settled or earliest < order_id")
-                .groupBy(document).agg(F.collect_set("start").alias("places")))
+    repeated = places_by_document(
+        map_batches(texts.join(shared, document), hash_windows, RUNS)
+        .withColumn("first", F.min("order_id").over(same))
+        .where(settled | (F.col("first") < F.col("order_id"))))
 
     def keep_rest(batch):
         kept, sizes, removed = [], [], []
-        for text, places in zip(batch["text"], batch["places"].to_pylist()):
+        for text, places, copied in zip(batch["text"], batch["places"].to_pylist(), batch["copied"].to_pylist()):
             tokens = words(text.as_py())
             sizes.append(len(tokens))
-            if places:
+            if copied and len(tokens) >= window:
+                tokens = []
+            elif places:
                 gone = covered(np.array(places), 0, window, len(tokens)).tolist()
                 tokens = [word for word, out in zip(tokens, gone) if not out]
             removed.append(sizes[-1] - len(tokens))
             kept.append(b" ".join(tokens).decode())
         return {"doc_id": batch["doc_id"], "text": kept, "n_words": sizes, "n_removed": removed}
 
-    return map_batches(texts.join(repeated, document, "left"), keep_rest,
+    return map_batches(texts.join(repeated, document, "left").join(copies, document, "left"), keep_rest,
                        "doc_id long, text string, n_words long, n_removed long")
