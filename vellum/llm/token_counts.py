@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vellum.llm.text import map_batches
 from vellum.llm.tokens import WordEncoder, read_tokenizer
+from vellum.storage import checkpoint
 
 BLOCK = 1024
 
@@ -35,8 +36,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     the longest length down, first within blocks of ``BLOCK`` lengths, then
     over the blocks, so no task sees all lengths. An empty table gives no row.
     """
-    bins = (lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
-            .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
+    bins = checkpoint(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+                      .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
     tokens = F.col("documents") * F.col("n_tokens")
     down = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
