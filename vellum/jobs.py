@@ -17,13 +17,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum import storage
+from vellum import schemas, storage
 from vellum.functions.time import ts_literal
 from vellum.operators import audit, bronze as br, export, marts, merge, quality, reconcile, scd2
 from vellum.operators import sketches
 from vellum.operators import parse
 from vellum.plans import deliveries
 from vellum.plans.nightly import WarehouseState, nightly_run
+from vellum.plans.rollback import roll_back
 from vellum.session import new_run_dir
 from vellum.sources import stage
 from vellum.sources.tables import Tables
@@ -32,6 +33,10 @@ from vellum.sources.tables import Tables
 NIGHTLY_BATCH_TS = "2026-01-01 06:00:00"
 # Batch time of the following night's run.
 NEXT_NIGHT_BATCH_TS = "2026-01-02 06:00:00"
+# Batch time of the first night of a warehouse set up in the middle of the month.
+FIRST_NIGHT_BATCH_TS = "2025-12-16 06:00:00"
+# Runs from this batch time on are undone by a rollback.
+ROLL_BACK_TO = "2025-11-01 00:00:00"
 # Moment at which the historical dimension is reconstructed.
 DIMENSION_AS_OF = "2025-06-30 12:00:00"
 # Last offset the change-feed consumer has read.
@@ -140,6 +145,16 @@ def approx_daily_active_customers(spark: SparkSession, tables_dir: str) -> DataF
     return sketches.approx_daily_active_customers(Tables(spark, tables_dir).order_facts)
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return marts.customer_retention(Tables(spark, tables_dir).order_facts)
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items found in the same order, and how much more often than by chance."""
+    return marts.items_bought_together(Tables(spark, tables_dir).order_facts)
+
+
 # ---------------------------------------------------------------- load log and stage
 
 def rewritten_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,6 +222,13 @@ def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.late_order_arrivals(parse.order_headers(orders, ["modified_at"]))
 
 
+def delivery_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order file: which delivered lines never reached the facts, and their worth."""
+    t = Tables(spark, tables_dir)
+    order_files = stage.route_files(t.stage_files).where("to_orders")
+    return reconcile.delivered_lines(order_files, t.load_history, _all_order_lines(t), t.order_facts)
+
+
 # ---------------------------------------------------------------- checks and audits
 
 def dq_no_null_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,6 +294,12 @@ def parse_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.parse_order_lines(docs, ["file_id", "line_no"])
 
 
+def _all_order_lines(t: Tables) -> DataFrame:
+    """Order lines of the whole stage, loaded before or not, parsed once."""
+    docs = stage.object_documents(stage.routed_documents(t.stage_files, t.stage_lines, stage.ORDERS))
+    return storage.checkpoint(parse.parse_order_lines(docs, ["modified_at", "file_id", "line_no"]))
+
+
 def quarantine_unconvertible_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with unconvertible values; written to a side table."""
     t = Tables(spark, tables_dir)
@@ -404,6 +432,21 @@ def silver_orders_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.order_facts.select(*marts.FACT_COLUMNS).unionByName(written)
 
 
+def upsert_corrected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table with each delivered order in its latest state, written."""
+    t = Tables(spark, tables_dir)
+    facts = merge.replace_orders(t.order_facts, _all_order_lines(t), ts_literal(NIGHTLY_BATCH_TS))
+    return storage.write(facts, f"{new_run_dir(spark, 'corrected_orders')}/facts")
+
+
+def repair_customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension with its history repaired, written; rows without an id go to a side table."""
+    versions = Tables(spark, tables_dir).customer_versions
+    run = new_run_dir(spark, "repaired")
+    storage.write(versions.where(F.col("customer_id").isNull()), f"{run}/without_id")
+    return storage.write(scd2.repaired(versions), f"{run}/dimension")
+
+
 def gold_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored daily sales upserted with totals of all facts, written."""
     t = Tables(spark, tables_dir)
@@ -452,6 +495,13 @@ def initial_state(t: Tables) -> WarehouseState:
                           customer_summary=t.customer_summary_prior)
 
 
+def empty_state(spark: SparkSession) -> WarehouseState:
+    """The tables of a warehouse that has never run."""
+    return WarehouseState(*[schemas.empty(spark, schema) for schema in (
+        schemas.LOAD_HISTORY, schemas.CUSTOMER_VERSIONS, schemas.ORDER_FACTS, schemas.DAILY_SALES,
+        schemas.CUSTOMER_SUMMARY)])
+
+
 def daily_medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nightly run; returns the new daily sales table.
 
@@ -498,6 +548,27 @@ def rerun_without_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return second.state.daily_sales
 
 
+def initial_then_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension after two nights that start from an empty warehouse.
+
+    The first night sees the files delivered before it; the second continues
+    from its tables and load log and reads the rest.
+    """
+    t = Tables(spark, tables_dir)
+    early = t.stage_files.where(F.col("modified_at") < ts_literal(FIRST_NIGHT_BATCH_TS))
+    first = nightly_run(early, t.stage_lines, empty_state(spark), FIRST_NIGHT_BATCH_TS,
+                        new_run_dir(spark, "first_night"))
+    second = nightly_run(t.stage_files, t.stage_lines, first.state, NIGHTLY_BATCH_TS,
+                         new_run_dir(spark, "second_night"))
+    return second.state.dimension
+
+
+def roll_back_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undo every run since ``ROLL_BACK_TO``; returns the restored dimension."""
+    return roll_back(initial_state(Tables(spark, tables_dir)), ts_literal(ROLL_BACK_TO),
+                     new_run_dir(spark, "rolled_back")).dimension
+
+
 # ---------------------------------------------------------------- replaying deliveries
 
 def rebuild_dimension_from_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,6 +588,14 @@ def daily_sales_changes_by_delivery(spark: SparkSession, tables_dir: str) -> Dat
     return deliveries.daily_sales_changes(t.order_facts, inserted)
 
 
+def dimension_growth_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer versions each delivery opens and closes under the literal type 2 rules."""
+    t = Tables(spark, tables_dir)
+    docs = deliveries.delivered_customers(t.stage_files, t.stage_lines, FIRST_DELIVERY)
+    return scd2.growth_by_batch(t.customer_versions, storage.checkpoint(docs),
+                                deliveries.delivery_dates(t.stage_files, FIRST_DELIVERY))
+
+
 # ---------------------------------------------------------------- exports
 
 def _written_documents(spark: SparkSession, docs: DataFrame, label: str, key: str) -> DataFrame:

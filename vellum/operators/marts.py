@@ -9,15 +9,14 @@ small measured side and splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.money import exact_sum, money_sum
 from vellum.functions.time import epoch_micros
+from vellum.operators.merge import FACT_COLUMNS
 from vellum.operators.scd2 import current_customers
 
-FACT_COLUMNS = ["order_id", "customer_id", "item_name", "price", "qty", "total_item_cost",
-                "order_date", "loaded_at"]
 DAILY_SALES_COLUMNS = ["sales_date", "total_orders", "total_revenue"]
 SUMMARY_COLUMNS = ["customer_id", "name", "total_spent", "total_items_bought",
                    "first_order_date", "last_order_date"]
@@ -134,3 +133,49 @@ def customers_without_orders(facts: DataFrame, dimension: DataFrame) -> DataFram
     current = current_customers(dimension).where(F.col("customer_id").isNotNull())
     return current.join(ordering, "customer_id", "left_anti").select(
         "customer_id", "name", "email", "city")
+
+
+def customer_retention(facts: DataFrame) -> DataFrame:
+    """Customers active and revenue per month of first order and months since.
+
+    Facts are first reduced to one row per customer and month, so the window
+    that finds a customer's first month sees a row per month at most.
+    """
+    month = F.trunc("order_date", "month")
+    monthly = (facts.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+               .groupBy("customer_id", month.alias("month"))
+               .agg(exact_sum(F.col("total_item_cost")).alias("spent")))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    dated = monthly.withColumn("cohort_month", first)
+    months_since = ((F.year("month") - F.year("cohort_month")) * 12
+                    + F.month("month") - F.month("cohort_month")).cast("bigint")
+    cohorts = dated.groupBy("cohort_month", months_since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum("spent").cast("double").alias("revenue"))
+    started = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return cohorts.select("cohort_month", "months_since", started.alias("cohort_size"),
+                          "active_customers", "revenue")
+
+
+def items_bought_together(facts: DataFrame) -> DataFrame:
+    """Pairs of items found in one order, with their lift over chance.
+
+    ``lift`` is how many times more orders hold both items than would if the
+    items were bought independently. Baskets meet themselves on the order id
+    and pairs are counted before they are shuffled.
+    """
+    baskets = (facts.where(F.col("order_id").isNotNull() & F.col("item_name").isNotNull())
+               .select("order_id", "item_name").distinct())
+    left = baskets.select("order_id", F.col("item_name").alias("item_a"))
+    right = baskets.select("order_id", F.col("item_name").alias("item_b"))
+    pairs = (left.join(right, "order_id").where(F.col("item_a") < F.col("item_b"))
+             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    items = baskets.groupBy("item_name").agg(F.count(F.lit(1)).alias("orders"))
+    orders = baskets.agg(F.count_distinct("order_id").cast("double")).scalar()
+    return (pairs.join(items.select(F.col("item_name").alias("item_a"), F.col("orders").alias("orders_a")),
+                       "item_a")
+            .join(items.select(F.col("item_name").alias("item_b"), F.col("orders").alias("orders_b")), "item_b")
+            .select("item_a", "item_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together") * orders
+                     / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))

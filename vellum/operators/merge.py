@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from vellum.operators.joins import broadcast_if_small
 
 ORDER_KEY = ["order_id", "item_name"]
+FACT_COLUMNS = ["order_id", "customer_id", "item_name", "price", "qty", "total_item_cost",
+                "order_date", "loaded_at"]
 
 
 class MergeConflictError(ValueError):
@@ -48,9 +50,7 @@ def insert_only(facts: DataFrame, batch: DataFrame, batch_ts: Column) -> DataFra
     added = new_order_lines(batch, facts).select(
         "order_id", "customer_id", "item_name", "price", "qty", "total_item_cost",
         "order_date", batch_ts.alias("loaded_at"))
-    columns = ["order_id", "customer_id", "item_name", "price", "qty", "total_item_cost",
-               "order_date", "loaded_at"]
-    return facts.select(*columns).unionByName(added)
+    return facts.select(*FACT_COLUMNS).unionByName(added)
 
 
 def _matched(target: DataFrame, source: DataFrame, keys: list[str], null_safe: bool = False):
@@ -154,3 +154,21 @@ def ignored_corrections(batch: DataFrame, facts: DataFrame) -> DataFrame:
     differing = lines.join(versions, same, "left_anti")
     return differing.select("file_id", "line_no", "item_index", "order_id", "item_name",
                             "fact_lines")
+
+
+def replace_orders(facts: DataFrame, lines: DataFrame, batch_ts: Column) -> DataFrame:
+    """The facts with every delivered order as its latest document states it.
+
+    ``lines`` are order lines with their document's ``modified_at, file_id,
+    line_no``, materialised, since they are read several times. The latest
+    document's lines replace all facts of its order. Lines without an order id
+    belong to no order and are added; facts of other orders stay as they are.
+    """
+    document = F.struct("modified_at", "file_id", "line_no")
+    keyed = lines.where(F.col("order_id").isNotNull())
+    latest = keyed.groupBy("order_id").agg(F.max(document).alias("_latest"))
+    stated = keyed.join(latest, "order_id").where(document == F.col("_latest")).drop("_latest")
+    added = stated.unionByName(lines.where(F.col("order_id").isNull())).withColumn("loaded_at", batch_ts)
+    delivered = broadcast_if_small(keyed.select("order_id").distinct())
+    return facts.join(delivered, "order_id", "left_anti").select(*FACT_COLUMNS).unionByName(
+        added.select(*FACT_COLUMNS))

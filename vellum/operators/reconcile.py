@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.functions.money import exact_sum
+from vellum.operators.merge import ORDER_KEY, existing_keys_for
+from vellum.sources.stage import FILE_KEY
+
 # Money amounts further apart than this are different.
 MONEY_TOLERANCE = 0.005
 
@@ -63,3 +67,32 @@ def customer_summary(stored: DataFrame, source: DataFrame) -> DataFrame:
         F.when(in_s, F.col("st_name")).otherwise(F.col("f_name")).alias("name"),
         status.alias("status"), "stored_spent", "source_spent", "stored_items",
         "source_items").where(F.col("status").isNotNull())
+
+
+def delivered_lines(order_files: DataFrame, load_history: DataFrame, lines: DataFrame,
+                    facts: DataFrame) -> DataFrame:
+    """Per order file: how many of its lines the facts have, lack or cannot tell.
+
+    A line arrived when some fact has its order id and item name, whatever its
+    price; without either it is untraceable. ``lines`` should be materialised.
+    They are counted per file and key before they meet the facts.
+    """
+    loaded = load_history.select(*FILE_KEY).distinct().withColumn("loaded", F.lit(True))
+    known = existing_keys_for(lines, facts).distinct().withColumn("_known", F.lit(True))
+    keyed = lines.groupBy("file_id", *ORDER_KEY).agg(
+        F.count(F.lit(1)).alias("n"), exact_sum(F.col("total_item_cost")).alias("cost"))
+    untraceable = F.col("order_id").isNull() | F.col("item_name").isNull()
+    fate = (F.when(untraceable, "untraceable").when(F.col("_known"), "arrived").otherwise("missing"))
+
+    def total(label: str, value: str):
+        return F.sum(F.when(F.col("fate") == label, F.col(value)))
+
+    counts = (keyed.join(known, ORDER_KEY, "left").withColumn("fate", fate).groupBy("file_id").agg(
+        F.sum("n").alias("order_lines"), total("arrived", "n").alias("arrived"),
+        total("missing", "n").alias("missing"), total("untraceable", "n").alias("untraceable"),
+        total("missing", "cost").cast("double").alias("missing_cost")))
+    return (order_files.join(loaded, FILE_KEY, "left").join(counts, "file_id", "left")
+            .fillna(False, ["loaded"])
+            .fillna(0, ["order_lines", "arrived", "missing", "untraceable", "missing_cost"])
+            .select("file_id", "path", "loaded", "order_lines", "arrived", "missing", "untraceable",
+                    "missing_cost"))

@@ -45,19 +45,24 @@ def _differs_from_some(row_value: Column, low: Column, high: Column) -> Column:
             & ((low != row_value) | (high != row_value)))
 
 
-def _tracked_ranges(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+def _tracked_ranges(batch: DataFrame, *keys: str) -> DataFrame:
+    return batch.where(F.col("customer_id").isNotNull()).groupBy("customer_id", *keys).agg(
         F.min("city").alias("_city_lo"), F.max("city").alias("_city_hi"),
         F.min("email").alias("_email_lo"), F.max("email").alias("_email_hi"),
         F.lit(True).alias("_in_batch"))
 
 
+def _changed_by_ranges() -> Column:
+    """Whether a row's city or email differs from some document of the joined ranges."""
+    return (_differs_from_some(F.col("city"), F.col("_city_lo"), F.col("_city_hi"))
+            | _differs_from_some(F.col("email"), F.col("_email_lo"), F.col("_email_hi")))
+
+
 def _with_changed_flag(dimension: DataFrame, batch: DataFrame) -> DataFrame:
     ranges = _tracked_ranges(batch)
     joined = dimension.join(ranges, "customer_id", "left")
     changed = ((F.col("is_current") == F.lit(True)) & F.col("_in_batch").isNotNull()
-               & (_differs_from_some(F.col("city"), F.col("_city_lo"), F.col("_city_hi"))
-                  | _differs_from_some(F.col("email"), F.col("_email_lo"), F.col("_email_hi"))))
+               & _changed_by_ranges())
     return joined.withColumn("_changed", F.coalesce(changed, F.lit(False)))
 
 
@@ -153,6 +158,31 @@ def apply_clean(dimension: DataFrame, batch: DataFrame, batch_ts: Column) -> Dat
     return kept.unionByName(opened).unionByName(anonymous)
 
 
+def _versions_of_states(states: DataFrame) -> DataFrame:
+    """Versions from what was known of each customer at each ``start_date``.
+
+    Neighbouring states with equal city and email (NULL equals NULL) form one
+    version, which takes name and country from the last of them.
+    """
+    order = Window.partitionBy("customer_id").orderBy("start_date")
+    opens = (F.lag("start_date").over(order).isNull()
+             | ~F.lag("city").over(order).eqNullSafe(F.col("city"))
+             | ~F.lag("email").over(order).eqNullSafe(F.col("email")))
+    numbered = states.withColumn("_opens", opens.cast("int")).withColumn(
+        "_version", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    versions = numbered.groupBy("customer_id", "_version").agg(
+        F.max_by("name", "start_date").alias("name"),
+        F.max_by("country", "start_date").alias("country"),
+        F.min_by("city", "start_date").alias("city"),
+        F.min_by("email", "start_date").alias("email"),
+        F.min("start_date").alias("start_date"),
+    )
+    following = Window.partitionBy("customer_id").orderBy("_version")
+    dated = versions.withColumn("end_date", F.lead("start_date").over(following))
+    return dated.select("customer_id", "name", "email", "city", "country",
+                        F.col("end_date").isNull().alias("is_current"), "start_date", "end_date")
+
+
 def rebuild_from_batches(batches: DataFrame) -> DataFrame:
     """The dimension that applying ``apply_clean`` batch after batch to an empty
     dimension gives, computed in one pass.
@@ -165,30 +195,64 @@ def rebuild_from_batches(batches: DataFrame) -> DataFrame:
     (city, email) in batch order: gaps and islands over at most one document
     per customer and batch.
     """
-    grouped = _one_document_per_key(batches, ["batch_ts"])
-    per_batch = grouped.where(F.col("customer_id").isNotNull())
-    order = Window.partitionBy("customer_id").orderBy("batch_ts")
-    opens = (F.lag("batch_ts").over(order).isNull()
-             | ~F.lag("city").over(order).eqNullSafe(F.col("city"))
-             | ~F.lag("email").over(order).eqNullSafe(F.col("email")))
-    numbered = per_batch.withColumn("_opens", opens.cast("int")).withColumn(
-        "_version", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = numbered.groupBy("customer_id", "_version").agg(
-        F.min("batch_ts").alias("start_date"),
-        F.max_by("name", "batch_ts").alias("name"),
-        F.max_by("country", "batch_ts").alias("country"),
-        F.min_by("city", "batch_ts").alias("city"),
-        F.min_by("email", "batch_ts").alias("email"),
-    )
-    following = Window.partitionBy("customer_id").orderBy("_version")
-    dated = versions.withColumn("end_date", F.lead("start_date").over(following))
-    keyed = dated.select("customer_id", "name", "email", "city", "country",
-                         F.col("end_date").isNull().alias("is_current"), "start_date",
-                         "end_date")
-    anonymous = new_versions(grouped.where(F.col("customer_id").isNull()), F.col("batch_ts"))
+    grouped = _one_document_per_key(batches, ["batch_ts"]).withColumnRenamed("batch_ts", "start_date")
+    keyed = _versions_of_states(grouped.where(F.col("customer_id").isNotNull()))
+    anonymous = new_versions(grouped.where(F.col("customer_id").isNull()), F.col("start_date"))
     return keyed.unionByName(anonymous)
 
 
+def repaired(dimension: DataFrame) -> DataFrame:
+    """The history with gap-free validity and one current row per customer.
+
+    Of rows that start together the greatest by email, city, name and country
+    counts (NULL lowest). Stored flags and end dates are worked out anew: a
+    version ends where the next starts, and the latest is open, since
+    customers are never deleted. Rows without a customer id are left out.
+    """
+    state = F.max(F.struct("email", "city", "name", "country"))
+    states = (dimension.where(F.col("customer_id").isNotNull())
+              .groupBy("customer_id", "start_date").agg(state.alias("s"))
+              .select("customer_id", "start_date", "s.*"))
+    return _versions_of_states(states)
+
+
+def growth_by_batch(dimension: DataFrame, batches: DataFrame, dates: DataFrame) -> DataFrame:
+    """Versions that ``apply_literal`` opens and closes, batch after batch.
+
+    ``batches`` holds customer documents with the ``delivery_date`` of their
+    batch, ``dates`` every delivery date once. A version is closed by the first
+    later batch with a document that differs from it, so each distinct version
+    meets its customer's batches once instead of the dimension being rewritten
+    per batch.
+    """
+    current = current_customers(dimension)
+    versions = (current.select("customer_id", "city", "email", F.lit(None).cast("date").alias("opened_on"))
+                .unionByName(batches.select("customer_id", "city", "email",
+                                            F.col("delivery_date").alias("opened_on")))
+                .where(F.col("customer_id").isNotNull())
+                .groupBy("customer_id", "city", "email", "opened_on").agg(F.count(F.lit(1)).alias("rows")))
+    ranges = _tracked_ranges(batches, "delivery_date")
+    later = F.col("opened_on").isNull() | (F.col("delivery_date") > F.col("opened_on"))
+    closed = (versions.join(ranges, "customer_id").where(later & _changed_by_ranges())
+              .groupBy("customer_id", "city", "email", "opened_on", "rows")
+              .agg(F.min("delivery_date").alias("delivery_date"))
+              .groupBy("delivery_date").agg(F.sum("rows").alias("closed")))
+    opened = batches.groupBy("delivery_date").agg(F.count(F.lit(1)).alias("opened"))
+    steps = (dates.join(opened, "delivery_date", "left").join(closed, "delivery_date", "left")
+             .fillna(0, ["opened", "closed"]))
+    # One row per delivery: the running totals need no partitions.
+    upto = Window.orderBy("delivery_date").rowsBetween(Window.unboundedPreceding, 0)
+    before = dimension.agg(F.count(F.lit(1))).scalar()
+    current_before = current.agg(F.count(F.lit(1))).scalar()
+    return steps.select(
+        "delivery_date", "opened", "closed",
+        F.sum("opened").over(upto).alias("_opened"),
+        F.sum(F.col("opened") - F.col("closed")).over(upto).alias("_added")).select(
+        "delivery_date", "opened", "closed",
+        (before + F.col("_opened")).alias("total_versions"),
+        (current_before + F.col("_added")).alias("current_versions"))
+
+
 def as_of(dimension: DataFrame, moment: Column) -> DataFrame:
     """Rows valid at ``moment`` whatever their current flag (NULL keys included)."""
     valid = (F.col("start_date") <= moment) & (F.col("end_date").isNull()

@@ -38,6 +38,14 @@ def batch_time(delivery_date):
         F.lit(0), F.lit(BATCH_HOUR))
 
 
+def delivery_dates(stage_files: DataFrame, first_day: date) -> DataFrame:
+    """Every ``delivery_date`` from ``first_day`` to the last file's, days without files included."""
+    first = F.lit(first_day.isoformat()).cast("date")
+    last = F.max("delivery_date")
+    return assign_deliveries(stage_files, first_day).agg(
+        F.sequence(first, last).alias("days")).select(F.explode("days").alias("delivery_date"))
+
+
 def delivered_documents(stage_files: DataFrame, stage_lines: DataFrame, first_day: date,
                         entity: str | None = None) -> DataFrame:
     """Object documents of routed files (of one entity, if given) with ``delivery_date`` and ``batch_ts``."""
