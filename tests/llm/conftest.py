@@ -13,7 +13,8 @@ def texts():
     passage = write(70)
     rows |= {41: None, 42: "", 43: " \n\t ", 44: "One two", 45: rows[3], 46: rows[3], 47: rows[3].replace(" ", "\n", 1),
              48: write(40) + " " + passage, 49: passage + " " + write(30), 50: passage, 51: write(20_000),
-             52: "spam " * 300, 53: "a b c\na b c\n\n a b c\n$$ ** é ü\u2003x", 54: "über Ärger İstanbul " * 30}
+             52: "spam " * 300, 53: "a b c\na b c\n\n a b c\n$$ ** é ü\u2003x", 54: "über Ärger İstanbul " * 30,
+             55: "ends<|endoftext|>here <|startoftext|> it's. <|endoftext|"}
     return rows
 
 

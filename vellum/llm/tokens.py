@@ -7,6 +7,7 @@ own, so ids are looked up per distinct word and only new words are encoded.
 from __future__ import annotations
 
 import os
+import re
 import struct
 
 CACHE_WORDS = 400_000
@@ -32,6 +33,10 @@ class WordEncoder(dict):
         super().__init__()
         loaded = Tokenizer.from_str(tokenizer)
         self.model, self.normalizer, self.splitter = loaded.model, loaded.normalizer, loaded.pre_tokenizer
+        # Tokens such as an end-of-text mark have one id wherever a text spells them out.
+        self.marks = {token.content.encode(): struct.pack("<I", token_id)
+                      for token_id, token in loaded.get_added_tokens_decoder().items()}
+        self.mark_pattern = re.compile(b"(" + b"|".join(map(re.escape, self.marks)) + b")") if self.marks else None
 
     @classmethod
     def shared(cls, tokenizer: str) -> "WordEncoder":
@@ -57,4 +62,8 @@ class WordEncoder(dict):
 
     def encode(self, text: bytes | None) -> bytes:
         """Ids of a whole text, four bytes each."""
-        return b"".join(map(self.__getitem__, text.lower().split())) if text else b""
+        if not text:
+            return b""
+        if self.mark_pattern and self.mark_pattern.search(text):
+            return b"".join(self.marks.get(part) or self.encode(part) for part in self.mark_pattern.split(text))
+        return b"".join(map(self.__getitem__, text.lower().split()))
