@@ -3,8 +3,9 @@
 Three patterns find assigned values, access key ids and long hexadecimal
 strings. A battery of randomness tests then judges other long unbroken strings:
 uniform use of the alphabet (chi-squared), runs above and below its middle, and
-correlation of neighbouring symbols, each for the encoding that the string
-fits. Strings that pass are reported where their encoding and length class
+correlation of neighbouring symbols, each for the narrowest encoding that the
+string fits. As a secret may stand in a path or behind a prefix, every run of one
+alphabet in such a string is judged by itself. Strings that pass are reported where their encoding and length class
 holds few false discoveries over the whole corpus.
 """
 
@@ -22,6 +23,8 @@ ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+# Alphabets of secrets. A candidate may mix them, as a URL's path with a token does.
+RUNS = ("[A-Za-z0-9]{20,}", "[A-Za-z0-9+]{20,}", "[A-Za-z0-9+/]{20,}", "[A-Za-z0-9_-]{20,}")
 KINDS = ("assign", "access", "hex", "random")
 
 # Encodings that a string may fit, the narrowest first: name, pattern, symbols in order.
@@ -30,6 +33,9 @@ ENCODINGS = (
     ("hex", "^[0-9a-f]+$", "0123456789abcdef"),
     ("upper hex", "^[0-9A-F]+$", "0123456789ABCDEF"),
     ("base32", "^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("lower case and digits", "^[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789"),
+    ("upper case and digits", "^[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"),
+    ("letters and digits", "^[A-Za-z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
     ("base64", "^[A-Za-z0-9+/]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     ("base64url", "^[A-Za-z0-9_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 )
@@ -54,6 +60,33 @@ def located(text: Column, pattern: str, kind_no: int, found: Column) -> Column:
     ).otherwise(none)
 
 
+def runs(candidates: Column) -> Column:
+    """Every longest run of one of the alphabets ``RUNS`` within the candidates, each once."""
+
+    def within(span: Column) -> Column:
+        found = F.array_distinct(F.concat(*[
+            located(span["value"], pattern, 3, F.regexp_extract_all(span["value"], F.lit(pattern), F.lit(0)))
+            for pattern in RUNS]))
+        return F.transform(found, lambda x: F.struct(
+            (span["start"] + x["start"]).alias("start"), (span["start"] + x["end"]).alias("end"),
+            x["value"].alias("value")))
+
+    return F.flatten(F.transform(candidates, within))
+
+
+def united(spans: Column) -> Column:
+    """``spans`` (start and end) in order, with one span in place of those that overlap."""
+
+    def step(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        both = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        return F.when(span["start"] < last["end"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both))
+                      ).otherwise(F.concat(done, F.array(span)))
+
+    ends = F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+    return F.aggregate(F.array_sort(ends), F.array().cast("array<struct<start:int,end:int>>"), step)
+
+
 def upper_tail(x: Column) -> Column:
     """Chance that a chi-squared variable with three degrees of freedom exceeds ``x``.
 
@@ -90,8 +123,7 @@ def randomness(value: Column, symbols: Column) -> Column:
 def tested(spans: Column) -> Column:
     """Candidates with their encoding, length class and p-value.
 
-    Pure digits (card, phone and order numbers) and strings that fit no
-    encoding are left out.
+    Pure digits (card, phone and order numbers) are left out.
     """
 
     def fit(span: Column) -> Column:
@@ -138,7 +170,8 @@ def find_secrets(documents: DataFrame, false_rate: float = 0.1) -> DataFrame:
 
     A span has ``start``, ``kind_no`` (its place in ``KINDS``) and ``end``, in
     code points. Spans of different patterns may overlap; a random string is
-    reported only where no other span touches it. A null text has no spans.
+    reported only where no other span touches it, and overlapping random strings
+    as one. A null text has no spans.
     Texts are gone through whole, whatever their length. An input column named
     ``secret_spans`` is replaced. The table of limits has at most one row for
     each encoding and half doubling of length.
@@ -153,7 +186,7 @@ def find_secrets(documents: DataFrame, false_rate: float = 0.1) -> DataFrame:
     found = found.withColumn("_base", F.concat(
         F.filter("_spans0", lambda x: value_size(x) >= 6),
         F.filter("_spans1", lambda x: x["end"] - x["start"] >= 20), "_spans2"))
-    found = found.withColumn("_random", tested(F.filter("_spans3", lambda x: ~F.exists(
+    found = found.withColumn("_random", tested(F.filter(runs(F.col("_spans3")), lambda x: ~F.exists(
         "_base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))))
     found = checkpoint(found.drop("secret_spans", *[f"_{a}{no}" for a in ("found", "spans") for _, no in kinds]))
     limits = acceptance(found.select(F.inline("_random")), false_rate)
@@ -165,7 +198,7 @@ def find_secrets(documents: DataFrame, false_rate: float = 0.1) -> DataFrame:
     return (found.crossJoin(F.broadcast(limits))
             .withColumn("secret_spans", F.array_sort(F.concat(
                 F.transform("_base", lambda x: plain(x, x["kind_no"])),
-                F.transform(passed, lambda x: plain(x, F.lit(3))))))
+                F.transform(united(passed), lambda x: plain(x, F.lit(3))))))
             .drop("_base", "_random", "_limits"))
 
 
