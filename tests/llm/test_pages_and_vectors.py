@@ -31,6 +31,17 @@ def test_urls_are_judged_by_the_longest_rule_then_by_host(spark):
     assert url_filter.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_hosts_without_outcomes_take_their_domains_reputation(spark):
+    urls = [(f"http://h{i % 6}.bad{i % 5}.org/{i}", 1) for i in range(300)]
+    urls += [(f"http://h{i % 6}.fine{i % 20}.org/{i}", 0) for i in range(1200)]
+    unknown = {"http://new.bad1.org/": "block", "http://new.fine1.org/": "allow",
+               "http://new.other.org/": "allow", "http://new.other.net/": "allow", None: "allow"}
+    pages = spark.createDataFrame(urls + [(url, None) for url in unknown], "url string, outcome int")
+    got = {row.url: row.verdict for row in url_filter.judge_urls(pages, {}).collect()}
+    assert {url: got[url] for url in unknown} == unknown
+    assert all(got[url] == ("block" if ".bad" in url else "allow") for url, _ in urls)
+
+
 def exact(vectors, query, k):
     own = vectors[query]
     scores = sorted((-sum(a * b for a, b in zip(own, v)), i) for i, v in vectors.items() if i != query)

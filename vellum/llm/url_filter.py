@@ -5,6 +5,7 @@ host's share of bad pages is an empirical-Bayes estimate: the host's own
 outcomes are added to a beta prior centred on its registered domain's estimate,
 which leans on its suffix's, which leans on the whole table's. How strongly a
 level leans on the one above follows from how much its groups really differ.
+A host without outcomes takes what its domain and suffix tell.
 A host is blocked only if the lower posterior bound of its share is high.
 """
 
@@ -44,48 +45,53 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def host_reputation(pages: DataFrame, bound_errors: float = 2.0) -> DataFrame:
-    """``host``, ``bad_share`` and its lower ``bound`` for every host with outcomes.
+    """``host``, ``bad_share`` and its lower ``bound`` for every host.
 
     ``pages`` has ``host`` and ``outcome`` (1 bad, 0 fine, null unknown). Port
     and user name do not count towards domain and suffix; the registered domain
     is taken to be the last two labels. The bound lies ``bound_errors``
-    posterior standard deviations below the estimate. Outcomes are summed per
-    host before anything is joined.
+    posterior standard deviations below the estimate; they hold the uncertainty of
+    the levels above as far as the estimate leans on them. Outcomes are summed
+    per host before anything is joined.
     """
     name = F.regexp_replace(F.regexp_replace("host", r"^.*@", ""), r":\d*$", "")
-    hosts = checkpoint(pages.where("outcome is not null").groupBy("host")
-                       .agg(F.count("*").alias("n"), F.sum("outcome").alias("bad"))
+    hosts = checkpoint(pages.groupBy("host")
+                       .agg(F.count("outcome").alias("n"), F.coalesce(F.sum("outcome"), F.lit(0)).alias("bad"))
                        .withColumns({"domain": F.substring_index(name, ".", -2), "suffix": F.substring_index(name, ".", -1)}))
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
-    known = hosts.withColumn("share", F.lit(((total.bad or 0) + 1) / ((total.n or 0) + 2)))
+    share = ((total.bad or 0) + 1) / ((total.n or 0) + 2)
+    known = hosts.withColumns({"share": F.lit(share), "variance": F.lit(share * (1 - share) / ((total.n or 0) + 3))})
     for level in LEVELS:
         above = LEVELS[:LEVELS.index(level)]
         groups = known.groupBy(*above, level).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"),
-                                                  F.first("share").alias("prior"))
+                                                  F.first("share").alias("prior"), F.first("variance").alias("above"))
         surplus = F.pow(F.col("bad") - F.col("n") * F.col("prior"), 2) / (F.col("prior") * (1 - F.col("prior")))
         spread = groups.agg(F.sum(surplus - F.col("n")).alias("more"),
                             F.sum(F.col("n") * (F.col("n") - 1)).alias("pairs")).first()
         correlation = min(max((spread.more or 0.0) / (spread.pairs or 1), 1e-4), 0.99)
         strength = 1 / correlation - 1
         share = (F.col("bad") + strength * F.col("prior")) / (F.col("n") + strength)
+        variance = (share * (1 - share) / (F.col("n") + strength + 1)
+                    + F.col("above") * F.pow(strength / (F.col("n") + strength), 2))
         if level == "host":
-            error = F.sqrt(share * (1 - share) / (F.col("n") + strength + 1))
-            return groups.select("host", share.alias("bad_share"), (share - bound_errors * error).alias("bound"))
-        known = known.drop("share").join(groups.select(*above, level, share.alias("share")), [*above, level])
+            return groups.select("host", share.alias("bad_share"),
+                                 (share - bound_errors * F.sqrt(variance)).alias("bound"))
+        known = known.drop("share", "variance").join(
+            groups.select(*above, level, share.alias("share"), variance.alias("variance")), [*above, level])
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], worst_share: float = 0.5) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
     ``pages`` has ``url`` and ``outcome``. A page that no rule fits is blocked
-    if its host's bound exceeds ``worst_share``; hosts without outcomes are
-    allowed, as are null URLs. Added columns replace input columns of the same
+    if its host's bound exceeds ``worst_share``, whether or not the host has outcomes
+    of its own. URLs without a host are allowed, as are null URLs. Added columns replace input columns of the same
     name. Only hosts to be blocked are joined with the pages.
     """
     host, path = url_parts(F.col("url"))
     parted = pages.withColumns({"host": host, "path": path})
     judged = parted.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
-    blocked = (host_reputation(parted).where(F.col("bound") > worst_share)
+    blocked = (host_reputation(parted).where((F.col("bound") > worst_share) & (F.col("host") != ""))
                .select(F.col("host").alias("_blocked")))
     by_rule = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")] if rules else F.lit(None)
     return (judged.join(blocked, F.col("host") == F.col("_blocked"), "left")
