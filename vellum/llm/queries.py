@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.llm import (language_model, mixing, nearest, packing, quality, secrets, simhash, substring_dedup,
-                        token_counts, url_filter)
+                        token_counts, url_filter, vector_groups)
 from vellum.llm.text import word_count
 
 SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -83,6 +83,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.search(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's links to others of its label with a cosine of 0.98 or more, and its group."""
+    return vector_groups.near_groups(read(spark, tables_dir, "embeddings"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's counts and whether the quality rules keep it."""
     return quality.apply_rules(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")).select(
