@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+# What precedes the next number of a JSON text, whole strings included, and the number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 # 'yyyy-MM-dd HH:mm:ss', or 'yyyy-MM-ddTHH:mm:ss' with an optional trailing 'Z'.
 _TIMESTAMP_SHAPE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
                     r"(?: [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?)\z")
@@ -81,10 +83,20 @@ def to_bigint(f: Field) -> Column:
                   f.text.try_cast("bigint")))
 
 
-def to_text(f: Field) -> Column:
-    """JSON strings unchanged, numbers and booleans as text, anything else NULL."""
+def quoted_numbers(document: Column) -> Column:
+    """A JSON document whose numbers are strings, written as they stood."""
+    return F.regexp_replace(document, _NEXT_NUMBER, '$1"$2"')
+
+
+def to_text(f: Field, document: Column, path: str) -> Column:
+    """JSON strings unchanged, numbers and booleans as written, anything else NULL.
+
+    A variant holds a number's value and not its text, so ``12.50`` is taken
+    from the ``document``, in which the field lies at ``path``.
+    """
     k = kind_of(f.type_name, f.value)
-    return F.when(k.isin("string", "number", "boolean"), f.text)
+    written = F.try_variant_get(F.try_parse_json(quoted_numbers(document)), path, "string")
+    return F.when(k.isin("string", "boolean"), f.text).when(k == "number", written)
 
 
 def to_string_only(f: Field) -> Column:

@@ -22,9 +22,10 @@ def date_literal(value: date | str) -> Column:
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ value."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    seconds = F.unix_date(F.to_date(ts)) * F.lit(86_400).cast("long") + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
 
 
 def format_ts(ts: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text of a timestamp (NULL stays NULL)."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """'yyyy-MM-dd HH:mm:ss' text of a TIMESTAMP_NTZ value as it stands (NULL stays NULL)."""
+    return F.substring(ts.cast("string"), 1, 19)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vellum import schemas, storage
 from vellum.functions.time import ts_literal
-from vellum.operators import audit, bronze as br, export, marts, merge, quality, reconcile, scd2
+from vellum.operators import audit, bronze as br, changes, export, marts, merge, quality, reconcile, scd2
 from vellum.operators import sketches
 from vellum.operators import parse
 from vellum.plans import deliveries
@@ -397,6 +397,13 @@ def silver_customers_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.write(dim, f"{run}/dimension")
 
 
+def dimension_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the night changes in the dimension, as inserted and deleted rows that another system can replay."""
+    before = Tables(spark, tables_dir).customer_versions.select(*scd2.DIMENSION_COLUMNS)
+    feed = changes.row_changes(before, silver_customers_scd2(spark, tables_dir))
+    return storage.write(feed, f"{new_run_dir(spark, 'dimension_changes')}/feed")
+
+
 def scd2_apply_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimension after the batch under the clean rules, written.
 

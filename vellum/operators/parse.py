@@ -10,7 +10,7 @@ quarantined) instead of failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions import convert as cv
@@ -28,20 +28,24 @@ ITEM_PATHS = {"item_name": "$.item_name", "price": "$.price", "qty": "$.qty"}
 
 
 def parse_customers(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus typed customer columns of the ``doc`` variant.
+    """``keep`` columns plus typed customer columns of the ``doc`` variant, parsed from ``raw_data``.
 
     Ids: JSON integers or integer strings. Name, email, city, country: JSON
-    strings unchanged, numbers and booleans as text. ``updated_at``: a
+    strings unchanged, numbers and booleans as written. ``updated_at``: a
     timestamp string read as written.
     """
-    fields = cv.with_fields(docs.select(*keep, "doc"), F.col("doc"), CUSTOMER_PATHS)
+    fields = cv.with_fields(docs.select(*keep, "doc", F.col("raw_data").alias("_written")), F.col("doc"), CUSTOMER_PATHS)
+
+    def text(name: str) -> Column:
+        return cv.to_text(Field.named(name), F.col("_written"), CUSTOMER_PATHS[name]).alias(name)
+
     return fields.select(
         *keep,
         cv.to_bigint(Field.named("customer_id")).alias("customer_id"),
-        cv.to_text(Field.named("name")).alias("name"),
-        cv.to_text(Field.named("email")).alias("email"),
-        cv.to_text(Field.named("city")).alias("city"),
-        cv.to_text(Field.named("country")).alias("country"),
+        text("name"),
+        text("email"),
+        text("city"),
+        text("country"),
         cv.to_timestamp(Field.named("updated_at")).alias("updated_at"),
     )
 

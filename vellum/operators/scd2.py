@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum import schemas
+from vellum.operators.neighbours import with_previous
 
 DIMENSION_COLUMNS = ["customer_id", "name", "email", "city", "country", "is_current",
                      "start_date", "end_date"]
@@ -165,22 +166,20 @@ def _versions_of_states(states: DataFrame) -> DataFrame:
     version, which takes name and country from the last of them.
     """
     order = Window.partitionBy("customer_id").orderBy("start_date")
-    opens = (F.lag("start_date").over(order).isNull()
+    opens = ((F.row_number().over(order) == 1)
              | ~F.lag("city").over(order).eqNullSafe(F.col("city"))
              | ~F.lag("email").over(order).eqNullSafe(F.col("email")))
     numbered = states.withColumn("_opens", opens.cast("int")).withColumn(
         "_version", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    # Structs order a NULL start before all others, as the window does.
     versions = numbered.groupBy("customer_id", "_version").agg(
-        F.max_by("name", "start_date").alias("name"),
-        F.max_by("country", "start_date").alias("country"),
-        F.min_by("city", "start_date").alias("city"),
-        F.min_by("email", "start_date").alias("email"),
-        F.min("start_date").alias("start_date"),
-    )
+        F.min(F.struct("start_date", "city", "email")).alias("_first"),
+        F.max(F.struct("start_date", "name", "country")).alias("_last"))
     following = Window.partitionBy("customer_id").orderBy("_version")
-    dated = versions.withColumn("end_date", F.lead("start_date").over(following))
-    return dated.select("customer_id", "name", "email", "city", "country",
-                        F.col("end_date").isNull().alias("is_current"), "start_date", "end_date")
+    dated = versions.withColumn("_next", F.lead("_first").over(following))
+    return dated.select("customer_id", "_last.name", "_first.email", "_first.city", "_last.country",
+                        F.col("_next").isNull().alias("is_current"), "_first.start_date",
+                        F.col("_next.start_date").alias("end_date"))
 
 
 def rebuild_from_batches(batches: DataFrame) -> DataFrame:
@@ -264,11 +263,12 @@ def as_of(dimension: DataFrame, moment: Column) -> DataFrame:
 def interval_audit(dimension: DataFrame) -> DataFrame:
     """Customers whose history has a wrong number of current rows, overlapping or
     gapped validity, or current flags that contradict end dates."""
-    order = Window.partitionBy("customer_id").orderBy("start_date",
-                                                      F.col("end_date").asc_nulls_last())
-    previous_end = F.lag("end_date").over(order)
-    has_previous = F.lag("start_date").over(order).isNotNull()
-    rows = dimension.where(F.col("customer_id").isNotNull()).select(
+    keyed = dimension.where(F.col("customer_id").isNotNull()).select("customer_id", "is_current", "start_date", "end_date")
+    ordered = with_previous(keyed, "customer_id", [F.asc_nulls_first("start_date"), F.asc_nulls_last("end_date")],
+                            ["end_date"])
+    previous_end = F.col("previous.end_date")
+    has_previous = F.col("previous").isNotNull()
+    rows = ordered.select(
         "customer_id",
         (F.col("is_current") == F.lit(True)).alias("_current"),
         (has_previous & (previous_end.isNull() | (F.col("start_date") < previous_end)))
@@ -294,14 +294,11 @@ def interval_audit(dimension: DataFrame) -> DataFrame:
 def attribute_changes(dimension: DataFrame) -> DataFrame:
     """A change log: which attributes differ between consecutive versions."""
     attributes = ["name", "email", "city", "country"]
-    order = Window.partitionBy("customer_id").orderBy(
-        "start_date", *[F.col(a).asc_nulls_first() for a in attributes])
-    has_previous = F.lag("start_date").over(order).isNotNull()
-    flags = [(~F.lag(a).over(order).eqNullSafe(F.col(a))).alias(f"{a}_changed")
-             for a in attributes]
-    pairs = dimension.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", F.col("start_date").alias("changed_at"),
-        has_previous.alias("_has_previous"), *flags)
+    keyed = dimension.where(F.col("customer_id").isNotNull()).select("customer_id", "start_date", *attributes)
+    ordered = with_previous(keyed, "customer_id", [F.asc_nulls_first(c) for c in ("start_date", *attributes)], attributes)
+    flags = [(~F.col(f"previous.{a}").eqNullSafe(F.col(a))).alias(f"{a}_changed") for a in attributes]
+    pairs = ordered.select("customer_id", F.col("start_date").alias("changed_at"),
+                           F.col("previous").isNotNull().alias("_has_previous"), *flags)
     any_change = F.col("name_changed") | F.col("email_changed") | F.col("city_changed") \
         | F.col("country_changed")
     return pairs.where(F.col("_has_previous") & any_change).drop("_has_previous")
