@@ -19,28 +19,28 @@ _TYPES = {"bigint": T.LongType(), "string": T.StringType(), "double": T.DoubleTy
           "timestamp_ntz": T.TimestampNTZType()}
 
 
-def _schema(spec: str) -> T.StructType:
+def table_schema(spec: str) -> T.StructType:
     """A schema from 'name type, name type, ...' (all columns nullable)."""
     fields = [part.split() for part in spec.split(",")]
     return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in fields])
 
 
-STAGE_FILES = _schema("file_id bigint, path string, size_bytes bigint, "
+STAGE_FILES = table_schema("file_id bigint, path string, size_bytes bigint, "
                       "modified_at timestamp_ntz")
-STAGE_LINES = _schema("file_id bigint, line_no bigint, body string")
-LOAD_HISTORY = _schema("path string, size_bytes bigint, modified_at timestamp_ntz, "
+STAGE_LINES = table_schema("file_id bigint, line_no bigint, body string")
+LOAD_HISTORY = table_schema("path string, size_bytes bigint, modified_at timestamp_ntz, "
                        "loaded_at timestamp_ntz")
-CUSTOMER_VERSIONS = _schema("customer_id bigint, name string, email string, city string, "
+CUSTOMER_VERSIONS = table_schema("customer_id bigint, name string, email string, city string, "
                             "country string, is_current boolean, start_date timestamp_ntz, "
                             "end_date timestamp_ntz")
-ORDER_FACTS = _schema("order_id bigint, customer_id bigint, item_name string, price double, "
+ORDER_FACTS = table_schema("order_id bigint, customer_id bigint, item_name string, price double, "
                       "qty bigint, total_item_cost double, order_date timestamp_ntz, "
                       "loaded_at timestamp_ntz")
-DAILY_SALES = _schema("sales_date date, total_orders bigint, total_revenue double")
-CUSTOMER_SUMMARY = _schema("customer_id bigint, name string, total_spent double, "
+DAILY_SALES = table_schema("sales_date date, total_orders bigint, total_revenue double")
+CUSTOMER_SUMMARY = table_schema("customer_id bigint, name string, total_spent double, "
                            "total_items_bought bigint, first_order_date timestamp_ntz, "
                            "last_order_date timestamp_ntz")
-BRONZE = _schema("entity string, file_id bigint, file_name string, line_no bigint, "
+BRONZE = table_schema("entity string, file_id bigint, file_name string, line_no bigint, "
                  "raw_data string, loaded_at timestamp_ntz")
 
 TABLES = {

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system, as Spark names files below it."""
+    fs, hpath = _fs_path(spark, path.rstrip("/"))
+    return str(fs.makeQualified(hpath).toString())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
