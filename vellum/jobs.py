@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from vellum import schemas, storage
 from vellum.functions.time import ts_literal
 from vellum.operators import audit, bronze as br, changes, export, marts, merge, quality, reconcile, scd2
-from vellum.operators import sketches
+from vellum.operators import items, segments, sketches
 from vellum.operators import parse
 from vellum.plans import deliveries
+from vellum.plans.clean_night import clean_night
+from vellum.plans.incremental import IncrementalWarehouse
 from vellum.plans.nightly import WarehouseState, nightly_run
 from vellum.plans.rollback import roll_back
 from vellum.session import new_run_dir
@@ -43,6 +45,8 @@ DIMENSION_AS_OF = "2025-06-30 12:00:00"
 FEED_OFFSET = "2025-12-20 00:00:00"
 # First delivery day of the stage; files modified earlier belong to it.
 FIRST_DELIVERY = date(2025, 12, 1)
+# First day of the demand forecast, and how many days it covers.
+FORECAST_START, FORECAST_DAYS = date(2025, 11, 3), 28
 
 
 # ---------------------------------------------------------------- gold and silver reports
@@ -155,6 +159,16 @@ def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.items_bought_together(Tables(spark, tables_dir).order_facts)
 
 
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they bought."""
+    return segments.customer_segments(Tables(spark, tables_dir).order_facts)
+
+
+def forecast_item_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units each item will sell a day over ``FORECAST_DAYS`` days, beside what it did sell."""
+    return items.demand_forecast(Tables(spark, tables_dir).order_facts, FORECAST_START, FORECAST_DAYS)
+
+
 # ---------------------------------------------------------------- load log and stage
 
 def rewritten_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -439,6 +453,18 @@ def silver_orders_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.order_facts.select(*marts.FACT_COLUMNS).unionByName(written)
 
 
+def build_item_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per item, however its name was typed, over the facts after the night's merge.
+
+    The facts under the items' names are written as well.
+    """
+    run = new_run_dir(spark, "items")
+    facts = silver_orders_flatten(spark, tables_dir)
+    names = items.item_names(facts)
+    named = storage.write(items.with_item_names(facts, names), f"{run}/facts")
+    return storage.write(items.item_dimension(named, names), f"{run}/items")
+
+
 def upsert_corrected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table with each delivered order in its latest state, written."""
     t = Tables(spark, tables_dir)
@@ -522,6 +548,25 @@ def daily_medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.state.daily_sales
 
 
+def clean_nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A night whose checks pass; returns the new customer summary."""
+    t = Tables(spark, tables_dir)
+    result = clean_night(t.stage_files, t.stage_lines, initial_state(t), NIGHTLY_BATCH_TS, new_run_dir(spark, "clean_night"))
+    result.raise_for_failures()
+    return result.state.customer_summary
+
+
+def incremental_nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The night on partitioned tables, touching only what its batch changes; returns the new daily sales."""
+    t, run = Tables(spark, tables_dir), new_run_dir(spark, "incremental")
+    warehouse = IncrementalWarehouse(spark, f"{run}/warehouse", customer_parts=16)
+    warehouse.start_from(initial_state(t))
+    warehouse.run(storage.checkpoint(_customer_batch(t)), storage.checkpoint(_order_batch(t)), NIGHTLY_BATCH_TS)
+    storage.write(warehouse.check_report(), f"{run}/checks")
+    gold = merge.upsert(t.daily_sales_prior.select(*marts.DAILY_SALES_COLUMNS), warehouse.daily_sales(), ["sales_date"])
+    return storage.write(gold, f"{run}/daily_sales")
+
+
 class _Stop(Exception):
     pass
 

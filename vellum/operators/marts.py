@@ -43,6 +43,16 @@ def facts_with_current_customer(facts: DataFrame, dimension: DataFrame) -> DataF
         "order_date", "name", "email", "city", "country")
 
 
+def customer_totals(facts: DataFrame) -> DataFrame:
+    """Exact spend, units and first and last order of every customer with an id."""
+    return facts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        exact_sum(F.col("total_item_cost")).alias("spent"),
+        F.sum("qty").alias("items"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+
+
 def customer_summary(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Lifetime spend, units and first/last order per (customer, current name).
 
@@ -50,14 +60,13 @@ def customer_summary(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     (customer_id, name), but facts are first reduced to one row per customer,
     so the join is customer-sized whatever the skew of the facts.
     """
-    per_customer = facts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        exact_sum(F.col("total_item_cost")).alias("spent"),
-        F.sum("qty").alias("items"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    return summary_of_totals(customer_totals(facts), dimension)
+
+
+def summary_of_totals(totals: DataFrame, dimension: DataFrame) -> DataFrame:
+    """``customer_totals`` per (customer, current name); each current row of a name adds them once."""
     current = current_customers(dimension).select("customer_id", "name")
-    paired = per_customer.join(current, "customer_id")
+    paired = totals.join(current, "customer_id")
     return paired.groupBy("customer_id", "name").agg(
         F.sum("spent").cast("double").alias("total_spent"),
         F.sum("items").alias("total_items_bought"),

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 _TYPES = {"bigint": T.LongType(), "string": T.StringType(), "double": T.DoubleType(),
           "boolean": T.BooleanType(), "date": T.DateType(),
-          "timestamp_ntz": T.TimestampNTZType()}
+          "timestamp_ntz": T.TimestampNTZType(), "money": T.DecimalType(38, 6)}
 
 
 def table_schema(spec: str) -> T.StructType:
