@@ -163,23 +163,22 @@ def _versions_of_states(states: DataFrame) -> DataFrame:
     """Versions from what was known of each customer at each ``start_date``.
 
     Neighbouring states with equal city and email (NULL equals NULL) form one
-    version, which takes name and country from the last of them.
+    version, which takes name and country from the last of them: the state before
+    the next version's first, or the customer's last.
     """
-    order = Window.partitionBy("customer_id").orderBy("start_date")
-    opens = ((F.row_number().over(order) == 1)
-             | ~F.lag("city").over(order).eqNullSafe(F.col("city"))
-             | ~F.lag("email").over(order).eqNullSafe(F.col("email")))
-    numbered = states.withColumn("_opens", opens.cast("int")).withColumn(
-        "_version", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    # Structs order a NULL start before all others, as the window does.
-    versions = numbered.groupBy("customer_id", "_version").agg(
-        F.min(F.struct("start_date", "city", "email")).alias("_first"),
-        F.max(F.struct("start_date", "name", "country")).alias("_last"))
-    following = Window.partitionBy("customer_id").orderBy("_version")
-    dated = versions.withColumn("_next", F.lead("_first").over(following))
-    return dated.select("customer_id", "_last.name", "_first.email", "_first.city", "_last.country",
-                        F.col("_next").isNull().alias("is_current"), "_first.start_date",
-                        F.col("_next.start_date").alias("end_date"))
+    known = ["city", "email", "name", "country"]
+    linked = with_previous(states, "customer_id", [F.asc_nulls_first("start_date")], known)
+    opens = (F.col("previous").isNull() | ~F.col("previous.city").eqNullSafe(F.col("city"))
+             | ~F.col("previous.email").eqNullSafe(F.col("email")))
+    first = linked.where(opens).select("customer_id", "start_date", "city", "email", F.col("previous").alias("before"))
+    versions = with_previous(first, "customer_id", [F.desc_nulls_last("start_date")], ["start_date", "before"]) \
+        .withColumnRenamed("previous", "next")
+    latest = states.groupBy("customer_id").agg(F.max(F.struct("start_date", "name", "country")).alias("latest"))
+    is_last = F.col("next").isNull()
+    said = lambda name: F.when(is_last, F.col(f"latest.{name}")).otherwise(F.col(f"next.before.{name}")).alias(name)
+    return versions.join(latest, "customer_id").select(
+        "customer_id", said("name"), "email", "city", said("country"), is_last.alias("is_current"), "start_date",
+        F.col("next.start_date").alias("end_date"))
 
 
 def rebuild_from_batches(batches: DataFrame) -> DataFrame:
