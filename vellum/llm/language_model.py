@@ -1,18 +1,21 @@
 """Score texts with a hierarchical Pitman-Yor model of their words.
 
-Words are drawn from restaurants of the Chinese restaurant process. The context
-of a word, its text's language and how the word before it ended (with a sentence
-mark, another mark or none), has a restaurant of its own. Its tables are the
-customers of the language's restaurant, whose tables are those of one restaurant
-for all texts, so rare contexts lean on what their parents know. Gibbs sweeps
-seat all customers anew; a text's score uses the predictive probabilities
-averaged over the later sweeps.
-
-A word's tables in all restaurants depend on other words only through the
-restaurants' totals. Spark therefore deals the words into buckets, sweeps every
-bucket on its own and sums the totals between sweeps. A sweep's random numbers
-follow from bucket and sweep, so later jobs repeat earlier sweeps instead of
-storing their seats.
+Words are drawn from restaurants of the Chinese restaurant process. The word
+before a word has a restaurant of its own. Its tables are customers of a
+restaurant that only knows the text's language and how the word before ended
+(with a sentence mark, another mark or none); that one's tables are customers of
+the language's, whose tables are those of one restaurant for all texts. So rare
+contexts lean on what their parents know. Gibbs sweeps seat all customers anew; a
+text's score uses the predictive probabilities averaged over the later sweeps.
+
+Preceding words are hashed into ``CONTEXTS`` restaurants in all, shared out evenly
+over languages and endings, so the restaurants' totals stay small enough to send
+to every task. Frequent words hardly notice the rare ones in theirs.
+
+A word's tables in all restaurants depend on other words only through these
+totals. Texts are therefore cut into buckets of words. Spark sweeps every bucket on
+its own and sums the totals between sweeps. A sweep's random numbers follow from
+bucket and sweep, so later jobs repeat earlier sweeps instead of storing seats.
 """
 
 from __future__ import annotations
@@ -20,29 +23,30 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vellum.llm.text import map_batches, ship_package, word_hashes
+from vellum.llm.text import map_batches, word_hashes
 from vellum.session import new_run_dir
 
-SLICE_BYTES = 1 << 20
-SLICES_PER_GROUP = 4096
-KEYS_PER_BUCKET = 1_000_000
-CONTEXT_BITS = 12
+SLICE_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20
+CONTEXTS = 1 << 16
 ENDINGS = 3
-SWEEPS, BURN_IN = 5, 2
+SWEEPS, BURN_IN = 4, 1
 ONE_BY_ONE = 32
-END = np.uint64(0x9E3779B97F4A7000)
+END = np.uint64(0x9E3779B97F4A7C15)
 
 # How a word ends, by its last byte: 1 for a sentence mark, 2 for another mark.
-ENDING = np.zeros(256, np.uint64)
+ENDING = np.zeros(256, np.int64)
 ENDING[np.frombuffer(b".!?", np.uint8)] = 1
 ENDING[np.frombuffer(b",;:)]", np.uint8)] = 2
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+PARTS = ("slice long, words binary, contexts_per_word binary, contexts binary, tokens_per_context binary, tokens binary,"
+         " doc_ids array<long>, held_out array<boolean>, lengths array<long>")
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so that later jobs read only what they need."""
@@ -51,20 +55,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def word_keys(text: bytes | None, language: int) -> np.ndarray:
-    """One key per token, the last for the text's end: a hash of the word over its context's number."""
+def tokens_of(text: bytes | None, language: int, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's words and its end, and the number of each one's context."""
     text = text.lower() if text else b""
-    tokens = text.split()
-    keys = np.append(word_hashes(tokens) >> np.uint64(CONTEXT_BITS) << np.uint64(CONTEXT_BITS), END)
+    words = np.append(word_hashes(text.split()), END)
     raw = np.frombuffer(text, np.uint8)
     space = SPACE[raw]
     last = raw[~space & np.append(space[1:], True)] if len(raw) else raw
-    return keys | np.append(np.uint64(1), ENDING[last]) + np.uint64(ENDINGS * language)
+    before = np.append(END, words[:-1]) % np.uint64(classes)
+    return words, (np.append(1, ENDING[last]) + ENDINGS * language) * classes + before.astype(np.int64)
 
 
 @dataclass
 class Totals:
-    """Customers and tables of every restaurant after a sweep: contexts, then languages, then all."""
+    """Customers and tables of every restaurant after a sweep."""
 
     customers: np.ndarray
     tables: np.ndarray
@@ -72,53 +76,68 @@ class Totals:
 
 @dataclass
 class Model:
-    """What all buckets share: number of known words, discount, and totals by sweep."""
+    """What all buckets share: restaurants, known words, discounts by level, and totals by sweep.
+
+    Restaurants are numbered level by level: preceding words, endings, languages, all texts.
+    """
 
+    classes: int
+    languages: int
     words: int = 0
-    discount: float = 0.5
+    discounts: list[float] = field(default_factory=lambda: [0.5] * 4)
     strength: float = 1.0
     sweeps: list[Totals] = field(default_factory=list)
 
+    def starts(self) -> list[int]:
+        """The first restaurant of every level, and their number."""
+        endings = self.languages * ENDINGS
+        return np.cumsum([0, endings * self.classes, endings, self.languages, 1]).tolist()
+
 
 class Bucket:
-    """The seats of a bucket's words. Keys are sorted, so a word's contexts stand together."""
-
-    def __init__(self, number: int, keys: np.ndarray, counts: np.ndarray):
-        context = (keys & np.uint64((1 << CONTEXT_BITS) - 1)).astype(np.int64)
-        word = np.cumsum(np.append(False, np.diff(keys >> np.uint64(CONTEXT_BITS)) > 0)[:len(keys)])
-        languages, self.language_of = np.unique(word << CONTEXT_BITS | context // ENDINGS, return_inverse=True)
-        self.number, self.word, self.word_of = number, word, languages >> CONTEXT_BITS
-        base = 1 << CONTEXT_BITS
-        self.place = [context, base + (languages & (base - 1)), np.full(word[-1] + 1 if len(word) else 0, 2 * base)]
-        self.parent = [self.language_of, self.word_of]
-        self.customers = [counts.astype(np.int64)]
-        self.tables = [np.minimum(self.customers[0], 1)]
-        for parent, place in zip(self.parent, self.place[1:]):
-            self.customers.append(np.bincount(parent, self.tables[-1], len(place)).astype(np.int64))
+    """The seats of a bucket's words: items (a word in a restaurant) on four levels."""
+
+    def __init__(self, number: int, word: np.ndarray, context: np.ndarray, counts: np.ndarray, model: Model):
+        starts = model.starts()
+        self.number, self.word = number, word
+        self.place, self.parent = [context], []
+        word_of, restaurant = word, context
+        for level, share in enumerate((model.classes, ENDINGS, model.languages), 1):
+            restaurant = restaurant // share
+            new = np.append(True, (np.diff(word_of) > 0) | (np.diff(restaurant) != 0))[:len(word_of)]
+            self.parent.append(np.cumsum(new) - 1)
+            word_of, restaurant = word_of[new], restaurant[new]
+            self.place.append(restaurant + starts[level])
+        self.customers, self.tables = [counts.astype(np.int64)], [np.minimum(counts, 1).astype(np.int64)]
+        for level in range(1, 4):
+            self.customers.append(self.sent_up(level))
             self.tables.append(np.minimum(self.customers[-1], 1))
 
+    def sent_up(self, level: int) -> np.ndarray:
+        """The customers that a level has from the tables below it."""
+        return np.bincount(self.parent[level - 1], self.tables[level - 1], len(self.place[level])).astype(np.int64)
+
     def predictive(self, model: Model, totals: Totals) -> list[np.ndarray]:
-        """Probabilities of every word: in its contexts, its languages and over all."""
-        below, found = np.full(len(self.place[2]), 1 / (model.words + 1)), []
-        for level in (2, 1, 0):
-            place = self.place[level]
-            parent = below if level == 2 else found[-1][self.parent[level]]
-            found.append((self.customers[level] - model.discount * self.tables[level]
-                          + (model.strength + model.discount * totals.tables[place]) * parent)
+        """The probability of every item, by level."""
+        above, found = np.full(len(self.place[3]), 1 / (model.words + 1)), []
+        for level in (3, 2, 1, 0):
+            place, discount = self.place[level], model.discounts[level]
+            above = above if level == 3 else found[-1][self.parent[level]]
+            found.append((self.customers[level] - discount * self.tables[level]
+                          + (model.strength + discount * totals.tables[place]) * above)
                          / (model.strength + totals.customers[place]))
         return found[::-1]
 
     def sweep(self, model: Model, number: int) -> None:
         """Seat every word's customers anew, given the totals after the last sweep."""
         random, totals = np.random.default_rng([self.number, number]), model.sweeps[number]
-        chances = [*self.predictive(model, totals)[1:], np.full(len(self.place[2]), 1 / (model.words + 1))]
-        for level in range(3):
+        chances = self.predictive(model, totals)
+        for level, discount in enumerate(model.discounts):
             if level:
-                self.customers[level] = np.bincount(self.parent[level - 1], self.tables[level - 1],
-                                                    len(self.place[level])).astype(np.int64)
-            parent = chances[level][self.parent[level]] if level < 2 else chances[2]
-            weight = (model.strength + model.discount * totals.tables[self.place[level]]) * parent
-            self.tables[level] = seat(self.customers[level], weight, model.discount, random)
+                self.customers[level] = self.sent_up(level)
+            above = chances[level + 1][self.parent[level]] if level < 3 else 1 / (model.words + 1)
+            weight = (model.strength + discount * totals.tables[self.place[level]]) * above
+            self.tables[level] = seat(self.customers[level], weight, discount, random)
 
     def run(self, model: Model):
         """Repeat all sweeps whose totals are known; yields after each that follows the burn-in."""
@@ -128,12 +147,11 @@ class Bucket:
             if number < SWEEPS:
                 self.sweep(model, number)
 
-    def totals(self) -> dict:
-        size = (2 << CONTEXT_BITS) + 1
-        sums = [sum(np.bincount(place, values, size) for place, values in zip(self.place, seats))
-                for seats in (self.customers, self.tables)]
-        used = np.flatnonzero(sums[0])
-        return {"place": used, "customers": sums[0][used].astype(np.int64), "tables": sums[1][used].astype(np.int64)}
+
+    def totals(self, size: int) -> np.ndarray:
+        """This bucket's customers and tables in each of ``size`` restaurants."""
+        return np.array([sum(np.bincount(place, values, size) for place, values in zip(self.place, seats))
+                         for seats in (self.customers, self.tables)], np.int64)
 
 
 def seat(customers: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -158,95 +176,113 @@ def blob(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values).tobytes()
 
 
-def encode(documents: DataFrame, languages: dict[str | None, int]) -> DataFrame:
-    """Slices of documents: their sorted keys, training counts, and each token's place among the keys."""
-
-    def run(batch):
-        most = (1 << CONTEXT_BITS) // ENDINGS
-        found = [word_keys(text.as_py(), languages[language] % most)
-                 for text, language in zip(batch["text"], batch["language"].to_pylist())]
-        lengths = np.array([len(x) for x in found])
-        keys, index = np.unique(np.concatenate(found), return_inverse=True)
-        trains = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), lengths)
-        counts = np.bincount(index[trains], minlength=len(keys))
-        return {"doc_ids": [batch["doc_id"].to_pylist()], "held_out": [batch["held_out"].to_pylist()],
-                "lengths": [lengths.tolist()], "n_keys": [len(keys)], "keys": [blob(keys)],
-                "counts": [blob(counts.astype(np.uint32))],
-                "places": [blob(index.astype(np.uint16 if len(keys) <= 1 << 16 else np.uint32))]}
-
-    return map_batches(documents, run, "doc_ids array<long>, held_out array<boolean>, lengths array<long>,"
-                       " n_keys long, keys binary, counts binary, places binary", SLICE_BYTES)
-
+def encode(documents: DataFrame, languages: dict[str | None, int], classes: int, buckets: int) -> DataFrame:
+    """Every slice of documents as sorted words, their contexts and the tokens in them, cut into buckets of words.
 
-def deal(slices: DataFrame, buckets: int) -> DataFrame:
-    """Each slice's keys dealt into buckets of words."""
-    width = (1 << 64) // buckets + 1 >> CONTEXT_BITS << CONTEXT_BITS
-    borders = np.array([min(i * width, (1 << 64) - 1) for i in range(1, buckets)], np.uint64)
+    A token is twice its document's place in the slice, plus one if the document is held
+    out. The documents themselves go with the first bucket.
+    """
+    borders = np.array([i * ((1 << 64) // buckets) for i in range(1, buckets)], np.uint64)
 
     def run(batch):
-        out = {"bucket": [], "slice": [], "keys": [], "counts": []}
-        for number, keys, counts in zip(batch["slice"].to_pylist(), batch["keys"], batch["counts"]):
-            keys, counts = np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.uint32)
-            edges = [0, *np.searchsorted(keys, borders).tolist(), len(keys)]
-            for bucket, (start, end) in enumerate(zip(edges, edges[1:])):
-                if start < end:
-                    for column, value in zip(out.values(), (bucket, number, blob(keys[start:end]),
-                                                            blob(counts[start:end]))):
-                        column.append(value)
+        found = [tokens_of(text.as_py(), languages[language], classes)
+                 for text, language in zip(batch["text"], batch["language"].to_pylist())]
+        lengths, held_out = np.array([len(x) for x, _ in found]), batch["held_out"].to_numpy(zero_copy_only=False)
+        words, index = np.unique(np.concatenate([x for x, _ in found]), return_inverse=True)
+        pair = index.astype(np.int64) << 32 | np.concatenate([x for _, x in found])
+        order = np.argsort(pair, kind="stable")
+        pair, token = pair[order], np.repeat(2 * np.arange(len(found)) + held_out, lengths)[order]
+        token = token.astype(np.uint16 if len(found) < 1 << 15 else np.uint32)
+        first = np.flatnonzero(np.append(True, np.diff(pair) != 0))
+        pair, sizes = pair[first], np.diff(np.append(first, len(token)))
+        out = {name: [] for name in ("bucket", "slice", "words", "contexts_per_word", "contexts", "tokens_per_context",
+                                     "tokens", "doc_ids", "held_out", "lengths")}
+        word_edges = [0, *np.searchsorted(words, borders).tolist(), len(words)]
+        pair_edges = np.searchsorted(pair >> 32, word_edges)
+        token_edges = np.append(first, len(token))[pair_edges]
+        for bucket in range(buckets):
+            (a, b), (c, d), (e, f) = (edges[bucket:bucket + 2] for edges in (word_edges, pair_edges, token_edges))
+            if a < b or not bucket:
+                about = batch["doc_id"].to_pylist(), held_out.tolist(), lengths.tolist()
+                for column, value in zip(out.values(), (
+                        bucket, batch["row"][0].as_py(), blob(words[a:b]),
+                        blob(np.bincount((pair[c:d] >> 32) - a, minlength=b - a).astype(np.uint32)),
+                        blob((pair[c:d] & 0xFFFFFFFF).astype(np.uint32)), blob(sizes[c:d].astype(np.uint32)), blob(token[e:f]),
+                        *(about if not bucket else (None,) * 3))):
+                    column.append(value)
         return out
 
-    return map_batches(slices.select("slice", "keys", "counts"), run, "bucket int, slice long, keys binary, counts binary")
+    return map_batches(documents, run, "bucket int, " + PARTS, SLICE_BYTES)
 
 
-def merged(table: pa.Table, keep_members: bool) -> pa.Table:
-    """One row for all rows of a bucket: different keys, their summed counts and each part's places among them."""
-    parts = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-    width = np.uint32 if keep_members else np.int64
-    counts = np.concatenate([np.frombuffer(x, width) for x in table["counts"].to_pylist()])
-    keys, index = np.unique(np.concatenate(parts), return_inverse=True)
-    row = {"bucket": table["bucket"][:1].to_pylist(), "keys": [blob(keys)],
-           "counts": [blob(np.bincount(index, counts, len(keys)).astype(np.int64))]}
-    if keep_members:
-        row |= {"slices": [table["slice"].to_pylist()], "sizes": [[len(x) for x in parts]],
-                "members": [blob(index.astype(np.uint32))]}
-    return pa.table(row, pa.schema([pa.field(name, {"bucket": pa.int32(), "slices": pa.list_(pa.int64()),
-                                                    "sizes": pa.list_(pa.int64())}.get(name, pa.binary()))
-                                    for name in row]))
-
-
-def learn(words: DataFrame) -> Model:
-    """Sum the restaurants' totals over all buckets after each sweep."""
+@dataclass
+class Parts:
+    """A bucket's slices together: its different words and contexts, and where each slice's lie among them."""
+
+    words: np.ndarray  # of every different (word, context): the word's place in the bucket
+    contexts: np.ndarray
+    counts: np.ndarray  # tokens learned from
+    member: np.ndarray  # of every (word, context) of a slice: its place above
+    sizes: np.ndarray
+    tokens: list[np.ndarray]
+
+    @staticmethod
+    def of(parts: list[dict]) -> Parts:
+        read = lambda name, kind: np.concatenate([np.frombuffer(part[name], kind) for part in parts])
+        _, word = np.unique(read("words", np.uint64), return_inverse=True)
+        pair = np.repeat(word.astype(np.int64), read("contexts_per_word", np.uint32)) << 32 | read("contexts", np.uint32)
+        pairs, member = np.unique(pair, return_inverse=True)
+        sizes, tokens = read("tokens_per_context", np.uint32).astype(np.int64), []
+        for part in parts:
+            count = int(np.frombuffer(part["tokens_per_context"], np.uint32).sum())
+            tokens.append(np.frombuffer(part["tokens"], np.uint32 if len(part["tokens"]) > 2 * count else np.uint16))
+        learned = np.concatenate(tokens) & 1 == 0
+        counts = np.bincount(np.repeat(member, sizes)[learned], minlength=len(pairs))
+        return Parts(pairs >> 32, pairs & 0xFFFFFFFF, counts, member, sizes, tokens)
+
+
+def learn(words: DataFrame, model: Model) -> int:
+    """Count the training tokens, and sum the restaurants' totals over all buckets after each sweep."""
+
+    def buckets(batch):
+        for number, parts in zip(batch["bucket"].to_pylist(), batch["parts"]):
+            joined = Parts.of(parts.as_py())
+            yield joined, Bucket(number, joined.words, joined.contexts, joined.counts, model)
 
     def first(batch):
-        kinds, once, twice = [], [], []
-        for keys, counts in zip(batch["keys"], batch["counts"]):
-            keys, counts = np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64)
-            kinds.append(len(np.unique(keys[counts > 0] >> np.uint64(CONTEXT_BITS))))
-            once.append(int((counts == 1).sum()))
-            twice.append(int((counts == 2).sum()))
-        return {"words": kinds, "once": once, "twice": twice}
-
-    sums = map_batches(words.select("keys", "counts"), first, "words long, once long, twice long").agg(
-        *[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("words", "once", "twice")]).first()
-    model = Model(sums.words, discount=(sums.once + 1) / (sums.once + 2 * sums.twice + 2))
+        out = {name: [] for name in ("tokens", "words", "once", "twice")}
+        for joined, bucket in buckets(batch):
+            out["tokens"].append(int(joined.counts.sum()))
+            out["words"].append(int((bucket.customers[3] > 0).sum()))
+            for name, number in (("once", 1), ("twice", 2)):
+                out[name].append([int((customers == number).sum()) for customers in bucket.customers])
+        return out
+
+    counted = map_batches(words, first, "tokens long, words long, once array<long>, twice array<long>")
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    sums = counted.agg(total("tokens").alias("tokens"), total("words").alias("words"), *[
+        total(F.get(name, F.lit(level))).alias(f"{name}{level}") for name in ("once", "twice") for level in range(4)]).first()
+    model.words = sums["words"]
+    model.discounts = [(sums[f"once{level}"] + 1) / (sums[f"once{level}"] + 2 * sums[f"twice{level}"] + 2) for level in range(4)]
+    size = model.starts()[-1]
 
     def sweep(batch):
-        out = []
-        for number, keys, counts in zip(batch["bucket"].to_pylist(), batch["keys"], batch["counts"]):
-            bucket = Bucket(number, np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64))
+        totals = np.zeros((2, size), np.int64)
+        for _, bucket in buckets(batch):
             for _ in bucket.run(model):
                 pass
-            out.append(bucket.totals())
-        return {name: np.concatenate([x[name] for x in out]) for name in ("place", "customers", "tables")}
+            totals += bucket.totals(size)
+        used = np.flatnonzero(totals[0])
+        return {"place": used, "customers": totals[0][used], "tables": totals[1][used]}
 
     for _ in range(SWEEPS + 1):
-        size = (2 << CONTEXT_BITS) + 1
-        totals = Totals(np.zeros(size), np.zeros(size))
-        sums = map_batches(words.select("bucket", "keys", "counts"), sweep, "place int, customers long, tables long")
-        for place, customers, tables in sums.groupBy("place").agg(F.sum("customers"), F.sum("tables")).collect():
-            totals.customers[place], totals.tables[place] = customers, tables
+        totals = Totals(np.zeros(size, np.float32), np.zeros(size, np.float32))
+        found = map_batches(words, sweep, "place int, customers long, tables long").groupBy("place").agg(
+            F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toArrow()
+        place = found["place"].to_numpy()
+        totals.customers[place], totals.tables[place] = found["customers"].to_numpy(), found["tables"].to_numpy()
         model.sweeps.append(totals)
-    return model
+    return sums["tokens"]
 
 
 def score_texts(documents: DataFrame, language_column: str = "lang") -> DataFrame:
@@ -260,70 +296,50 @@ def score_texts(documents: DataFrame, language_column: str = "lang") -> DataFram
     treat all unknown words as one word. Rows with equal ids are scored each.
     """
     columns = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
-        F.coalesce("held_out", F.lit(False)).alias("held_out"), F.col(language_column).cast("string").alias("language"))
-    names = sorted((row.language for row in columns.select("language").distinct().collect()),
-                   key=lambda name: (name is None, name or ""))
-    slices = stored(encode(columns, {name: i for i, name in enumerate(names)}), "word-keys").withColumn(
-        "slice", F.monotonically_increasing_id())
-    buckets = (slices.agg(F.sum("n_keys").alias("n")).first().n or 0) // KEYS_PER_BUCKET + 1
-    ship_package(documents.sparkSession)
-    parts = deal(slices, buckets).withColumn("part", F.floor(F.col("slice") / SLICES_PER_GROUP))
-    groups = stored(parts.groupBy("bucket", "part").applyInArrow(
-        lambda table: merged(table, True),
-        "bucket int, keys binary, counts binary, slices array<long>, sizes array<long>, members binary"), "word-groups")
-    words = stored(groups.select("bucket", "keys", "counts").groupBy("bucket").applyInArrow(
-        lambda table: merged(table, False), "bucket int, keys binary, counts binary"), "words")
-    model = learn(words)
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("text").cast("binary").alias("text"), F.coalesce("held_out", F.lit(False)).alias("held_out"),
+        F.col(language_column).cast("string").alias("language"))
+    seen = columns.groupBy("language").agg(F.sum(F.octet_length("text")).alias("size")).collect()
+    languages = {row.language: i for i, row in enumerate(sorted(seen, key=lambda row: (row.language is None, row.language or "")))}
+    model = Model(max(1, CONTEXTS // (ENDINGS * max(1, len(languages)))), max(1, len(languages)))
+    buckets = sum(row.size or 0 for row in seen) // BUCKET_BYTES + 1
+    parts = encode(columns, languages, model.classes, buckets)
+    words = stored(parts.groupBy("bucket").agg(F.collect_list(F.struct(*parts.columns[1:])).alias("parts")), "words")
+    train_tokens = learn(words, model)
 
     def rate(batch):
-        out = {"bucket": [], "word_keys": [], "scores": [], "known": []}
-        for number, keys, counts in zip(batch["bucket"].to_pylist(), batch["keys"], batch["counts"]):
-            keys, counts = np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64)
-            bucket = Bucket(number, keys, counts)
-            chances = list(bucket.run(model))
-            known = np.bincount(bucket.word, counts).astype(np.int64)[bucket.word]
-            for column, value in zip(out.values(), (number, blob(keys), blob(np.log10(sum(chances) / len(chances))
-                                                                             .astype(np.float32)), blob(known))):
-                column.append(value)
-        return out
-
-    def answer(batch):
-        out = {"slice": [], "bucket": [], "scores": [], "known": []}
-        for row in range(batch.num_rows):
-            get = lambda name, kind: np.frombuffer(batch[name][row].as_py(), kind)
-            at = np.searchsorted(get("word_keys", np.uint64), get("keys", np.uint64))[get("members", np.uint32)]
-            scores, known = get("scores", np.float32)[at], get("known", np.int64)[at]
-            end = 0
-            for number, size in zip(batch["slices"][row].as_py(), batch["sizes"][row].as_py()):
-                start, end = end, end + size
-                for column, value in zip(out.values(), (number, batch["bucket"][row].as_py(),
-                                                        blob(scores[start:end]), blob(known[start:end]))):
+        out = {name: [] for name in ("slice", "docs", "known", "base", "score", "doc_ids", "held_out", "lengths")}
+        for number, row in zip(batch["bucket"].to_pylist(), batch["parts"]):
+            parts = row.as_py()
+            joined = Parts.of(parts)
+            chances = list(Bucket(number, joined.words, joined.contexts, joined.counts, model).run(model))
+            score = np.log10(sum(chances) / len(chances))
+            known = np.bincount(joined.words, joined.counts)[joined.words] if len(joined.words) else score
+            base = np.log10((known + 1) / (train_tokens + model.words + 1))
+            place, end = np.repeat(joined.member, joined.sizes), 0
+            for part, tokens in zip(parts, joined.tokens):
+                start, end = end, end + len(tokens)
+                docs, doc = np.unique(tokens >> 1, return_inverse=True)
+                sums = [np.bincount(doc, values[place[start:end]], len(docs)) for values in (known > 0, base, score)]
+                for column, value in zip(out.values(), (part["slice"], docs.tolist(), *[x.tolist() for x in sums],
+                                                        part["doc_ids"], part["held_out"], part["lengths"])):
                     column.append(value)
         return out
 
-    rated = map_batches(words, rate, "bucket int, word_keys binary, scores binary, known binary")
-    answers = map_batches(groups.drop("counts").join(rated, "bucket"), answer,
-                          "slice long, bucket int, scores binary, known binary")
-    answers = answers.groupBy("slice").agg(F.array_sort(F.collect_list(F.struct("bucket", "scores", "known"))).alias("answers"))
-    tokens = int(model.sweeps[0].customers[:1 << CONTEXT_BITS].sum())
-
     def add_up(batch):
         out = {name: [] for name in ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")}
-        for row in range(batch.num_rows):
-            found, lengths = batch["answers"][row].as_py(), np.array(batch["lengths"][row].as_py())
-            scores = np.concatenate([np.frombuffer(x["scores"], np.float32) for x in found]).astype(float)
-            known = np.concatenate([np.frombuffer(x["known"], np.int64) for x in found])
-            places = np.frombuffer(batch["places"][row].as_py(), np.uint16 if len(known) <= 1 << 16 else np.uint32)
-            starts = np.cumsum(lengths) - lengths
-            add = lambda values: np.add.reduceat(values[places], starts)
-            for column, values in zip(out.values(), (
-                    batch["doc_ids"][row].as_py(), batch["held_out"][row].as_py(), lengths,
-                    add((known > 0).astype(np.int64)), np.full(len(lengths), tokens),
-                    add(np.log10((known + 1) / (tokens + model.words + 1))), add(scores))):
+        for answers in batch["answers"].to_pylist():
+            about = next(answer for answer in answers if answer["doc_ids"] is not None)
+            sums = np.zeros((3, len(about["doc_ids"])))
+            for answer in answers:
+                sums[:, answer["docs"]] += [answer["known"], answer["base"], answer["score"]]
+            for column, values in zip(out.values(), (about["doc_ids"], about["held_out"], about["lengths"],
+                                                     sums[0].astype(np.int64), [train_tokens] * len(sums[0]), sums[1], sums[2])):
                 column.extend(values)
         return out
 
-    return map_batches(slices.select("slice", "doc_ids", "held_out", "lengths", "places").join(answers, "slice").drop("slice"),
-                       add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
-                       " base_score double, score double")
+    rated = map_batches(words, rate, "slice long, docs array<int>, known array<float>, base array<double>, score array<double>,"
+                        " doc_ids array<long>, held_out array<boolean>, lengths array<long>")
+    answers = rated.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct(*rated.columns[1:]))).alias("answers"))
+    return map_batches(answers.select("answers"), add_up, "doc_id long, held_out boolean, n_tokens long, n_known long,"
+                       " train_tokens long, base_score double, score double")
