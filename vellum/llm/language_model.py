@@ -30,7 +30,7 @@ from vellum.llm.text import map_batches, word_hashes
 from vellum.session import new_run_dir
 
 SLICE_BYTES = 4 << 20
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 CONTEXTS = 1 << 16
 ENDINGS = 3
 SWEEPS, BURN_IN = 4, 1
@@ -44,6 +44,8 @@ ENDING[np.frombuffer(b",;:)]", np.uint8)] = 2
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+# Unknown tokens, base score and score of a document's words in one bucket, as they travel.
+SUMS = np.uint32, np.float64, np.float32
 PARTS = ("slice long, words binary, contexts_per_word binary, contexts binary, tokens_per_context binary, tokens binary,"
          " doc_ids array<long>, held_out array<boolean>, lengths array<long>")
 
@@ -232,6 +234,7 @@ class Parts:
         _, word = np.unique(read("words", np.uint64), return_inverse=True)
         pair = np.repeat(word.astype(np.int64), read("contexts_per_word", np.uint32)) << 32 | read("contexts", np.uint32)
         pairs, member = np.unique(pair, return_inverse=True)
+        member = member.astype(np.int32)
         sizes, tokens = read("tokens_per_context", np.uint32).astype(np.int64), []
         for part in parts:
             count = int(np.frombuffer(part["tokens_per_context"], np.uint32).sum())
@@ -308,22 +311,31 @@ def score_texts(documents: DataFrame, language_column: str = "lang") -> DataFram
     train_tokens = learn(words, model)
 
     def rate(batch):
-        out = {name: [] for name in ("slice", "docs", "known", "base", "score", "doc_ids", "held_out", "lengths")}
+        """Per slice the documents with words in these buckets, their unknown tokens and what the words add to both scores."""
+        found, documents = {}, {}
+        out = {name: [] for name in ("slice", "docs", "unknown", "base", "score", "doc_ids", "held_out", "lengths")}
         for number, row in zip(batch["bucket"].to_pylist(), batch["parts"]):
             parts = row.as_py()
             joined = Parts.of(parts)
-            chances = list(Bucket(number, joined.words, joined.contexts, joined.counts, model).run(model))
-            score = np.log10(sum(chances) / len(chances))
+            score = np.log10(sum(Bucket(number, joined.words, joined.contexts, joined.counts, model).run(model))
+                             / (SWEEPS - BURN_IN))
             known = np.bincount(joined.words, joined.counts)[joined.words] if len(joined.words) else score
             base = np.log10((known + 1) / (train_tokens + model.words + 1))
             place, end = np.repeat(joined.member, joined.sizes), 0
             for part, tokens in zip(parts, joined.tokens):
                 start, end = end, end + len(tokens)
                 docs, doc = np.unique(tokens >> 1, return_inverse=True)
-                sums = [np.bincount(doc, values[place[start:end]], len(docs)) for values in (known > 0, base, score)]
-                for column, value in zip(out.values(), (part["slice"], docs.tolist(), *[x.tolist() for x in sums],
-                                                        part["doc_ids"], part["held_out"], part["lengths"])):
-                    column.append(value)
+                found.setdefault(part["slice"], []).append([docs.astype(np.uint32)] + [
+                    np.bincount(doc, values[place[start:end]], len(docs)) for values in (known == 0, base, score)])
+                if part["doc_ids"] is not None:
+                    documents[part["slice"]] = part["doc_ids"], part["held_out"], part["lengths"]
+        for number, answers in found.items():
+            every, *sums = map(np.concatenate, zip(*answers))
+            docs, doc = np.unique(every, return_inverse=True)
+            for column, value in zip(out.values(), (
+                    number, blob(docs), *[blob(np.bincount(doc, x, len(docs)).astype(kind)) for x, kind in zip(sums, SUMS)],
+                    *documents.get(number, (None,) * 3))):
+                column.append(value)
         return out
 
     def add_up(batch):
@@ -332,13 +344,15 @@ def score_texts(documents: DataFrame, language_column: str = "lang") -> DataFram
             about = next(answer for answer in answers if answer["doc_ids"] is not None)
             sums = np.zeros((3, len(about["doc_ids"])))
             for answer in answers:
-                sums[:, answer["docs"]] += [answer["known"], answer["base"], answer["score"]]
+                docs = np.frombuffer(answer["docs"], np.uint32)
+                for total, name, kind in zip(sums, ("unknown", "base", "score"), SUMS):
+                    total[docs] += np.frombuffer(answer[name], kind)
             for column, values in zip(out.values(), (about["doc_ids"], about["held_out"], about["lengths"],
-                                                     sums[0].astype(np.int64), [train_tokens] * len(sums[0]), sums[1], sums[2])):
+                                                     np.array(about["lengths"]) - sums[0].astype(np.int64), [train_tokens] * len(sums[0]), sums[1], sums[2])):
                 column.extend(values)
         return out
 
-    rated = map_batches(words, rate, "slice long, docs array<int>, known array<float>, base array<double>, score array<double>,"
+    rated = map_batches(words, rate, "slice long, docs binary, unknown binary, base binary, score binary,"
                         " doc_ids array<long>, held_out array<boolean>, lengths array<long>")
     answers = rated.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct(*rated.columns[1:]))).alias("answers"))
     return map_batches(answers.select("answers"), add_up, "doc_id long, held_out boolean, n_tokens long, n_known long,"
