@@ -6,8 +6,8 @@
   merge looks for known lines in few ranges.
 * Totals are kept as changes: a night adds, for each day and each customer its new
   lines touch, what they add. An order counts once a day, on the night that first
-  brings it a line for that day, which the facts of its own range tell. Sums of these changes are exact, as
-  they are decimals and whole numbers.
+  brings it a line for that day, which the facts of its own range tell. The sums
+  are exact, as they are decimals and whole numbers.
 * Checks are counted while rows are written, or over the partitions rewritten.
 
 The results equal a recomputation from all facts.
@@ -62,8 +62,8 @@ class IncrementalWarehouse:
     def run(self, customers: DataFrame, orders: DataFrame, batch_ts: str) -> None:
         """Apply a night's typed customer documents and order lines.
 
-        Both are read several times and should be written ones. A run that stopped
-        can be repeated with the same batch; finished steps are not done again.
+        Both are read several times, so write or checkpoint them first. A run that
+        stopped can be repeated with the same batch; finished steps are not done again.
         """
         version, ts = run_name(batch_ts), ts_literal(batch_ts)
         parts = self.dimension.parts_of(customers)
