@@ -34,7 +34,7 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(
         ":", F.get(names, x["kind_no"]), x["start"], x["end"])), ",")
     count = lambda no: F.size(F.filter("secret_spans", lambda x: x["kind_no"] == no)).cast("long")
-    return secrets.find_secrets(documents).select(
+    return secrets.find_secrets(documents, keep_text=False).select(
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(joined(F.filter("secret_spans", lambda x: x["kind_no"] < 3)), 256).alias("base_sha256"),
         joined("secret_spans").alias("spans"))
