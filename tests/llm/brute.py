@@ -106,3 +106,20 @@ def unigram_scores(documents):
 
 def sha(text):
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def mix_targets(sizes, repeats=3):
+    """Words to take per source: weights 1, 2, 3 in turn by code point, null last, none above ``repeats`` times its size."""
+    order = sorted(sizes, key=lambda name: (name is None, [ord(letter) for letter in name or ""]))
+    weights = {name: i % 3 + 1 for i, name in enumerate(order)}
+    targets, left, free = {}, sum(sizes.values()), set(order)
+    while free:
+        weight = sum(weights[name] for name in free)
+        shares = {name: left * weights[name] / weight for name in free}
+        above = {name for name in free if shares[name] > repeats * sizes[name]}
+        if not above:
+            return targets | shares
+        targets |= {name: repeats * sizes[name] for name in above}
+        left -= sum(targets[name] for name in above)
+        free -= above
+    return targets

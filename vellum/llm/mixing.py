@@ -2,71 +2,58 @@
 
 Every source has a target number of words. Among all ways to weight the
 documents that reach the targets, entropy balancing takes the one closest to
-the corpus as it is: a document's rate is the exponential of the multipliers
-of the targets it counts towards. The multipliers solve a convex dual problem
-by Newton's method; each iteration sums the tilted words in one Spark
-aggregate. Rates are then rounded into whole copies.
+the corpus as it is: a document's rate is the exponential of its source's
+multiplier. The multipliers solve a convex dual problem by Newton's method. A
+document counts towards one target only, so the problem's second derivatives form a
+diagonal and each source's steps run where its row lies. Rates are then rounded
+into whole copies.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.llm.manifest import ranked
 from vellum.llm.text import ship_package
 from vellum.storage import checkpoint
 
 BUCKETS = 128
-BROADCAST_SOURCES = 256
+BROADCAST_ROWS = 200_000
 
 
-def capped_targets(sizes: list[int], weights: list[float], max_repeats: float) -> list[float]:
-    """Share the sum of ``sizes`` by weight, none above ``max_repeats`` times its size.
+def with_targets(sources: DataFrame, max_repeats: float) -> DataFrame:
+    """``sources`` (source_size, weight) with ``target``: all words shared by weight.
 
-    What a capped source cannot take is shared again among the others.
+    No target is above ``max_repeats`` times the source's size; what a capped source
+    cannot take is shared again among the others. Each round caps at least
+    one source or is the last, and brings one row of sums to the driver.
     """
-    caps = [float(max_repeats * size) for size in sizes]
-    targets, open_, left = [0.0] * len(sizes), set(range(len(sizes))), float(sum(sizes))
-    while open_:
-        unit = left / sum(weights[i] for i in open_)
-        full = {i for i in open_ if unit * weights[i] > caps[i]}
-        for i in full or open_:
-            targets[i] = caps[i] if full else unit * weights[i]
-        if not full:
-            break
-        left -= sum(caps[i] for i in full)
-        open_ -= full
-    return targets
-
-
-def solve_multipliers(cells: DataFrame, targets: list[float], tolerance: float = 1e-6,
-                      max_iterations: int = 100) -> np.ndarray:
-    """Newton's method for the multipliers.
-
-    ``cells`` has ``members`` (numbers of the targets that a group of documents
-    counts towards) and ``size`` (its words). A document may count towards
-    several targets, such as its source and its language. Steps are cut to
-    length 1, which keeps the exponentials in range.
+    cap = F.col("source_size") * F.lit(float(max_repeats))
+    share = 0.0  # words for each unit of weight
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    capped = -1
+    while True:
+        full = cap < F.lit(share) * F.col("weight")
+        row = sources.agg(F.count_if(full).alias("capped"), F.sum(F.when(full, cap)).alias("taken"),
+                          F.sum(F.when(~full, F.col("weight"))).alias("weight")).first()
+        if row.capped == capped or not row.weight:
+            return sources.withColumn("target", F.when(full, cap).otherwise(F.lit(share) * F.col("weight")))
+        capped, share = row.capped, (total - (row.taken or 0.0)) / row.weight
+
+
+def multiplier(size: Column, target: Column, tolerance: float = 1e-9, max_steps: int = 100) -> Column:
+    """Newton's method for the multiplier at which ``size`` tilted words are ``target``.
+
+    Steps are cut to length 1, which keeps the exponential in range. Not getting
+    within ``tolerance`` of the target is an error.
     """
-    goal = np.array(targets, float)
-    multipliers = np.zeros(len(goal))
-    for _ in range(max_iterations):
-        table = F.array(*[F.lit(float(x)) for x in multipliers])
-        rate = F.exp(F.aggregate("members", F.lit(0.0), lambda total, i: total + F.get(table, i)))
-        sums = (cells.select("members", (F.col("size") * rate).alias("mass"))
-                .select("members", "mass", F.explode("members").alias("i"))
-                .select("i", "mass", F.explode("members").alias("j"))
-                .groupBy("i", "j").agg(F.sum("mass").alias("mass")).collect())
-        hessian = np.zeros((len(goal), len(goal)))
-        for i, j, mass in sums:
-            hessian[i, j] = mass
-        gradient = np.where(goal > 0, np.diag(hessian) - goal, 0.0)
-        if np.all(np.abs(gradient) <= tolerance * np.maximum(goal, 1.0)):
-            break
-        step = np.linalg.lstsq(hessian, gradient, rcond=None)[0]
-        multipliers -= step / max(1.0, np.abs(step).max())
-    return multipliers
+    mass = lambda x: size * F.exp(x)
+    missed = lambda x: F.abs(mass(x) - target) > tolerance * target
+    step = lambda x, _: F.when(missed(x), x - F.greatest(F.lit(-1.0), F.least(F.lit(1.0), 1 - target / mass(x)))).otherwise(x)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(max_steps)), F.lit(0.0), step, lambda x: F.when(
+        missed(x), F.raise_error(F.lit("no multiplier found for a source's target")).cast("double")).otherwise(x))
 
 
 def round_rates(groups: DataFrame) -> DataFrame:
@@ -78,19 +65,22 @@ def round_rates(groups: DataFrame) -> DataFrame:
     ``BUCKETS`` rows for each source and doubling of document size.
     """
 
-    def diffuse(frame):
-        frame = frame.sort_values(["size_class", "bucket"], ascending=[False, True])
-        owed, extra = 0.0, []
-        for size, rate in zip(frame["size"], frame["rate"]):
-            owed += (rate - int(rate)) * size
-            extra.append(int(owed >= size / 2))
-            owed -= extra[-1] * size
-        frame["copies"] = frame["rate"].astype(int) + extra
-        return frame[["source_no", "size_class", "bucket", "copies"]]
+    def diffuse(frames):
+        source, owed, rows = None, 0.0, []
+        for frame in frames:
+            for row in frame.itertuples(index=False):
+                if row.source_no != source:
+                    source, owed = row.source_no, 0.0
+                owed += (row.rate - int(row.rate)) * row.size
+                extra = int(owed >= row.size / 2)
+                owed -= extra * row.size
+                rows.append((row.source_no, row.size_class, row.bucket, int(row.rate) + extra))
+            yield pd.DataFrame(rows, columns=["source_no", "size_class", "bucket", "copies"])
+            rows = []
 
     ship_package(groups.sparkSession)
-    return groups.groupBy("source_no").applyInPandas(
-        diffuse, "source_no int, size_class int, bucket int, copies int")
+    return (groups.repartition("source_no").sortWithinPartitions("source_no", F.desc("size_class"), "bucket")
+            .mapInPandas(diffuse, "source_no long, size_class int, bucket int, copies int"))
 
 
 def mix(documents: DataFrame, weights: list[float] | None = None, max_repeats: int = 3,
@@ -102,46 +92,37 @@ def mix(documents: DataFrame, weights: list[float] | None = None, max_repeats: i
     all words. A null size counts as 0; documents of size 0 get one copy. Rows
     with equal ids are separate documents and share their number of copies if
     their source and size agree. Added columns replace input columns of the
-    same name. The driver holds one number per source, as many as there are
-    targets to set.
+    same name. There may be any number of sources: their table stays in Spark and
+    is broadcast only if it is counted to be small.
     """
     weights = weights or [1, 2, 3]
-    spark = documents.sparkSession
     size = F.coalesce(F.col(size_column), F.lit(0)).cast("long")
-    keys = documents.select(
-        F.col(source_column).alias("source"), size.alias("size"),
-        F.floor(F.log2(F.greatest(size, F.lit(1)))).cast("int").alias("size_class"),
-        F.pmod(F.xxhash64(F.col(id_column)), F.lit(BUCKETS)).cast("int").alias("bucket"))
-    groups = checkpoint(keys.groupBy("source", "size_class", "bucket").agg(F.sum("size").alias("size")))
-    totals = {row.source: row.size for row in groups.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    order = sorted(totals, key=lambda name: (name is None, name or ""))
-    sizes = [totals[name] for name in order]
-    targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(order))], max_repeats)
-    sources = spark.createDataFrame(
-        [(i, name, size_, target) for i, (name, size_, target) in enumerate(zip(order, sizes, targets))],
-        "source_no int, source string, source_size long, target double")
-    numbered = groups.join(F.broadcast(sources), groups["source"].eqNullSafe(sources["source"]))
-    cells = (numbered.groupBy("source_no").agg(F.sum("size").cast("double").alias("size"))
-             .select(F.array("source_no").alias("members"), "size"))
-    multipliers = solve_multipliers(checkpoint(cells), targets) if order else []
-    rates = spark.createDataFrame(
-        [(i, float(min(max_repeats, np.exp(x)))) for i, x in enumerate(multipliers)], "source_no int, rate double")
-    decided = round_rates(numbered.where("size > 0").join(F.broadcast(rates), "source_no")
-                          .select("source_no", "size_class", "bucket", "size", "rate"))
-    decided = decided.join(F.broadcast(sources), "source_no").select(
+    size_class = F.floor(F.log2(F.greatest(size, F.lit(1)))).cast("int")
+    bucket = F.pmod(F.xxhash64(F.col(id_column)), F.lit(BUCKETS)).cast("int")
+    groups = checkpoint(
+        documents.select(F.col(source_column).alias("source"), size.alias("size"), size_class.alias("size_class"),
+                         bucket.alias("bucket"))
+        .groupBy("source", "size_class", "bucket").agg(F.sum("size").alias("size")))
+    sources = groups.groupBy("source").agg(F.sum("size").alias("source_size"))
+    numbered = ranked(sources.select(F.lit(0).alias("tree"), F.col("source").isNull().alias("last"), "source",
+                                     "source_size"), ["last", "source"])
+    weight = F.get(F.array(*[F.lit(float(x)) for x in weights]), (F.col("rank") % len(weights)).cast("int"))
+    sources = with_targets(checkpoint(numbered.select("source", "source_size", F.col("rank").alias("source_no"),
+                                                      weight.alias("weight"))), max_repeats)
+    rate = F.when(F.col("target") > 0, F.least(F.exp(multiplier(F.col("source_size"), F.col("target"))),
+                                               F.lit(float(max_repeats)))).otherwise(0.0)
+    sources = sources.withColumn("rate", rate).withColumnRenamed("source", "_source")
+    rated = checkpoint(groups.join(sources, groups["source"].eqNullSafe(sources["_source"])).drop("_source"))
+    copies = round_rates(rated.where("size > 0").select("source_no", "size_class", "bucket", "size", "rate"))
+    decided = checkpoint(rated.join(copies, ["source_no", "size_class", "bucket"], "left").select(
         F.col("source").alias("_source"), F.col("size_class").alias("_class"), F.col("bucket").alias("_bucket"),
-        F.least("copies", F.lit(max_repeats)).alias("_copies"))
-    decided = checkpoint(decided)
-    if len(order) <= BROADCAST_SOURCES:  # at most 128 rows per source and doubling of size
+        F.col("source_size").alias("_size"), F.col("target").alias("_target"),
+        F.least("copies", F.lit(max_repeats)).alias("_copies")))
+    if decided.count() <= BROADCAST_ROWS:
         decided = F.broadcast(decided)
-    named = F.broadcast(sources.select(F.col("source").alias("_name"), F.col("source_size").alias("_size"),
-                                       F.col("target").alias("_target")))
-    class_ = F.floor(F.log2(F.greatest(size, F.lit(1)))).cast("int")
-    bucket = F.pmod(F.xxhash64(F.col(id_column)), F.lit(BUCKETS)).cast("int")
     return (documents
-            .join(named, F.col(source_column).eqNullSafe(F.col("_name")), "left")
-            .join(decided, F.col(source_column).eqNullSafe(F.col("_source")) & (class_ == F.col("_class"))
+            .join(decided, F.col(source_column).eqNullSafe(F.col("_source")) & (size_class == F.col("_class"))
                   & (bucket == F.col("_bucket")), "left")
             .withColumns({"source_size": F.col("_size"), "target": F.col("_target"),
                           "copies": F.when(size == 0, 1).otherwise(F.coalesce("_copies", F.lit(0)))})
-            .drop("_name", "_size", "_target", "_source", "_class", "_bucket", "_copies"))
+            .drop("_source", "_class", "_bucket", "_size", "_target", "_copies"))
