@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute
 from vellum.llm import nearest, url_filter
@@ -77,3 +78,21 @@ def test_few_or_no_vectors(spark):
     assert len(got) == 12 and max(row.rank for row in got) == 3
     assert nearest.search(table.limit(0), table).count() == 0
     assert nearest.search(table, table.limit(0)).count() == 0
+
+
+def test_registered_domains(spark):
+    hosts = {"www.shop.co.uk": ("co.uk", "shop.co.uk"), "shop.co.uk:80": ("co.uk", "shop.co.uk"), "co.uk": ("co.uk", "co.uk"),
+             "a.b.example.com": ("com", "example.com"), "me@x.disco.uk": ("uk", "disco.uk"), "localhost": ("localhost",) * 2,
+             "10.0.0.7": ("ip", "10.0.0.7"), "ann.blogs.example": ("blogs.example", "ann.blogs.example"), "": ("", "")}
+    df = spark.createDataFrame([(host,) for host in hosts], "host string")
+    got = df.select("host", *url_filter.site_names(F.col("host"), ("blogs.example",))).collect()
+    assert {row[0]: (row[1], row[2]) for row in got} == hosts
+
+
+def test_sites_under_one_registry_do_not_share_a_reputation(spark):
+    # Made-up sites: one is bad on all its hosts, the others are fine.
+    rows = [(f"https://h{i % 4}.bad.co.uk/{i}", 1) for i in range(200)]
+    rows += [(f"https://www.fine{i % 40}.co.uk/{i}", 0) for i in range(400)]
+    rows += [("https://new.bad.co.uk/", None), ("https://new.fine1.co.uk/", None), ("https://unseen.co.uk/", None)]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "url string, outcome int"), {}).collect()
+    assert {row.host for row in judged if row.verdict == "block"} == {"new.bad.co.uk", *(f"h{i}.bad.co.uk" for i in range(4))}
