@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_match
 from vellum import schemas
+from vellum.operators import marts
 from vellum.plans.nightly import WarehouseState
 from vellum.session import new_run_dir
 from vellum.streaming.warehouse import LANDED_SCHEMA, StreamingWarehouse
@@ -63,3 +64,27 @@ def test_every_unmerged_customer_is_recorded(spark):
     kept = warehouse(spark, base)
     kept.apply(landed(spark, 1, bodies), 0)
     assert sorted(r[0] for r in kept.unmerged_customers().collect()) == list(range(15))
+
+
+def test_totals_kept_as_changes_equal_a_recount(spark):
+    # Made-up deliveries: orders come back with more lines, on another day, without a date or a customer.
+    order = '{"order_id": %s, "customer_id": %s, "order_date": %s, "items": [{"item_name": "%s", "price": %s, "qty": 1}]}'
+    first, second = '"2025-12-01 08:00:00"', '"2025-12-02 08:00:00"'
+    days = [[order % (1, 5, first, "pen", 2), order % (2, "null", first, "pen", 1), order % ("null", 6, "null", "cup", 3)],
+            [order % (1, 5, first, "cap", 4), order % (1, 5, second, "pad", 5), order % (3, 6, "null", "pen", 0.1)],
+            [order % (4, 6, second, "pen", 7)],
+            [order % (4, 6, second, "cup", 0.2), order % (1, 5, second, "pen", 9), order % (3, 6, "null", "cap", 1)]]
+    kept = warehouse(spark)
+    everything = kept.outputs
+    for number, orders in enumerate(days):
+        people = [(f"customers_{i}", f'{{"customer_id": {i}, "name": "N{i}"}}') for i in (5, 6) if number == 0]
+        kept.outputs = everything - {"daily_sales", "customer_summary"} if number == 2 else everything
+        kept.apply(landed(spark, number + 1, people + [(f"orders_{i}", text) for i, text in enumerate(orders)]), number)
+        if number != 2:
+            sales = kept.daily_sales().where("sales_date is not null")
+            assert rows_match(rows(sales), rows(marts.daily_sales(kept.facts()).where("sales_date is not null"))) is None
+            undated = marts.daily_sales(kept.facts()).where("sales_date is null")
+            assert undated.exceptAll(kept.daily_sales()).count() == 0
+            assert rows_match(rows(kept.customer_summary()), rows(marts.customer_summary(kept.facts(), kept.dimension()))) is None
+    for table in ("day_changes",):  # all facts are counted at first and after a gap only
+        assert kept._batches(f"{table}_start") == [0, 30000] and kept._batches(table) == [10000]

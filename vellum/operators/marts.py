@@ -53,6 +53,40 @@ def customer_totals(facts: DataFrame) -> DataFrame:
     )
 
 
+def merged_totals(totals: DataFrame) -> DataFrame:
+    """One row per customer from ``customer_totals`` of separate sets of facts."""
+    return totals.groupBy("customer_id").agg(
+        F.sum("spent").alias("spent"), F.sum("items").alias("items"), F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"))
+
+
+def day_totals(facts: DataFrame) -> DataFrame:
+    """``daily_sales`` in the form of ``day_changes``, for more changes to be added."""
+    return facts.groupBy(F.to_date("order_date").alias("sales_date")).agg(
+        F.count_distinct("order_id").alias("new_orders"), exact_sum(F.col("total_item_cost")).alias("revenue"))
+
+
+def day_changes(added: DataFrame, known: DataFrame) -> DataFrame:
+    """What new fact lines add to each day: ``new_orders`` and exact ``revenue`` (several rows a day).
+
+    ``known`` holds the older lines of their orders. An order counts once a day,
+    when a line first brings it to that day.
+    """
+    lines = added.withColumn("sales_date", F.to_date("order_date"))
+    pairs = lines.where("order_id is not null").select("sales_date", "order_id").distinct()
+    seen = known.select(F.to_date("order_date").alias("day"), F.col("order_id").alias("known_order"))
+    first = pairs.join(seen, (F.col("order_id") == F.col("known_order")) & F.col("sales_date").eqNullSafe(F.col("day")),
+                       "left_anti")
+    return (lines.groupBy("sales_date").agg(exact_sum(F.col("total_item_cost")).alias("revenue"), F.lit(0).alias("new_orders"))
+            .unionByName(first.groupBy("sales_date").agg(F.count("*").alias("new_orders")), allowMissingColumns=True))
+
+
+def sales_of_changes(changes: DataFrame) -> DataFrame:
+    """``daily_sales`` of all facts whose ``day_changes`` these are."""
+    return changes.groupBy("sales_date").agg(
+        F.sum("new_orders").alias("total_orders"), F.sum("revenue").cast("double").alias("total_revenue"))
+
+
 def customer_summary(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Lifetime spend, units and first/last order per (customer, current name).
 

@@ -25,19 +25,22 @@ class MergeConflictError(ValueError):
     """Raised when a target row would be matched by several source rows."""
 
 
-def existing_keys_for(batch: DataFrame, facts: DataFrame) -> DataFrame:
-    """The facts' (order_id, item_name) keys for orders the batch mentions.
+def known_lines(batch: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts' lines of orders the batch mentions.
 
     The batch is small next to the facts, so the facts are first semi-joined
     with the batch's distinct order ids, broadcast when counting shows they
-    are few: then only the matching keys are shuffled instead of every fact
-    key. ``batch`` should be materialised, since it is counted.
+    are few: then only the matching lines are shuffled instead of every fact.
+    ``batch`` should be materialised, since it is counted.
     """
     batch_orders = broadcast_if_small(
         batch.select("order_id").where(F.col("order_id").isNotNull()).distinct())
-    keyed = facts.select(*ORDER_KEY).where(
-        F.col("order_id").isNotNull() & F.col("item_name").isNotNull())
-    return keyed.join(batch_orders, "order_id", "left_semi")
+    return facts.where(F.col("order_id").isNotNull()).join(batch_orders, "order_id", "left_semi")
+
+
+def existing_keys_for(batch: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts' (order_id, item_name) keys for orders the batch mentions (see ``known_lines``)."""
+    return known_lines(batch, facts.select(*ORDER_KEY).where(F.col("item_name").isNotNull()))
 
 
 def new_order_lines(batch: DataFrame, facts: DataFrame) -> DataFrame:

@@ -19,15 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum import schemas, storage
-from vellum.functions.money import exact_sum
 from vellum.functions.time import ts_literal
 from vellum.operators import marts, merge, quality, scd2
 from vellum.plans.nightly import WarehouseState, run_name
 from vellum.sources.partitioned import PartitionedTable
 
-DAY_CHANGES = schemas.table_schema("sales_date date, new_orders bigint, revenue money")
-CUSTOMER_CHANGES = schemas.table_schema("customer_id bigint, spent money, items bigint, first_order_date timestamp_ntz,"
-                                        " last_order_date timestamp_ntz")
 BUCKET_CHECKS = schemas.table_schema("bucket bigint, repeated_customers bigint")
 IMPORTED = "0"  # sorts before every batch time
 
@@ -50,8 +46,8 @@ class IncrementalWarehouse:
 
         self.dimension = table("dimension", schemas.CUSTOMER_VERSIONS, bucket)
         self.facts = table("facts", schemas.ORDER_FACTS, orders)
-        self.day_changes = table("day_changes", DAY_CHANGES, F.lit(0))
-        self.customer_changes = table("customer_changes", CUSTOMER_CHANGES, bucket)
+        self.day_changes = table("day_changes", schemas.DAY_CHANGES, F.lit(0))
+        self.customer_changes = table("customer_changes", schemas.CUSTOMER_CHANGES, bucket)
         self.bucket_checks = table("bucket_checks", BUCKET_CHECKS, F.col("bucket"))
 
     def start_from(self, state: WarehouseState) -> None:
@@ -83,27 +79,17 @@ class IncrementalWarehouse:
     def _write_facts(self, added: DataFrame, known: DataFrame, version: str) -> None:
         """Add lines to the facts, and what they change to the totals; ``known`` holds the older lines of their orders."""
         self.facts.write(added, version, negative=F.count_if(F.col("total_item_cost") < 0))
-        lines = self.facts.written(version).withColumn("sales_date", F.to_date("order_date"))
-        pairs = lines.where("order_id is not null").select("sales_date", "order_id").distinct()
-        seen = known.select(F.to_date("order_date").alias("day"), F.col("order_id").alias("known_order"))
-        first = pairs.join(seen, (F.col("order_id") == F.col("known_order")) & F.col("sales_date").eqNullSafe(F.col("day")),
-                           "left_anti")
-        days = (lines.groupBy("sales_date").agg(exact_sum(F.col("total_item_cost")).alias("revenue"), F.lit(0).alias("new_orders"))
-                .unionByName(first.groupBy("sales_date").agg(F.count("*").alias("new_orders")), allowMissingColumns=True))
-        self.day_changes.write(days, version)
+        lines = self.facts.written(version)
+        self.day_changes.write(marts.day_changes(lines, known), version)
         self.customer_changes.write(marts.customer_totals(lines), version)
 
     def daily_sales(self) -> DataFrame:
         """Orders and revenue of every day, from the kept changes."""
-        return self.day_changes.read().groupBy("sales_date").agg(
-            F.sum("new_orders").alias("total_orders"), F.sum("revenue").cast("double").alias("total_revenue"))
+        return marts.sales_of_changes(self.day_changes.read())
 
     def customer_summary(self) -> DataFrame:
         """Lifetime totals per customer and current name, from the kept changes."""
-        totals = self.customer_changes.read().groupBy("customer_id").agg(
-            F.sum("spent").alias("spent"), F.sum("items").alias("items"), F.min("first_order_date").alias("first_order_date"),
-            F.max("last_order_date").alias("last_order_date"))
-        return marts.summary_of_totals(totals, self.dimension.read())
+        return marts.summary_of_totals(marts.merged_totals(self.customer_changes.read()), self.dimension.read())
 
     def check_report(self) -> DataFrame:
         """The three checks, from counts taken by the writes."""

@@ -13,8 +13,8 @@ operators as the nightly batch run:
 * order lines merged insert-only into the facts;
 * both summaries upserted from all facts as they stand after the batch (no
   watermark: a late order corrects its own past day); after the first batch,
-  daily sales recompute only the days the batch added lines to and the
-  customer summary only the customers it touched; a stored customer that two
+  totals are kept by adding what the batch's own lines change, and the
+  customer summary recomputes only the customers it touched; a stored customer that two
   recomputed rows match keeps its row (``unmerged_customers`` lists it);
 * the three data-quality checks reported.
 
@@ -59,6 +59,8 @@ FACTS_ADDED = "facts_added"
 DAILY_SALES = "daily_sales"
 CUSTOMER_SUMMARY = "customer_summary"
 CHECKS = "checks"
+DAY_CHANGES = "day_changes"
+CUSTOMER_CHANGES = "customer_changes"
 BATCH_REPORT = "batch_report"
 UNMERGED_CUSTOMERS = "unmerged_customers"
 DELIVERIES_PER_BATCH = 10_000
@@ -164,25 +166,23 @@ class StreamingWarehouse:
                                T.StructField("note", T.StringType())])
         return self._appended(BATCH_REPORT, self.spark.createDataFrame([], schema), None)
 
-    def _changed_days(self, facts: DataFrame, added: DataFrame, batch_id: int) -> DataFrame:
-        """The facts whose day's totals a batch can change.
+    def _all_changes(self, table: str, totals: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        """``totals`` of all facts as of some batch, followed by the ``changes`` of all later ones.
 
-        The first batch recomputes every day (the stored table may be stale).
-        Afterwards a day's totals change only when the batch adds lines to
-        it, so only those days are recomputed, plus the NULL-date group, whose
-        row never matches and is added again with each batch's totals.
+        Only the first batch writes ``totals``, the others what their own lines
+        add. A batch that left out this table makes the next one start again.
         """
-        if not self._batches(DAILY_SALES, batch_id):
-            return facts
-        days = broadcast_if_small(added.where(F.col("order_date").isNotNull())
-                                  .select(F.to_date("order_date").alias("_day")).distinct())
-        dated = facts.where(F.col("order_date").isNotNull())
-        touched = dated.join(days, F.to_date(dated.order_date) == days._day, "left_semi")
-        return touched.unionByName(facts.where(F.col("order_date").isNull()))
-
-    def _changed_customers(self, facts: DataFrame, dimension: DataFrame, added: DataFrame,
+        starts = self._batches(f"{table}_start", batch_id)
+        later = [i for i in self._batches(FACTS_ADDED, batch_id) if starts and i > starts[-1]]
+        if starts and set(later) <= set(self._batches(table, batch_id)):
+            written = storage.write(changes, self._folder(table, batch_id))
+            paths = [self._folder(f"{table}_start", starts[-1]), *[self._folder(table, i) for i in later + [batch_id]]]
+            return self.spark.read.schema(written.schema).parquet(*paths)
+        return storage.write(totals, self._folder(f"{table}_start", batch_id))
+
+    def _changed_customers(self, totals: DataFrame, dimension: DataFrame, added: DataFrame,
                            customers: DataFrame, batch_id: int):
-        """Facts and dimension rows of the customers whose summary a batch can change.
+        """Totals and dimension rows of the customers whose summary a batch can change.
 
         The first batch recomputes every customer. Afterwards a customer's
         recomputed row changes only when the batch adds fact lines for it or
@@ -190,11 +190,11 @@ class StreamingWarehouse:
         so only those customers are recomputed and upserted.
         """
         if not self._batches(CUSTOMER_SUMMARY, batch_id):
-            return facts, dimension
+            return totals, dimension
         touched = broadcast_if_small(
             added.select("customer_id").unionByName(customers.select("customer_id"))
             .where(F.col("customer_id").isNotNull()).distinct())
-        return (facts.join(touched, "customer_id", "left_semi"),
+        return (totals.join(touched, "customer_id", "left_semi"),
                 dimension.join(touched, "customer_id", "left_semi"))
 
     def _check_report(self, dimension: DataFrame, facts: DataFrame, added: DataFrame,
@@ -263,22 +263,26 @@ class StreamingWarehouse:
             dimension = storage.write(
                 scd2.apply_literal(self.dimension(before=batch_id), customers, ts),
                 self._folder(DIMENSION, batch_id))
-        facts = None
+        facts = known = None
         if FACTS_ADDED in self.outputs:
             previous_facts = self.facts(before=batch_id)
             lines = parse_order_lines(objects.where(F.col("entity") == ORDERS),
                                       ["file_id", "line_no"]).persist()
-            added = merge.new_order_lines(lines, previous_facts).select(
+            known = merge.known_lines(lines, previous_facts.select(*merge.ORDER_KEY, "order_date")).persist()
+            added = lines.join(known.select(*merge.ORDER_KEY), merge.ORDER_KEY, "left_anti").select(
                 "order_id", "customer_id", "item_name", "price", "qty", "total_item_cost",
                 "order_date", ts.alias("loaded_at"))
             written = storage.write(added, self._folder(FACTS_ADDED, batch_id))
             lines.unpersist()
             facts = previous_facts.unionByName(written)
         if DAILY_SALES in self.outputs:
-            source = marts.daily_sales(self._changed_days(facts, written, batch_id))
-            storage.write(merge.upsert(self.daily_sales(before=batch_id), source,
+            changes = self._all_changes(DAY_CHANGES, schemas.conform(marts.day_totals(facts), schemas.DAY_CHANGES),
+                                        schemas.conform(marts.day_changes(written, known), schemas.DAY_CHANGES), batch_id)
+            storage.write(merge.upsert(self.daily_sales(before=batch_id), marts.sales_of_changes(changes),
                                        ["sales_date"]),
                           self._folder(DAILY_SALES, batch_id))
+        if known is not None:
+            known.unpersist()
         if CUSTOMER_SUMMARY in self.outputs:
             source = marts.customer_summary(
                 *self._changed_customers(facts, dimension, written, customers, batch_id)
