@@ -86,5 +86,5 @@ def test_totals_kept_as_changes_equal_a_recount(spark):
             undated = marts.daily_sales(kept.facts()).where("sales_date is null")
             assert undated.exceptAll(kept.daily_sales()).count() == 0
             assert rows_match(rows(kept.customer_summary()), rows(marts.customer_summary(kept.facts(), kept.dimension()))) is None
-    for table in ("day_changes",):  # all facts are counted at first and after a gap only
+    for table in ("day_changes", "customer_changes"):  # all facts are counted at first and after a gap only
         assert kept._batches(f"{table}_start") == [0, 30000] and kept._batches(table) == [10000]

@@ -284,9 +284,9 @@ class StreamingWarehouse:
         if known is not None:
             known.unpersist()
         if CUSTOMER_SUMMARY in self.outputs:
-            source = marts.customer_summary(
-                *self._changed_customers(facts, dimension, written, customers, batch_id)
-            ).persist()
+            totals = self._all_changes(CUSTOMER_CHANGES, marts.customer_totals(facts), marts.customer_totals(written), batch_id)
+            totals, current = self._changed_customers(totals, dimension, written, customers, batch_id)
+            source = marts.summary_of_totals(marts.merged_totals(totals), current).persist()
             summary, conflicts = merge.upsert_skipping_conflicts(
                 self.customer_summary(before=batch_id), source, "customer_id")
             storage.write(summary, self._folder(CUSTOMER_SUMMARY, batch_id))
