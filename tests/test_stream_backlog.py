@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_match
 from vellum import schemas
-from vellum.operators import marts
+from vellum.operators import marts, quality
 from vellum.plans.nightly import WarehouseState
 from vellum.session import new_run_dir
 from vellum.streaming.warehouse import LANDED_SCHEMA, StreamingWarehouse
@@ -88,3 +88,31 @@ def test_totals_kept_as_changes_equal_a_recount(spark):
             assert rows_match(rows(kept.customer_summary()), rows(marts.customer_summary(kept.facts(), kept.dimension()))) is None
     for table in ("day_changes", "customer_changes"):  # all facts are counted at first and after a gap only
         assert kept._batches(f"{table}_start") == [0, 30000] and kept._batches(table) == [10000]
+
+
+def test_a_delivery_in_one_file_is_parsed_by_several_tasks(spark):
+    # Made-up customers, all in one partition, as a single landed file is read.
+    people = landed(spark, 1, [(f"customers_{i}", f'{{"customer_id": {i}}}') for i in range(3000)]).coalesce(1)
+    kept = warehouse(spark)
+    kept.apply(people, 0)
+    assert kept.bronze().count() == 3000 and len(kept.bronze().inputFiles()) > 1
+
+
+def test_checks_kept_by_batch_equal_a_recount(spark):
+    # Made-up customers: sent twice, mended by a move, without an id, and one that no later batch mentions.
+    person = lambda i, city: f'{{"customer_id": {i}, "location": {{"city": "{city}"}}}}'
+    order = ('{"order_id": %s, "customer_id": 1, "order_date": "2025-12-01 08:00:00",'
+             ' "items": [{"item_name": "pen", "price": -1, "qty": 1}]}')
+    days = [[person(1, "Rome"), person(1, "Rome"), person(2, "Rome"), person(2, "Rome"), person("null", "Rome")],
+            [person(1, "Oslo"), person("null", "Oslo"), person(3, "Oslo")],
+            [person(3, "Oslo"), person("null", "Oslo")],
+            [person(3, "Rome"), person(4, "Rome")],
+            [person(4, "Rome")]]
+    kept = warehouse(spark)
+    everything = kept.outputs
+    for number, people in enumerate(days):
+        kept.outputs = everything - {"checks"} if number == 3 else everything
+        kept.apply(landed(spark, number + 1, [(f"customers_{i}", text) for i, text in enumerate(people)]
+                          + [("orders_1", order % number)]), number)
+        if number != 3:
+            assert rows_match(rows(kept.checks()), rows(quality.check_report(kept.dimension(), kept.facts()))) is None

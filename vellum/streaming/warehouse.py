@@ -64,6 +64,9 @@ CUSTOMER_CHANGES = "customer_changes"
 BATCH_REPORT = "batch_report"
 UNMERGED_CUSTOMERS = "unmerged_customers"
 DELIVERIES_PER_BATCH = 10_000
+# A delivery is dealt out over all cores, but no task gets fewer lines than it is worth or more than it should hold.
+LEAST_LINES_PER_TASK = 1_000
+MOST_LINES_PER_TASK = 100_000
 
 ALL_OUTPUTS = frozenset({BRONZE, DIMENSION, FACTS_ADDED, DAILY_SALES, CUSTOMER_SUMMARY, CHECKS})
 _NEEDS = {DAILY_SALES: {FACTS_ADDED}, CUSTOMER_SUMMARY: {DIMENSION, FACTS_ADDED},
@@ -201,14 +204,15 @@ class StreamingWarehouse:
                       customers: DataFrame, batch_id: int) -> DataFrame:
         """The three checks after a batch, without rescanning the facts.
 
-        The first batch evaluates every check. Afterwards two counts only
-        grow: the dimension gains exactly one row per NULL-id document, and
-        facts are append-only, so NULL ids and negative costs are the previous
-        report's counts plus the batch's. Duplicated current rows can appear
-        or disappear, so that check is evaluated on the new dimension.
+        The first batch, and one after a batch without checks, evaluates every
+        check. Otherwise two counts only grow: the dimension gains exactly one
+        row per NULL-id document, and facts are append-only, so NULL ids and
+        negative costs are the previous report's counts plus the batch's.
+        Duplicated current rows can appear or disappear, but only for the
+        customers of the batch, so these alone are counted before and after it.
         """
         previous = self._batches(CHECKS, batch_id)
-        if not previous:
+        if not previous or previous[-1] != self._batches(DIMENSION, batch_id)[-1]:
             return quality.check_report(dimension, facts)
         before = {r.check_name: r.violations for r in storage.read(
             self.spark, self._folder(CHECKS, previous[-1]), _checks_schema()).collect()}
@@ -216,12 +220,16 @@ class StreamingWarehouse:
             F.col("customer_id").isNull()).count()
         negative = before[quality.NO_NEGATIVE_REVENUE] + added.where(
             F.col("total_item_cost") < 0).count()
-        counted = self.spark.createDataFrame(
-            [(quality.NO_NULL_CUSTOMER_IDS, nulls, nulls == 0),
-             (quality.NO_NEGATIVE_REVENUE, negative, negative == 0)], _checks_schema())
-        duplicates = quality.no_duplicate_active(dimension).select(
-            F.lit(quality.NO_DUPLICATE_ACTIVE).alias("check_name"), "violations", "passed")
-        return counted.unionByName(duplicates)
+        touched = broadcast_if_small(customers.select(F.col("customer_id").alias("touched_id")).distinct())
+        now, then = (quality.no_duplicate_active(versions.join(
+            touched, F.col("customer_id").eqNullSafe(F.col("touched_id")), "left_semi")).first().violations
+            for versions in (dimension, self.dimension(before=batch_id)))
+        duplicates = before[quality.NO_DUPLICATE_ACTIVE] + now - then
+        counted = {quality.NO_NULL_CUSTOMER_IDS: nulls, quality.NO_DUPLICATE_ACTIVE: duplicates,
+                   quality.NO_NEGATIVE_REVENUE: negative}
+        return self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("check_name"), F.lit(violations).cast("bigint").alias("violations"),
+                     F.lit(violations == 0).alias("passed")) for name, violations in counted.items()])))
 
     # ------------------------------------------------------------ one micro-batch
 
@@ -235,20 +243,29 @@ class StreamingWarehouse:
         """
         batch = batch.persist()
         try:
-            days = [row[0] for row in batch.select("delivery_date").distinct().collect()]
+            days = dict(map(tuple, batch.groupBy("delivery_date").count().collect()))
             if None in days:
                 raise ValueError("landed lines without a delivery date")
             if len(days) > DELIVERIES_PER_BATCH:
                 raise ValueError(f"more than {DELIVERIES_PER_BATCH} deliveries in one micro-batch")
             for number, day in enumerate(sorted(days)):
-                self._apply(batch.where(F.col("delivery_date") == F.lit(day)), batch_id,
-                            batch_id * DELIVERIES_PER_BATCH + number, ts_literal(f"{day.isoformat()} 06:00:00"))
+                delivery = batch.where(F.col("delivery_date") == F.lit(day)).repartition(self._tasks(days[day]))
+                self._apply(delivery, batch_id, batch_id * DELIVERIES_PER_BATCH + number,
+                            ts_literal(f"{day.isoformat()} 06:00:00"))
         finally:
             batch.unpersist()
 
+    def _tasks(self, lines: int) -> int:
+        """How many tasks parse so many lines; a delivery often lands as one file, which one task would read."""
+        return max(min(self.spark.sparkContext.defaultParallelism, -(-lines // LEAST_LINES_PER_TASK)),
+                   -(-lines // MOST_LINES_PER_TASK))
+
     def _apply(self, delivery: DataFrame, micro_batch: int, batch_id: int, ts) -> None:
         scanned = scan_lines(routed_lines(delivery.select(
             "file_id", "path", "modified_at", "line_no", "body"))).persist()
+        # Parses every line once, before jobs that run side by side ask for the same lines.
+        skipped = scanned.agg(F.count_if(F.col("status") == "bad").alias("malformed"),
+                              F.count_if(F.col("status") == "blank").alias("blank")).first()
         docs = good_documents(scanned)
         notes: list[str] = []
         if BRONZE in self.outputs:
@@ -268,7 +285,8 @@ class StreamingWarehouse:
             previous_facts = self.facts(before=batch_id)
             lines = parse_order_lines(objects.where(F.col("entity") == ORDERS),
                                       ["file_id", "line_no"]).persist()
-            known = merge.known_lines(lines, previous_facts.select(*merge.ORDER_KEY, "order_date")).persist()
+            dates = ["order_date"] if DAILY_SALES in self.outputs else []
+            known = merge.known_lines(lines, previous_facts.select(*merge.ORDER_KEY, *dates)).persist()
             added = lines.join(known.select(*merge.ORDER_KEY), merge.ORDER_KEY, "left_anti").select(
                 "order_id", "customer_id", "item_name", "price", "qty", "total_item_cost",
                 "order_date", ts.alias("loaded_at"))
@@ -304,14 +322,12 @@ class StreamingWarehouse:
         if customers is not None:
             customers.unpersist()
         if BRONZE in self.outputs or notes:
-            counts = scanned.agg(
-                F.count_if(F.col("status") == "bad").alias("malformed_lines"),
-                F.count_if(F.col("status") == "blank").alias("blank_lines"))
             note = F.lit("; ".join(notes) if notes else "ok")
-            storage.write(counts.select(F.lit(micro_batch).cast("bigint").alias("batch_id"),
-                                        ts.alias("batch_ts"), "malformed_lines",
-                                        "blank_lines", note.alias("note")),
-                          self._folder(BATCH_REPORT, batch_id))
+            storage.write(self.spark.range(0, 1, 1, 1).select(
+                F.lit(micro_batch).cast("bigint").alias("batch_id"), ts.alias("batch_ts"),
+                F.lit(skipped.malformed).cast("bigint").alias("malformed_lines"),
+                F.lit(skipped.blank).cast("bigint").alias("blank_lines"), note.alias("note")),
+                self._folder(BATCH_REPORT, batch_id))
         scanned.unpersist()
 
 
