@@ -5,7 +5,7 @@ import pytest
 from vellum import jobs
 from vellum.functions.time import ts_literal
 from vellum.operators.bronze import bronze_rows
-from vellum.sources.stage import files_to_load
+from vellum.sources.stage import files_to_load, scan_lines
 from vellum.sources.tables import Tables
 
 PLANNED = ["daily_sales", "customer_summary", "facts_with_current_customer",
@@ -48,3 +48,8 @@ def test_lines_of_other_files_are_dropped_before_parsing(spark, small, name):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     _, parse, below = plan.rpartition("parseJson")
     assert parse and "Join" in below
+
+
+def test_a_line_is_trimmed_once(spark, small):
+    plan = plan_of(scan_lines(Tables(spark, small).stage_lines))
+    assert plan.count("regexp_replace(") == 1

@@ -110,13 +110,7 @@ def to_timestamp(f: Field) -> Column:
     Read as written, with no zone shift; impossible dates give NULL.
     """
     text = F.when(f.type_name == "STRING", f.text)
-    numbers = F.regexp_extract_all(text, F.lit("([0-9]+)"), 1)
-
-    def part(i: int) -> Column:
-        return F.try_element_at(numbers, F.lit(i)).cast("int")
-
-    made = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    return F.when(text.rlike(_TIMESTAMP_SHAPE) & (part(6) < 60), made)
+    return F.when(text.rlike(_TIMESTAMP_SHAPE), text.try_cast("timestamp_ntz"))
 
 
 def to_decimal(f: Field, places: int) -> Column:
