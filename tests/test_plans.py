@@ -53,3 +53,9 @@ def test_lines_of_other_files_are_dropped_before_parsing(spark, small, name):
 def test_a_line_is_trimmed_once(spark, small):
     plan = plan_of(scan_lines(Tables(spark, small).stage_lines))
     assert plan.count("regexp_replace(") == 1
+
+
+def test_orders_are_dealt_out_before_they_are_counted_by_city(spark, small):
+    plan = jobs.daily_sales_by_city(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    above, join, _ = plan.partition("Join")
+    assert join and above.rfind("RepartitionByExpression") > above.rfind("Aggregate")

@@ -114,7 +114,10 @@ def daily_sales_by_city(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     current = current_customers(dimension).select("customer_id", "city")
     lines = facts.select("customer_id", "order_id", "total_item_cost",
                          F.to_date("order_date").alias("sales_date"))
-    return lines.join(current, "customer_id").groupBy("sales_date", "city").agg(
+    # Dealt out by order before orders are told apart: in the join's tasks, that would take memory for all orders of a
+    # large customer on top of the join's own.
+    paired = lines.join(current, "customer_id").select("sales_date", "city", "order_id", "total_item_cost")
+    return paired.repartition("sales_date", "city", "order_id").groupBy("sales_date", "city").agg(
         F.count_distinct("order_id").alias("total_orders"),
         money_sum(F.col("total_item_cost")).alias("total_revenue"),
     )
